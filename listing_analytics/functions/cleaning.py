@@ -70,7 +70,7 @@ def parse_date(text: Column | str, fmt: str = DEFAULT_DATE_FORMAT) -> Column:
     (``yyyy-MM-dd`` by default: four digits, hyphen, two, hyphen, two) and
     name a real calendar date; anything else is NULL."""
     t = _col(text)
-    return F.when(t.rlike(_date_guard(fmt)), F.try_to_date(t, F.lit(fmt)))
+    return F.when(t.rlike(_date_guard(fmt)), F.try_to_date(t, fmt))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_analytics.operators import text_counts
+from listing_analytics.operators import export_lines, text_counts
 from listing_analytics.sources import tables
 
 
@@ -75,3 +75,67 @@ def term_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_terms_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent title words of each neighbourhood."""
     return text_counts.top_terms_by_neighbourhood(tables.listings(spark, tables_dir))
+
+
+# --- export lines: filters and host summaries --------------------------------------
+
+def ingest_listing_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positional fields f0..f7 of every export line."""
+    from listing_analytics.sources.tsv import ingest_listing_tsv as ingest
+
+    return ingest(tables.listing_lines(spark, tables_dir))
+
+
+def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines without header lines."""
+    return export_lines.drop_header_rows(tables.listing_lines(spark, tables_dir))
+
+
+def drop_short_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with at least two fields before empty trailing ones."""
+    return export_lines.drop_short_rows(tables.listing_lines(spark, tables_dir))
+
+
+def require_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines whose sign-up date and host location fields are non-empty."""
+    return export_lines.require_non_empty(tables.listing_lines(spark, tables_dir))
+
+
+def location_since_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(host location, sign-up text) per export line that has both."""
+    return export_lines.location_since_pairs(tables.listing_lines(spark, tables_dir))
+
+
+def type_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location pairs with the sign-up text typed as a date (``host_loc_since``)."""
+    return export_lines.type_dates(export_lines.location_since_pairs(tables.listing_lines(spark, tables_dir)))
+
+
+def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines per exact host location (``host_location`` table)."""
+    return export_lines.location_counts(tables.listing_lines(spark, tables_dir))
+
+
+def distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct host locations in the export lines."""
+    return export_lines.distinct_locations(tables.listing_lines(spark, tables_dir))
+
+
+def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 host locations with the most export lines."""
+    return export_lines.top_locations(tables.listing_lines(spark, tables_dir))
+
+
+def earliest_since_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest valid sign-up date per host location."""
+    return export_lines.earliest_since_by_location(tables.listing_lines(spark, tables_dir))
+
+
+def oldest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five host locations with the oldest sign-up date."""
+    return export_lines.oldest_locations(tables.listing_lines(spark, tables_dir))
+
+
+def location_counts_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines per host location with case and spacing variants folded."""
+    return export_lines.location_counts_normalized(tables.listing_lines(spark, tables_dir))
