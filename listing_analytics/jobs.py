@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_analytics.operators import export_lines, text_counts
+from listing_analytics.operators import export_lines, snapshots, text_counts
 from listing_analytics.sources import tables
 
 
@@ -139,3 +139,60 @@ def oldest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_counts_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines per host location with case and spacing variants folded."""
     return export_lines.location_counts_normalized(tables.listing_lines(spark, tables_dir))
+
+
+# --- listing snapshots ---------------------------------------------------------------
+
+def normalize_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct price text with its parsed value."""
+    return snapshots.normalize_prices(tables.listings(spark, tables_dir))
+
+
+def cast_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct coordinate text with its parsed value."""
+    return snapshots.cast_coordinates(tables.listings(spark, tables_dir))
+
+
+def project_listing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed price and coordinates of every snapshot row."""
+    return snapshots.project_listing_points(tables.listings(spark, tables_dir))
+
+
+def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed checks of every snapshot row."""
+    return snapshots.validate_listing_rows(tables.listings(spark, tables_dir))
+
+
+def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot rows without exact repeats."""
+    return snapshots.dedupe_exact_rows(tables.listings(spark, tables_dir))
+
+
+def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current row of each listing."""
+    return snapshots.latest_listing_state(tables.listings(spark, tables_dir))
+
+
+def snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, listings, new listings and late rows per scrape month."""
+    return snapshots.snapshot_row_counts(tables.listings(spark, tables_dir))
+
+
+def price_summary_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics per neighbourhood and room type."""
+    return snapshots.price_summary_by_neighbourhood(tables.listings(spark, tables_dir))
+
+
+def hosts_joined_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hosts by sign-up year."""
+    return snapshots.hosts_joined_by_year(tables.listings(spark, tables_dir))
+
+
+def distinct_hosts_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct listings and distinct hosts per host location."""
+    return snapshots.distinct_hosts_per_location(tables.listings(spark, tables_dir))
+
+
+def sample_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of the snapshot rows."""
+    return snapshots.sample_listings(tables.listings(spark, tables_dir))
