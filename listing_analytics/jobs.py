@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_analytics.operators import export_lines, snapshots, text_counts
-from listing_analytics.sources import tables
+from listing_analytics.functions.cleaning import parse_coordinate
+from listing_analytics.operators import clustering, export_lines, snapshots, text_counts
+from listing_analytics.plans import geo_segments
+from listing_analytics.session import dataset_tag, output_dir
+from listing_analytics.sources import csv, tables
 
 
 # --- words and word pairs in titles -------------------------------------------------
@@ -196,3 +199,120 @@ def distinct_hosts_per_location(spark: SparkSession, tables_dir: str) -> DataFra
 def sample_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1% Bernoulli sample of the snapshot rows."""
     return snapshots.sample_listings(tables.listings(spark, tables_dir))
+
+
+# --- CSV exports -----------------------------------------------------------------------
+
+def ingest_listing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the CSV export files, quoted multi-line fields honoured."""
+    return csv.ingest_listing_csv(tables.csv_files(spark, tables_dir))
+
+
+def ingest_listing_csv_line_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CSV export files as a default reader sees them: one record per line."""
+    return csv.ingest_listing_csv_line_mode(tables.csv_files(spark, tables_dir))
+
+
+# --- location clustering -------------------------------------------------------------
+
+def _geo_dir(spark: SparkSession, tables_dir: str) -> str:
+    return output_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
+
+
+def _published(spark: SparkSession, tables_dir: str) -> geo_segments.Published:
+    return geo_segments.ensure_published(tables.listings(spark, tables_dir), _geo_dir(spark, tables_dir))
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The [lat, lng] feature of every snapshot row with finite coordinates."""
+    return clustering.assemble_features(tables.listings(spark, tables_dir))
+
+
+def unpack_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latitude and longitude recovered from each point's feature."""
+    return clustering.unpack_vector(clustering.assemble_features(tables.listings(spark, tables_dir)))
+
+
+def geo_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the segmentation job (k at the elbow) and summarises its clusters."""
+    published = geo_segments.run(tables.listings(spark, tables_dir), _geo_dir(spark, tables_dir))
+    return geo_segments.summary(spark, published)
+
+
+def geo_segments_fixed_k(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Runs the segmentation with a given k (no sweep) and summarises its clusters."""
+    out = output_dir(spark, "geo_segments_fixed_k", dataset_tag(tables_dir), f"k{k}")
+    published = geo_segments.run(tables.listings(spark, tables_dir), out, k=k)
+    return geo_segments.summary(spark, published)
+
+
+def kmeans_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 2..30 (the published sweep)."""
+    return spark.read.parquet(_published(spark, tables_dir).file(geo_segments.COST_CURVE))
+
+
+def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The elbow of the published cost curve."""
+    return clustering.select_k(kmeans_cost_curve(spark, tables_dir))
+
+
+def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every located snapshot row with its cluster id (``result.parquet``)."""
+    return spark.read.parquet(_published(spark, tables_dir).file(geo_segments.RESULT))
+
+
+def cluster_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price of each cluster, recomputed from the labelled points."""
+    return clustering.cluster_avg_price(assign_clusters(spark, tables_dir))
+
+
+def _labelled_rows(spark: SparkSession, tables_dir: str, carry: list[str]) -> DataFrame:
+    published = _published(spark, tables_dir)
+    points = clustering.listing_points(tables.listings(spark, tables_dir), carry=carry)
+    return clustering.label_points(points, geo_segments.centroids(spark, published))
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, listings, centre, price range and main neighbourhood per cluster."""
+    rows = _labelled_rows(spark, tables_dir, ["listing_id", "neighbourhood"])
+    return clustering.cluster_profile(rows)
+
+
+def cluster_room_type_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and mean price per cluster and room type."""
+    return clustering.cluster_room_type_prices(_labelled_rows(spark, tables_dir, ["room_type"]))
+
+
+def register_cluster_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registers ``localization_cluster`` and ``clusterized_avg_price`` and
+    returns their row counts."""
+    geo_segments.register_tables(spark, _published(spark, tables_dir))
+    counts = [
+        spark.sql(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}")
+        for t in (geo_segments.POINTS_TABLE, geo_segments.PRICES_TABLE)
+    ]
+    return counts[0].unionByName(counts[1])
+
+
+def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per cluster id, read from ``localization_cluster``."""
+    geo_segments.register_tables(spark, _published(spark, tables_dir))
+    return spark.sql(
+        f"SELECT prediction, count(*) AS count FROM {geo_segments.POINTS_TABLE} GROUP BY prediction"
+    )
+
+
+def cluster_prices_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All of ``clusterized_avg_price`` in cluster-id order."""
+    geo_segments.register_tables(spark, _published(spark, tables_dir))
+    return spark.sql(f"SELECT prediction, avg_price FROM {geo_segments.PRICES_TABLE} ORDER BY prediction")
+
+
+def assign_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores the CSV export records with the saved model of the snapshots."""
+    model = geo_segments.centroids(spark, _published(spark, tables_dir))
+    records = csv.ingest_listing_csv(tables.csv_files(spark, tables_dir)).select(
+        "file_name", "record_no",
+        parse_coordinate("latitude").alias("lat"), parse_coordinate("longitude").alias("lng"),
+    )
+    return geo_segments.score_records(records, model).select("file_name", "record_no", "prediction", "distance")
