@@ -9,13 +9,16 @@ result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.functions.cleaning import parse_coordinate
 from listing_analytics.operators import clustering, export_lines, snapshots, text_counts
-from listing_analytics.plans import geo_segments
+from listing_analytics.plans import geo_segments, quarantine, reports, summary_tables
 from listing_analytics.session import dataset_tag, output_dir
 from listing_analytics.sources import csv, tables
+from listing_analytics.sources.catalog import preview_table as preview
 
 
 # --- words and word pairs in titles -------------------------------------------------
@@ -161,11 +164,6 @@ def project_listing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.project_listing_points(tables.listings(spark, tables_dir))
 
 
-def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed checks of every snapshot row."""
-    return snapshots.validate_listing_rows(tables.listings(spark, tables_dir))
-
-
 def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows without exact repeats."""
     return snapshots.dedupe_exact_rows(tables.listings(spark, tables_dir))
@@ -316,3 +314,51 @@ def assign_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_coordinate("latitude").alias("lat"), parse_coordinate("longitude").alias("lng"),
     )
     return geo_segments.score_records(records, model).select("file_name", "record_no", "prediction", "distance")
+
+
+# --- published tables, files and reports ---------------------------------------------
+
+def build_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds unigram, bigram, host_location and host_loc_since in one job."""
+    out = output_dir(spark, "summary_tables", dataset_tag(tables_dir))
+    return summary_tables.build(tables.listing_lines(spark, tables_dir), out)
+
+
+def export_key_value_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the four key-sorted key/value text folders (replacing earlier ones)."""
+    out = output_dir(spark, "exports", dataset_tag(tables_dir))
+    return summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), out, replace=True)
+
+
+def load_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the summaries, declares four fresh delimited tables and loads them."""
+    exports = output_dir(spark, "exports", dataset_tag(tables_dir))
+    summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), exports, replace=True)
+    fresh = output_dir(spark, "loaded_tables", dataset_tag(tables_dir), uuid.uuid4().hex)
+    return summary_tables.load(spark, exports, fresh)
+
+
+def preview_table(spark: SparkSession, tables_dir: str, table: str = "unigram") -> DataFrame:
+    """Ten rows of a summary table built from the export lines."""
+    build_summary_tables(spark, tables_dir)
+    return preview(spark, table)
+
+
+def bigram_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the ranked pair report and returns its numbered lines."""
+    out = output_dir(spark, "bigram_report", dataset_tag(tables_dir))
+    return reports.bigram_text_report(tables.listings(spark, tables_dir), out)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets aside export lines that are not full eight-field records."""
+    out = output_dir(spark, "line_quarantine", dataset_tag(tables_dir))
+    return quarantine.quarantine_bad_lines(
+        tables.listing_lines(spark, tables_dir), f"{out}/quarantine", f"{out}/clean"
+    )
+
+
+def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantines snapshot rows failing a check; returns one row per failure."""
+    out = output_dir(spark, "row_quarantine", dataset_tag(tables_dir))
+    return quarantine.quarantine_listing_rows(tables.listings(spark, tables_dir), f"{out}/quarantine", f"{out}/clean")

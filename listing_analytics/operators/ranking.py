@@ -38,8 +38,10 @@ def rank_globally(
     Rows are range-partitioned and sorted; ``monotonically_increasing_id``
     then holds (partition, position in partition).  The sorted frame is
     checkpointed to the shared folder so every later read sees the same
-    partitioning, even after an executor loss.  Per-partition row counts
-    (one row per partition, a bounded table) give each partition its offset.
+    partitioning, even after an executor loss.  Each partition's offset comes
+    from its row count (one number per partition reaches the driver), and the
+    rank is a plain projection, so the result keeps the sorted partition order:
+    writing it gives part files in rank order.
     """
     ensure_checkpoint_dir(df.sparkSession)
     ordered = (
@@ -47,22 +49,12 @@ def rank_globally(
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_row_id"), 33)
-    local = F.col("_row_id") - F.shiftleft(part, 33)
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(_running_window()) - F.col("_n")).alias("_offset"),
-    )
-    ranked = ordered.join(F.broadcast(offsets), part == offsets["_part"], "inner")
-    return ranked.select(
-        *[c for c in df.columns],
-        (F.col("_offset") + local + 1).alias(rank_col),
-    )
-
-
-def _running_window():
-    from pyspark.sql import Window
-
-    # One row per partition of the sorted frame, so this window is small.
-    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = F.shiftright(F.col("_row_id"), 33).cast("int")
+    local = F.col("_row_id") - F.shiftleft(part.cast("bigint"), 33)
+    sizes = {r["p"]: r["n"] for r in ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), part + 1) if offsets else F.lit(0)
+    return ordered.select(*df.columns, (offset + local + 1).cast("bigint").alias(rank_col))

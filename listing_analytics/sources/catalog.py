@@ -20,6 +20,7 @@ DELIMITED_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    "lineSep": "\n",
 }
 
 
