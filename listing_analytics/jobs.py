@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.functions.cleaning import parse_coordinate
-from listing_analytics.operators import clustering, export_lines, snapshots, text_counts
+from listing_analytics.operators import clustering, estimates, export_lines, snapshots, text_counts
 from listing_analytics.plans import geo_segments, quarantine, reports, summary_tables
 from listing_analytics.session import dataset_tag, output_dir
 from listing_analytics.sources import csv, tables
@@ -362,3 +362,25 @@ def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantines snapshot rows failing a check; returns one row per failure."""
     out = output_dir(spark, "row_quarantine", dataset_tag(tables_dir))
     return quarantine.quarantine_listing_rows(tables.listings(spark, tables_dir), f"{out}/quarantine", f"{out}/clean")
+
+
+# --- estimates and samples -------------------------------------------------------------
+
+def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct host locations in the snapshots."""
+    return estimates.approx_distinct_locations(tables.listings(spark, tables_dir))
+
+
+def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct hosts per neighbourhood."""
+    return estimates.approx_distinct_hosts(tables.listings(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile price per neighbourhood."""
+    return estimates.approx_price_quantiles(tables.listings(spark, tables_dir))
+
+
+def approx_top_unigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 most frequent title words over all snapshots."""
+    return estimates.approx_top_unigrams(tables.listings(spark, tables_dir))
