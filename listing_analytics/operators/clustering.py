@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from listing_analytics.functions.cleaning import is_finite, parse_coordinate, parse_price
+from listing_analytics.operators.snapshots import PROJECT_LISTING_POINTS_SQL
 
 SEED = 1
 MAX_ITER = 20
@@ -245,3 +246,15 @@ def cluster_room_type_prices(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("prediction", "room_type").agg(
         F.count(F.lit(1)).alias("points"), F.avg("price").alias("avg_price")
     )
+
+
+# Reference SQL (DuckDB dialect) for the located points.
+ASSEMBLE_FEATURES_SQL = (
+    "SELECT listing_id, scraped_at, price, [lat, lng] AS features FROM (" + PROJECT_LISTING_POINTS_SQL + ") "
+    "WHERE isfinite(lat) AND isfinite(lng)"
+)
+
+UNPACK_VECTOR_SQL = (
+    "SELECT listing_id, scraped_at, lat, lng FROM (" + PROJECT_LISTING_POINTS_SQL + ") "
+    "WHERE isfinite(lat) AND isfinite(lng)"
+)

@@ -69,3 +69,14 @@ def quarantine_listing_rows(listings: DataFrame, quarantine_path: str, clean_pat
     finally:
         tagged.unpersist()
     return spark.read.parquet(quarantine_path).select("listing_id", "scraped_at", "ingested_at", "failed_check")
+
+
+# Reference SQL (DuckDB dialect) for the quarantined export lines.
+QUARANTINE_BAD_LINES_SQL = (
+    "SELECT line_id, file_name, reason FROM (SELECT line_id, file_name, CASE WHEN body = '' THEN 'empty' "
+    "WHEN split_part(body, chr(9), 1) = 'name' THEN 'header' "
+    "WHEN len(string_split(body, chr(9))) < 8 THEN 'too_few_fields' "
+    "WHEN len(string_split(body, chr(9))) > 8 THEN 'too_many_fields' END AS reason "
+    "FROM (SELECT line_id, file_name, regexp_replace(line, '\\r$', '') AS body FROM listing_lines)) "
+    "WHERE reason IS NOT NULL"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.operators.ranking import rank_globally
-from listing_analytics.operators.text_counts import bigram_counts_strip
+from listing_analytics.operators.text_counts import RANKED_BIGRAMS_SQL, bigram_counts_strip
 
 
 def report_line(bigram: str = "bigram", count: str = "count"):
@@ -26,3 +26,10 @@ def bigram_text_report(listings: DataFrame, out_path: str) -> DataFrame:
     lines = ranked.select("rank", report_line().alias("line"))
     lines.select(F.col("line").alias("value")).write.mode("overwrite").text(out_path)
     return lines
+
+
+# Reference SQL (DuckDB dialect): the report's numbered lines.
+BIGRAM_TEXT_REPORT_SQL = (
+    "SELECT rank, '(''' || bigram || ''', ' || CAST(count AS VARCHAR) || ')' AS line FROM ("
+    + RANKED_BIGRAMS_SQL + ")"
+)

@@ -16,6 +16,8 @@ from pyspark.storagelevel import StorageLevel
 
 from listing_analytics.functions import text, tsv
 from listing_analytics.functions.cleaning import parse_date
+from listing_analytics.operators.export_lines import LOCATION_COUNTS_SQL, LOCATION_SINCE_PAIRS_SQL
+from listing_analytics.operators.text_counts import BIGRAM_COUNTS_SPLIT_SQL, UNIGRAM_COUNTS_SQL
 from listing_analytics.sources.catalog import create_delimited_table
 
 TABLES = ("unigram", "bigram", "host_location", "host_loc_since")
@@ -182,3 +184,20 @@ def load_into_table(spark: SparkSession, folder: str, table: str, location: str,
     line = F.concat_ws("\t", key, F.coalesce(typed, F.lit("\\N")))
     raw.select(line.alias("value")).write.mode("append").text(location)
     spark.sql(f"REFRESH TABLE {table}")
+
+
+# Reference SQL (DuckDB dialect): row counts of the four tables, and the
+# exported key/value lines.
+SUMMARY_TABLE_COUNTS_SQL = (
+    "SELECT 'unigram' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (" + UNIGRAM_COUNTS_SQL + ") "
+    "UNION ALL SELECT 'bigram', count(*) FROM (" + BIGRAM_COUNTS_SPLIT_SQL + ") "
+    "UNION ALL SELECT 'host_location', count(*) FROM (" + LOCATION_COUNTS_SQL + ") "
+    "UNION ALL SELECT 'host_loc_since', count(*) FROM (" + LOCATION_SINCE_PAIRS_SQL + ")"
+)
+
+EXPORT_KEY_VALUE_FILES_SQL = (
+    "SELECT 'unigram' AS folder, unigram AS key, CAST(count AS VARCHAR) AS value FROM (" + UNIGRAM_COUNTS_SQL + ") "
+    "UNION ALL SELECT 'bigram', bigram, CAST(count AS VARCHAR) FROM (" + BIGRAM_COUNTS_SPLIT_SQL + ") "
+    "UNION ALL SELECT 'host_location', location, CAST(count AS VARCHAR) FROM (" + LOCATION_COUNTS_SQL + ") "
+    "UNION ALL SELECT 'hostsincelocationpair', host_location, host_since FROM (" + LOCATION_SINCE_PAIRS_SQL + ")"
+)
