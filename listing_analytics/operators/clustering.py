@@ -22,10 +22,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from listing_analytics.functions.cleaning import is_finite, parse_coordinate, parse_price
 from listing_analytics.operators.snapshots import PROJECT_LISTING_POINTS_SQL
+from listing_analytics.session import ensure_checkpoint_dir
 
 SEED = 1
 MAX_ITER = 20
@@ -86,23 +86,31 @@ def fit(weighted: DataFrame, k: int) -> Fit:
     return Fit(k=k, cost=float(model.summary.trainingCost), centroids=centroids)
 
 
+def materialize(weighted: DataFrame) -> DataFrame:
+    """Writes the weighted coordinates once to the shared checkpoint folder.
+
+    Every fit then reads the same rows (and partitions) without recomputing
+    the parse and the grouping, an executor loss re-reads files instead of
+    replaying lineage, and each fit caches its own instance vectors, which
+    iterates faster than decoding a cached DataFrame on every pass.
+    """
+    ensure_checkpoint_dir(weighted.sparkSession)
+    return weighted.checkpoint(eager=True)
+
+
 def fit_range(weighted: DataFrame, ks: Sequence[int] = DEFAULT_K_RANGE, parallelism: int | None = None) -> list[Fit]:
-    """Fit every k over one cached table, several fits at a time.
+    """Fit every k over one materialized table, several fits at a time.
 
     Each fit is a chain of small distributed jobs; running fits from several
     driver threads keeps the executors busy between iterations.
     """
     ks = list(ks)
     spark = weighted.sparkSession
-    threads = parallelism or max(1, min(len(ks), spark.sparkContext.defaultParallelism))
-    cached = weighted.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if cached.limit(1).count() == 0:
-            raise ValueError("no listing has finite coordinates; nothing to cluster")
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            return list(pool.map(lambda k: fit(cached, k), ks))
-    finally:
-        cached.unpersist()
+    threads = parallelism or max(1, min(len(ks), 2 * spark.sparkContext.defaultParallelism))
+    if weighted.limit(1).count() == 0:
+        raise ValueError("no listing has finite coordinates; nothing to cluster")
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(lambda k: fit(weighted, k), ks))
 
 
 def cost_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:

@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from listing_analytics.operators import clustering
 from listing_analytics.sources.catalog import register_parquet_table
@@ -67,25 +66,22 @@ def run(
     out = Published(out_dir)
     fingerprint = input_fingerprint(listings)
     points = clustering.listing_points(listings)
-    weighted = clustering.weighted_coordinates(points).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if weighted.limit(1).count() == 0:
-            raise ValueError("no listing has finite coordinates; nothing to cluster")
-        if k is None:
-            fits = clustering.fit_range(weighted, k_range)
-            costs = clustering.cost_table(spark, fits)
-            costs.coalesce(1).write.mode("overwrite").parquet(out.file(COST_CURVE))
-            elbow = clustering.select_k(spark.read.parquet(out.file(COST_CURVE))).first()["elbow_k"]
-            if elbow is None:
-                if fallback_k is None:
-                    raise ValueError("the cost curve has no elbow; pass fallback_k to choose k")
-                chosen = clustering.fit(weighted, fallback_k)
-            else:
-                chosen = next(f for f in fits if f.k == elbow)
+    weighted = clustering.materialize(clustering.weighted_coordinates(points))
+    if weighted.limit(1).count() == 0:
+        raise ValueError("no listing has finite coordinates; nothing to cluster")
+    if k is None:
+        fits = clustering.fit_range(weighted, k_range)
+        costs = clustering.cost_table(spark, fits)
+        costs.coalesce(1).write.mode("overwrite").parquet(out.file(COST_CURVE))
+        elbow = clustering.select_k(spark.read.parquet(out.file(COST_CURVE))).first()["elbow_k"]
+        if elbow is None:
+            if fallback_k is None:
+                raise ValueError("the cost curve has no elbow; pass fallback_k to choose k")
+            chosen = clustering.fit(weighted, fallback_k)
         else:
-            chosen = clustering.fit(weighted, k)
-    finally:
-        weighted.unpersist()
+            chosen = next(f for f in fits if f.k == elbow)
+    else:
+        chosen = clustering.fit(weighted, k)
 
     labelled = clustering.label_points(points, chosen.centroids)
     labelled.select(F.col("price").cast("float"), "lat", "lng", "prediction").write.mode("overwrite").parquet(
