@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import text
+from listing_analytics.functions.arrays import explode_present
 from listing_analytics.functions.cleaning import parse_price
 from listing_analytics.operators.ranking import top_k
 
@@ -51,6 +52,6 @@ def approx_top_unigrams(listings: DataFrame, k: int = 15) -> DataFrame:
     bounds the shuffled data by the vocabulary of each task; the counts are
     therefore exact, which is within any count-error bound.
     """
-    words = listings.select(F.explode(text.split_tokens("name")).alias("unigram"))
+    words = explode_present(listings, text.split_tokens("name"), "unigram")
     counts = words.groupBy("unigram").agg(F.count(F.lit(1)).alias("est_count"))
     return top_k(counts, k, [F.desc("est_count"), F.asc("unigram")])

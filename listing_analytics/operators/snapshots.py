@@ -18,6 +18,7 @@ from listing_analytics.functions.cleaning import (
     parse_price,
 )
 from listing_analytics.functions.dates import utc_month
+from listing_analytics.functions.arrays import explode_present
 from listing_analytics.sources.tables import LISTING_COLUMNS
 
 CHECK_NAMES = ("name_missing", "price_invalid", "coordinates_invalid", "host_since_invalid")
@@ -30,8 +31,8 @@ def normalize_prices(listings: DataFrame) -> DataFrame:
 
 def cast_coordinates(listings: DataFrame) -> DataFrame:
     """``coord_text, value`` for every distinct non-NULL latitude or longitude text."""
-    texts = listings.select(F.explode(F.array("latitude", "longitude")).alias("coord_text"))
-    distinct = texts.where(F.col("coord_text").isNotNull()).distinct()
+    texts = explode_present(listings, F.array("latitude", "longitude"), "coord_text")
+    distinct = texts.distinct()
     return distinct.select("coord_text", parse_coordinate("coord_text").alias("value"))
 
 
@@ -64,7 +65,7 @@ def validate_listing_rows(listings: DataFrame) -> DataFrame:
     """``listing_id, scraped_at, ingested_at, failed_check``: one row per
     failed check per input row; clean rows give nothing."""
     flagged = listings.select("listing_id", "scraped_at", "ingested_at", failed_checks(listings).alias("checks"))
-    return flagged.select("listing_id", "scraped_at", "ingested_at", F.explode("checks").alias("failed_check"))
+    return explode_present(flagged, F.col("checks"), "failed_check", "listing_id", "scraped_at", "ingested_at")
 
 
 def dedupe_exact_rows(listings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import text, tsv
+from listing_analytics.functions.arrays import explode_present
 from listing_analytics.functions.dates import utc_month
 from listing_analytics.operators.ranking import rank_globally, top_k
 
@@ -33,7 +34,7 @@ def tokenize_split_lines(lines: DataFrame) -> DataFrame:
 def split_pairs_by_line(lines: DataFrame) -> DataFrame:
     """``line_id, position, bigram``: neighbouring split-mode tokens of each title."""
     pairs = tokenize_split_lines(lines).select("line_id", text.adjacent_pairs("tokens").alias("pairs"))
-    return pairs.select("line_id", F.posexplode("pairs").alias("pos", "bigram")).select(
+    return explode_present(pairs, F.col("pairs"), "bigram", "line_id", position="pos").select(
         "line_id", (F.col("pos") + 1).cast("int").alias("position"), "bigram"
     )
 
@@ -47,7 +48,7 @@ def tokenize_strip_names(listings: DataFrame) -> DataFrame:
 
 def count_terms(df: DataFrame, terms: str, term_name: str, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each element of an array column, optionally per group."""
-    exploded = df.select(*by, F.explode(terms).alias(term_name))
+    exploded = explode_present(df, F.col(terms), term_name, *by)
     return exploded.groupBy(*by, term_name).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -62,15 +63,15 @@ def bigram_counts_split(lines: DataFrame) -> DataFrame:
     return count_terms(pairs, "pairs", "bigram")
 
 
-def split_bigrams_of_names(listings: DataFrame) -> DataFrame:
-    """``bigram, count`` of split-mode pairs over ``name`` as it is."""
-    pairs = listings.select(text.adjacent_pairs(text.split_tokens("name")).alias("pairs"))
-    return count_terms(pairs, "pairs", "bigram")
-
-
 def bigram_counts_strip(listings: DataFrame) -> DataFrame:
-    """``bigram, count`` of strip-mode pairs over ``name``; NULL names give none."""
-    pairs = listings.select(text.adjacent_pairs(text.strip_tokens("name")).alias("pairs"))
+    """``bigram, count`` of strip-mode pairs over ``name``; NULL names give none.
+
+    Tokens get their own projection: the pair builder refers to its input
+    several times, and Spark keeps an expensive expression used more than once
+    in its own column instead of repeating it.
+    """
+    tokens = listings.select(text.strip_tokens("name").alias("tokens"))
+    pairs = tokens.select(text.adjacent_pairs("tokens").alias("pairs"))
     return count_terms(pairs, "pairs", "bigram")
 
 
@@ -80,10 +81,17 @@ def bigram_mode_differences(listings: DataFrame) -> DataFrame:
     Both counts come from one scan: each name yields its pairs tagged with the
     mode, and one aggregation produces both columns.
     """
-    names = listings.select("name")
-    split_p = F.transform(text.adjacent_pairs(text.split_tokens("name")), lambda p: F.struct(p.alias("b"), F.lit(1).alias("s"), F.lit(0).alias("t")))
-    strip_p = F.transform(text.adjacent_pairs(text.strip_tokens("name")), lambda p: F.struct(p.alias("b"), F.lit(0).alias("s"), F.lit(1).alias("t")))
-    both = names.select(F.explode(F.concat(split_p, strip_p)).alias("p"))
+    tokens = listings.select(
+        text.split_tokens("name").alias("split_tokens"), text.strip_tokens("name").alias("strip_tokens")
+    )
+
+    def tagged(tokens_col: str, split: int):
+        return F.transform(
+            text.adjacent_pairs(tokens_col),
+            lambda p: F.struct(p.alias("b"), F.lit(split).alias("s"), F.lit(1 - split).alias("t")),
+        )
+
+    both = explode_present(tokens, F.concat(tagged("split_tokens", 1), tagged("strip_tokens", 0)), "p")
     counted = both.groupBy(F.col("p.b").alias("bigram")).agg(
         F.sum("p.s").cast("bigint").alias("split_count"),
         F.sum("p.t").cast("bigint").alias("strip_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from listing_analytics.functions import tsv
+from listing_analytics.functions.arrays import explode_present
 from listing_analytics.operators.snapshots import failed_checks
 from listing_analytics.sources.tables import LISTING_COLUMNS
 
@@ -62,9 +63,9 @@ def quarantine_listing_rows(listings: DataFrame, quarantine_path: str, clean_pat
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        tagged.where(F.size("checks") > 0).select(
-            *LISTING_COLUMNS, F.explode("checks").alias("failed_check")
-        ).write.mode("overwrite").parquet(quarantine_path)
+        explode_present(tagged, F.col("checks"), "failed_check", *LISTING_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
         tagged.where(F.size("checks") == 0).select(*LISTING_COLUMNS).write.mode("overwrite").parquet(clean_path)
     finally:
         tagged.unpersist()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from listing_analytics.functions import text, tsv
+from listing_analytics.functions.arrays import explode_present
 from listing_analytics.functions.cleaning import parse_date
 from listing_analytics.operators.export_lines import LOCATION_COUNTS_SQL, LOCATION_SINCE_PAIRS_SQL
 from listing_analytics.operators.text_counts import BIGRAM_COUNTS_SPLIT_SQL, UNIGRAM_COUNTS_SQL
@@ -56,7 +57,7 @@ def term_counts(parsed: DataFrame) -> DataFrame:
         F.transform(text.adjacent_pairs("tokens"), tag("b")),
         F.coalesce(locations, F.array().cast("array<struct<kind:string,term:string>>")),
     )
-    exploded = parsed.select(F.explode(terms).alias("t"))
+    exploded = explode_present(parsed, terms, "t")
     return exploded.groupBy(F.col("t.kind").alias("kind"), F.col("t.term").alias("term")).agg(
         F.count(F.lit(1)).alias("count")
     )

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_analytics.functions.arrays import explode_present
+
 # One field: a quoted field (doubled quotes inside) or a run of plain characters.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
@@ -51,7 +53,7 @@ def split_records(files: DataFrame) -> DataFrame:
     are not records; a leading byte-order mark is ignored."""
     body = F.regexp_replace("body", "^﻿", "")
     records = F.filter(F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
-    exploded = files.select("file_name", F.posexplode(records).alias("record_no", "record"))
+    exploded = explode_present(files, records, "record", "file_name", position="record_no")
     return exploded.select("file_name", F.col("record_no").cast("int"), _fields(F.col("record")).alias("fields"))
 
 
@@ -88,7 +90,7 @@ def ingest_listing_csv_line_mode(files: DataFrame) -> DataFrame:
     taken by header position and kept as text, so later steps type them.
     """
     body = F.regexp_replace("body", "^﻿", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("line_no", "line"))
+    lines = explode_present(files, F.split(body, "\r?\n", -1), "line", "file_name", position="line_no")
     lines = lines.where(F.col("line") != "")
     schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)
     parsed = lines.select(

@@ -26,13 +26,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Parquet splits by row group, so a table written as a few large row groups
+    reads as a few tasks, and per-row work such as regex tokenizing and CSV
+    parsing would run on a few cores.  Then the rows are hash-partitioned on
+    ``keys`` (deterministic on retry, no sort needed); a large input that
+    already has more splits than cores is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listings").select(*LISTING_COLUMNS)
+    rows = read_table(spark, tables_dir, "listings").select(*LISTING_COLUMNS)
+    return spread(rows, "listing_id", "scraped_at", "ingested_at")
 
 
 def listing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_lines").select("line_id", "file_name", "line")
+    lines = read_table(spark, tables_dir, "listing_lines").select("line_id", "file_name", "line")
+    return spread(lines, "line_id")
 
 
 def csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "csv_files").select("file_name", "body")
+    return spread(read_table(spark, tables_dir, "csv_files").select("file_name", "body"), "file_name")
