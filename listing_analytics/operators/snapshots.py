@@ -101,9 +101,9 @@ def latest_listing_state(listings: DataFrame) -> DataFrame:
 def snapshot_row_counts(listings: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Per UTC scrape month: rows, distinct listings, new listings and late rows.
 
-    One shuffle groups rows by (listing, month); the per-month figures and the
-    first month of each listing both come from that reduced table, which
-    Spark reads once (the exchange is reused).
+    Both branches aggregate partially before shuffling: rows by (listing,
+    month) for the per-month figures, and rows by listing for each listing's
+    first month; only the small per-month results are joined (broadcast).
     """
     late = F.col("ingested_at") > F.col("scraped_at") + F.expr(f"INTERVAL {lateness}")
     per_listing_month = listings.select(

@@ -49,12 +49,21 @@ def _fields(record: Column) -> Column:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """``file_name, record_no, fields``: record 0 is the header; blank lines
-    are not records; a leading byte-order mark is ignored."""
-    body = F.regexp_replace("body", "^﻿", "")
+    """``file_name, record_no, header, fields``: one row per record after the
+    header (record_no 1 first), each carrying its file's header fields.
+
+    The header comes from the same parsed array as the records, so a file is
+    parsed once and no join matches records to headers.  Blank lines are not
+    records; a leading byte-order mark is ignored.
+    """
+    body = F.regexp_replace("body", "^\ufeff", "")
     records = F.filter(F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
-    exploded = explode_present(files, records, "record", "file_name", position="record_no")
-    return exploded.select("file_name", F.col("record_no").cast("int"), _fields(F.col("record")).alias("fields"))
+    parsed = files.select("file_name", records.alias("records"))
+    with_header = parsed.select("file_name", "records", _fields(F.col("records")[0]).alias("header"))
+    exploded = explode_present(with_header, F.col("records"), "record", "file_name", "header", position="record_no")
+    return exploded.where(F.col("record_no") > 0).select(
+        "file_name", F.col("record_no").cast("int"), "header", _fields(F.col("record")).alias("fields")
+    )
 
 
 def _typed(value: Column, column: str) -> Column:
@@ -68,9 +77,7 @@ def ingest_listing_csv(files: DataFrame) -> DataFrame:
     columns picked by header name.  Integer columns hold NULL unless the text
     is a plain integer; other columns keep their text, edge spaces included;
     an empty field is NULL.  The schema is fixed, never inferred."""
-    recs = split_records(files)
-    header = recs.where(F.col("record_no") == 0).select("file_name", F.col("fields").alias("header"))
-    rows = recs.where(F.col("record_no") > 0).join(header, "file_name", "left")
+    rows = split_records(files)
     by_name = F.map_from_arrays(
         F.slice("header", 1, F.least(F.size("header"), F.size("fields"))),
         F.slice("fields", 1, F.least(F.size("header"), F.size("fields"))),
@@ -89,7 +96,7 @@ def ingest_listing_csv_line_mode(files: DataFrame) -> DataFrame:
     quote is not an escape (the default escape is a backslash).  Columns are
     taken by header position and kept as text, so later steps type them.
     """
-    body = F.regexp_replace("body", "^﻿", "")
+    body = F.regexp_replace("body", "^\ufeff", "")
     lines = explode_present(files, F.split(body, "\r?\n", -1), "line", "file_name", position="line_no")
     lines = lines.where(F.col("line") != "")
     schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)
