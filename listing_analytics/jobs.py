@@ -384,3 +384,20 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_unigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 most frequent title words over all snapshots."""
     return estimates.approx_top_unigrams(tables.listings(spark, tables_dir))
+
+
+# --- further views of supply -------------------------------------------------------------
+
+def host_portfolio_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listings, rows and share of all rows per host."""
+    return snapshots.host_portfolio_sizes(tables.listings(spark, tables_dir))
+
+
+def price_change_by_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last price of each listing and the change between them."""
+    return snapshots.price_change_by_listing(tables.listings(spark, tables_dir))
+
+
+def neighbourhood_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each neighbourhood's located rows in each geographic cluster."""
+    return clustering.neighbourhood_cluster_mix(_labelled_rows(spark, tables_dir, ["neighbourhood"]))

@@ -266,3 +266,12 @@ UNPACK_VECTOR_SQL = (
     "SELECT listing_id, scraped_at, lat, lng FROM (" + PROJECT_LISTING_POINTS_SQL + ") "
     "WHERE isfinite(lat) AND isfinite(lng)"
 )
+
+
+def neighbourhood_cluster_mix(labelled: DataFrame) -> DataFrame:
+    """``neighbourhood, prediction, points, share``: how each neighbourhood's
+    points split over the clusters.  The window runs over the small
+    (neighbourhood, cluster) table, one partition per neighbourhood."""
+    counts = labelled.groupBy("neighbourhood", "prediction").agg(F.count(F.lit(1)).alias("points"))
+    per_nb = Window.partitionBy("neighbourhood")
+    return counts.withColumn("share", F.col("points") / F.sum("points").over(per_nb))

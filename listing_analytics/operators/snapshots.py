@@ -237,3 +237,54 @@ LATEST_LISTING_STATE_SQL = (
     "SELECT " + ", ".join(LISTING_COLUMNS) + " FROM (SELECT *, row_number() OVER (PARTITION BY listing_id "
     "ORDER BY scraped_at DESC, ingested_at DESC) AS rn FROM listings) WHERE rn = 1"
 )
+
+
+def host_portfolio_sizes(listings: DataFrame) -> DataFrame:
+    """``host_id, listings, rows, row_share``: how much of the supply each host holds.
+
+    ``listings`` counts distinct listing ids, ``rows`` snapshot rows and
+    ``row_share`` the host's fraction of all rows.  The distinct count reduces
+    (host, listing) pairs before grouping by host, so the one host with a
+    tenth of the rows is not one heavy task.  The table total is one number.
+    """
+    total = listings.agg(F.count(F.lit(1))).first()[0]
+    per_host = listings.groupBy("host_id").agg(
+        F.count_distinct("listing_id").alias("listings"), F.count(F.lit(1)).alias("rows")
+    )
+    return per_host.withColumn("row_share", F.col("rows") / F.lit(float(total or 1)))
+
+
+def price_change_by_listing(listings: DataFrame) -> DataFrame:
+    """First and last parsed price of each listing across its scrapes.
+
+    The first price is the latest correction of the earliest scrape, the last
+    price the row ``latest_rows`` would choose.  ``price_change`` is last minus
+    first (NULL when either is NULL).
+    """
+    priced = listings.select(
+        "listing_id", "scraped_at", "ingested_at", parse_price("price").alias("p")
+    )
+    earliest = F.struct(F.col("scraped_at"), (-F.unix_micros("ingested_at")).alias("newest"))
+    latest = F.struct("scraped_at", "ingested_at")
+    out = priced.groupBy("listing_id").agg(
+        F.min("scraped_at").alias("first_scraped_at"),
+        F.min_by("p", earliest).alias("first_price"),
+        F.max("scraped_at").alias("last_scraped_at"),
+        F.max_by("p", latest).alias("last_price"),
+        F.count_distinct("scraped_at").cast("int").alias("scrapes"),
+    )
+    return out.withColumn("price_change", F.col("last_price") - F.col("first_price"))
+
+
+HOST_PORTFOLIO_SIZES_SQL = (
+    "SELECT host_id, CAST(count(DISTINCT listing_id) AS BIGINT) AS listings, CAST(count(*) AS BIGINT) AS rows, "
+    "count(*) / (SELECT count(*) FROM listings) AS row_share FROM listings GROUP BY host_id"
+)
+
+PRICE_CHANGE_BY_LISTING_SQL = (
+    "WITH p AS (SELECT listing_id, scraped_at, ingested_at, " + _PRICE_SQL.format(x="price") + " AS p FROM listings) "
+    "SELECT listing_id, min(scraped_at) AS first_scraped_at, arg_min_null(p, (scraped_at, -epoch_us(ingested_at))) "
+    "AS first_price, max(scraped_at) AS last_scraped_at, arg_max_null(p, (scraped_at, ingested_at)) AS last_price, "
+    "CAST(count(DISTINCT scraped_at) AS INTEGER) AS scrapes, arg_max_null(p, (scraped_at, ingested_at)) - "
+    "arg_min_null(p, (scraped_at, -epoch_us(ingested_at))) AS price_change FROM p GROUP BY listing_id"
+)

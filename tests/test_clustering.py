@@ -106,3 +106,12 @@ def test_fixed_k_and_scoring(spark, sf0001):
     records = jobs.ingest_listing_csv(spark, sf0001).count()
     assert scored.count() == records
     assert scored.where(F.col("prediction").isNull() != F.col("distance").isNull()).count() == 0
+
+
+def test_neighbourhood_mix_shares(spark, sf0001):
+    mix = jobs.neighbourhood_cluster_mix(spark, sf0001)
+    sums = mix.groupBy("neighbourhood").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
+    sizes = {r["prediction"]: r["count"] for r in jobs.cluster_sizes(spark, sf0001).collect()}
+    per_cluster = {r[0]: r[1] for r in mix.groupBy("prediction").agg(F.sum("points")).collect()}
+    assert per_cluster == sizes

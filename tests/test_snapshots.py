@@ -90,3 +90,15 @@ def test_sample_bounds(spark, sf001):
 )
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (jobs.host_portfolio_sizes, ops.HOST_PORTFOLIO_SIZES_SQL),
+        (jobs.price_change_by_listing, ops.PRICE_CHANGE_BY_LISTING_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", None),
+)
+def test_supply_views_match_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, sf001)
