@@ -33,7 +33,7 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, body``: each CSV file under ``path`` as one row."""
-    return spark.read.option("wholetext", "true").text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
     )
 
