@@ -14,12 +14,19 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "listing_analytics.output.dir"
 
-# Settings the jobs are designed for: AQE re-plans shuffles at run time and
-# splits skewed partitions; timestamps are read as UTC for month bucketing.
+# Settings the jobs are designed for.  AQE re-plans shuffles at run time,
+# merges small shuffle partitions towards the advisory size and splits skewed
+# ones; scans read up to 256 MB per task, so 100 TB is about 400k scan tasks;
+# checkpoint files of a finished job are removed by Spark once unreferenced;
+# timestamps are shown in UTC.  Set spark.sql.shuffle.partitions to a few
+# times the total executor cores and let AQE coalesce.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
