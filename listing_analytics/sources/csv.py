@@ -104,3 +104,23 @@ def ingest_listing_csv_line_mode(files: DataFrame) -> DataFrame:
         "file_name", F.col("line_no").cast("int"), F.from_csv("line", schema, {"mode": "PERMISSIVE"}).alias("r")
     )
     return parsed.where(F.col("line_no") > 0).select("file_name", "line_no", "r.*")
+
+
+def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV export files read by Spark's CSV source, typed like ``ingest_listing_csv``.
+
+    With ``multi_line`` (the default) quoted fields may span lines and a
+    doubled quote stands for one quote; each file is then read by one task.
+    ``multi_line=False`` is the default reader's view, one record per
+    physical line.  The schema is given, never inferred, so there is no extra
+    pass over the data; values keep their edge spaces and an empty field is NULL.
+    """
+    schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)
+    reader = spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+    reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    if multi_line:
+        reader = reader.option("multiLine", "true").option("escape", '"')
+    rows = reader.csv(path)
+    return rows.select(
+        F.col("_metadata.file_path").alias("file_name"), *[_typed(F.col(c), c).alias(c) for c in EXPORT_COLUMNS]
+    )

@@ -37,3 +37,14 @@ def test_csv_files_round_trip(spark, sf0001, scratch_dir):
     assert from_files.count() == from_table.count()
     assert from_files.exceptAll(from_table).count() == 0
     assert from_files.where(F.col("name").contains("\n")).count() == from_table.where(F.col("name").contains("\n")).count()
+
+
+def test_spark_csv_reader_agrees_with_body_parser(spark, sf0001, scratch_dir):
+    bodies = tables.csv_files(spark, sf0001).collect()
+    for i, r in enumerate(bodies):
+        with open(os.path.join(scratch_dir, f"export_{i:03d}.csv"), "w", newline="", encoding="utf-8") as f:
+            f.write(r["body"])
+    read = csv_source.read_listing_csv(spark, scratch_dir).drop("file_name")
+    parsed = csv_source.ingest_listing_csv(tables.csv_files(spark, sf0001)).drop("file_name", "record_no")
+    assert read.count() == parsed.count()
+    assert read.exceptAll(parsed).count() == 0
