@@ -401,3 +401,13 @@ def price_change_by_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbourhood_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each neighbourhood's located rows in each geographic cluster."""
     return clustering.neighbourhood_cluster_mix(_labelled_rows(spark, tables_dir, ["neighbourhood"]))
+
+
+def review_growth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews gained per scrape month by listings scraped in consecutive months."""
+    return snapshots.review_growth_by_month(tables.listings(spark, tables_dir))
+
+
+def cluster_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located rows per scrape month in each geographic cluster of the saved model."""
+    return clustering.cluster_drift_by_month(_labelled_rows(spark, tables_dir, ["scraped_at"]))

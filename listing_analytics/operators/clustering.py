@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.cleaning import is_finite, parse_coordinate, parse_price
+from listing_analytics.functions.dates import utc_month
 from listing_analytics.operators.snapshots import PROJECT_LISTING_POINTS_SQL
 from listing_analytics.session import ensure_checkpoint_dir
 
@@ -275,3 +276,11 @@ def neighbourhood_cluster_mix(labelled: DataFrame) -> DataFrame:
     counts = labelled.groupBy("neighbourhood", "prediction").agg(F.count(F.lit(1)).alias("points"))
     per_nb = Window.partitionBy("neighbourhood")
     return counts.withColumn("share", F.col("points") / F.sum("points").over(per_nb))
+
+
+def cluster_drift_by_month(labelled: DataFrame) -> DataFrame:
+    """``month, prediction, points``: located rows per scrape month and cluster
+    under one saved model, to see where supply grows."""
+    return labelled.groupBy(utc_month("scraped_at").alias("month"), "prediction").agg(
+        F.count(F.lit(1)).alias("points")
+    )

@@ -7,7 +7,7 @@ rows arriving months late, and free-text prices, coordinates and dates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.cleaning import (
@@ -288,3 +288,40 @@ PRICE_CHANGE_BY_LISTING_SQL = (
     "CAST(count(DISTINCT scraped_at) AS INTEGER) AS scrapes, arg_max_null(p, (scraped_at, ingested_at)) - "
     "arg_min_null(p, (scraped_at, -epoch_us(ingested_at))) AS price_change FROM p GROUP BY listing_id"
 )
+
+
+def review_growth_by_month(listings: DataFrame) -> DataFrame:
+    """``month, listings, reviews_gained``: reviews gained in each scrape month.
+
+    A listing's review count in a month is that of its winning row there
+    (latest scrape, latest correction).  Its gain is the rise over the
+    previous calendar month, counted only when the listing was scraped in
+    both months.  The window runs per listing over at most one row per
+    month, so no task holds more than one listing's history at a time.
+    """
+    monthly = listings.select(
+        "listing_id", utc_month("scraped_at").alias("month"),
+        F.struct("scraped_at", "ingested_at", "number_of_reviews").alias("r"),
+    ).groupBy("listing_id", "month").agg(F.max("r").alias("r"))
+    by_listing = Window.partitionBy("listing_id").orderBy("month")
+    stepped = monthly.select(
+        "month",
+        F.col("r.number_of_reviews").alias("reviews"),
+        F.lag("r.number_of_reviews").over(by_listing).alias("prev_reviews"),
+        F.lag("month").over(by_listing).alias("prev_month"),
+    )
+    consecutive = F.col("prev_month") == F.add_months(F.col("month"), -1)
+    gain = F.when(consecutive, F.col("reviews") - F.col("prev_reviews"))
+    return stepped.groupBy("month").agg(
+        F.count(gain).alias("listings"), F.sum(gain).cast("bigint").alias("reviews_gained")
+    )
+
+
+REVIEW_GROWTH_BY_MONTH_SQL = (
+    "WITH m AS (SELECT listing_id, " + _MONTH_SQL.format(x="scraped_at") + " AS month, "
+    "arg_max_null(number_of_reviews, (scraped_at, ingested_at)) AS reviews FROM listings GROUP BY ALL), "
+    "s AS (SELECT month, reviews, lag(reviews) OVER w AS prev_reviews, lag(month) OVER w AS prev_month FROM m "
+    "WINDOW w AS (PARTITION BY listing_id ORDER BY month)), "
+    "g AS (SELECT month, CASE WHEN prev_month = CAST(month - INTERVAL 1 MONTH AS DATE) THEN reviews - prev_reviews END AS gain FROM s) "
+    "SELECT month, CAST(count(gain) AS BIGINT) AS listings, CAST(sum(gain) AS BIGINT) AS reviews_gained FROM g GROUP BY month"
+)

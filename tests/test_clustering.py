@@ -115,3 +115,10 @@ def test_neighbourhood_mix_shares(spark, sf0001):
     sizes = {r["prediction"]: r["count"] for r in jobs.cluster_sizes(spark, sf0001).collect()}
     per_cluster = {r[0]: r[1] for r in mix.groupBy("prediction").agg(F.sum("points")).collect()}
     assert per_cluster == sizes
+
+
+def test_cluster_drift_sums_to_sizes(spark, sf0001):
+    drift = jobs.cluster_drift_by_month(spark, sf0001)
+    sizes = {r["prediction"]: r["count"] for r in jobs.cluster_sizes(spark, sf0001).collect()}
+    per_cluster = {r[0]: r[1] for r in drift.groupBy("prediction").agg(F.sum("points")).collect()}
+    assert per_cluster == sizes
