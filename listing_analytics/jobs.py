@@ -17,7 +17,7 @@ from listing_analytics.functions.cleaning import parse_coordinate
 from listing_analytics.operators import clustering, estimates, export_lines, snapshots, text_counts
 from listing_analytics.plans import geo_segments, quarantine, reports, summary_tables
 from listing_analytics.session import dataset_tag, output_dir
-from listing_analytics.sources import csv, tables
+from listing_analytics.sources import csv, tables, tsv
 from listing_analytics.sources.catalog import preview_table as preview
 
 
@@ -87,9 +87,7 @@ def top_terms_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFram
 
 def ingest_listing_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional fields f0..f7 of every export line."""
-    from listing_analytics.sources.tsv import ingest_listing_tsv as ingest
-
-    return ingest(tables.listing_lines(spark, tables_dir))
+    return tsv.ingest_listing_tsv(tables.listing_lines(spark, tables_dir))
 
 
 def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ OUTPUT_DIR_CONF = "listing_analytics.output.dir"
 # merges small shuffle partitions towards the advisory size and splits skewed
 # ones; scans read up to 256 MB per task, so 100 TB is about 400k scan tasks;
 # checkpoint files of a finished job are removed by Spark once unreferenced;
-# timestamps are shown in UTC.  Set spark.sql.shuffle.partitions to a few
-# times the total executor cores and let AQE coalesce.
+# streaming state lives in RocksDB, off the JVM heap, with changelog
+# checkpoints; timestamps are shown in UTC.  Set spark.sql.shuffle.partitions
+# to a few times the total executor cores and let AQE coalesce.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
