@@ -32,17 +32,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Parquet splits by row group, so a table written as a few large row groups
     reads as a few tasks, and per-row work such as regex tokenizing and CSV
     parsing would run on a few cores.  Then the rows are hash-partitioned on
-    ``keys`` (deterministic on retry, no sort needed) into as many partitions
-    as a shuffle uses, so a later aggregation or join on the same keys needs
-    no second exchange.  A large input that already has more splits than
-    cores is left as it is.
+    ``keys`` (deterministic on retry, no sort needed) into one partition per
+    core; when that equals the shuffle partition count, a later aggregation
+    on the same keys needs no second exchange.  A large input that already
+    has more splits than cores is left as it is.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(partitions, *keys)
+    return df.repartition(cores, *keys)
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
