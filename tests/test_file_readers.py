@@ -48,3 +48,19 @@ def test_spark_csv_reader_agrees_with_body_parser(spark, sf0001, scratch_dir):
     parsed = csv_source.ingest_listing_csv(tables.csv_files(spark, sf0001)).drop("file_name", "record_no")
     assert read.count() == parsed.count()
     assert read.exceptAll(parsed).count() == 0
+
+
+def test_segmentation_runs_on_csv_exports(spark, sf0001, scratch_dir):
+    from listing_analytics.plans import geo_segments
+
+    for i, r in enumerate(tables.csv_files(spark, sf0001).collect()):
+        with open(os.path.join(scratch_dir, f"export_{i:03d}.csv"), "w", newline="", encoding="utf-8") as f:
+            f.write(r["body"])
+    records = csv_source.read_listing_csv(spark, scratch_dir)
+    published = geo_segments.run(records, f"{scratch_dir}/segments", k=3)
+    result = spark.read.parquet(published.file(geo_segments.RESULT))
+    assert result.columns == ["price", "lat", "lng", "prediction"]
+    assert result.count() == records.where(
+        F.col("latitude").try_cast("double").isNotNull() & F.col("longitude").try_cast("double").isNotNull()
+        & ~F.isnan(F.col("latitude").try_cast("double")) & ~F.isnan(F.col("longitude").try_cast("double"))
+    ).count()
