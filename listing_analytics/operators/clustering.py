@@ -110,8 +110,11 @@ def fit_range(weighted: DataFrame, ks: Sequence[int] = DEFAULT_K_RANGE, parallel
     threads = parallelism or max(1, min(len(ks), 2 * spark.sparkContext.defaultParallelism))
     if weighted.limit(1).count() == 0:
         raise ValueError("no listing has finite coordinates; nothing to cluster")
+    # Larger k runs more iterations; starting those first avoids a long tail.
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(lambda k: fit(weighted, k), ks))
+        fits = list(pool.map(lambda k: fit(weighted, k), sorted(ks, reverse=True)))
+    by_k = {f.k: f for f in fits}
+    return [by_k[k] for k in ks]
 
 
 def cost_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
