@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -32,6 +34,14 @@ DELIMITED_SCHEMAS = {
 }
 
 
+def run_concurrently(task, items) -> None:
+    """Runs independent Spark jobs from driver threads, so small jobs overlap;
+    the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        for done in [pool.submit(task, item) for item in items]:
+            done.result()
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines reduced to what the summaries need: title tokens,
     host_since text (field 4) and host location (field 5)."""
@@ -94,10 +104,13 @@ def build(lines: DataFrame, out_dir: str, database: str | None = None) -> DataFr
     """
     spark = lines.sparkSession
     result, persisted = summaries(lines)
+
+    def write(name: str) -> None:
+        qualified = f"{database}.{name}" if database else name
+        result[name].write.mode("overwrite").option("path", f"{out_dir}/{name}").saveAsTable(qualified)
+
     try:
-        for name in TABLES:
-            qualified = f"{database}.{name}" if database else name
-            result[name].write.mode("overwrite").option("path", f"{out_dir}/{name}").saveAsTable(qualified)
+        run_concurrently(write, TABLES)
     finally:
         for df in persisted:
             df.unpersist()
@@ -126,11 +139,13 @@ def export_key_value_files(lines: DataFrame, out_dir: str, replace: bool = False
         "host_location": ("location", "count"),
         "hostsincelocationpair": ("host_location", "host_since"),
     }
+    def write(folder: str) -> None:
+        key, value = sources[folder]
+        line = F.concat_ws("\t", F.col(key), F.coalesce(F.col(value).cast("string"), F.lit("\\N")))
+        result[folder].orderBy(key).select(line.alias("value")).write.mode(mode).text(f"{out_dir}/{folder}")
+
     try:
-        for folder, (key, value) in sources.items():
-            df = result[folder]
-            line = F.concat_ws("\t", F.col(key), F.coalesce(F.col(value).cast("string"), F.lit("\\N")))
-            df.orderBy(key).select(line.alias("value")).write.mode(mode).text(f"{out_dir}/{folder}")
+        run_concurrently(write, list(sources))
     finally:
         for df in persisted:
             df.unpersist()
