@@ -7,7 +7,9 @@ as in ``latest_rows``.  Every part of a row merges with min, max, set union or
 max-of-struct, so merging is associative, order-free and idempotent:
 re-applying a batch or applying batches out of order gives the same table.
 Each applied batch is committed as a table version named by its batch id,
-so a stopped run resumes after the last committed batch.
+so a stopped run resumes after the last committed batch.  The table is
+bucketed by listing_id: a merge shuffles only the incoming batch, and the
+stored rows are read already partitioned by key.
 """
 
 from __future__ import annotations
@@ -63,9 +65,10 @@ def merge_batches(spark: SparkSession, target: str, batches: Iterable[tuple[int,
     Batches already committed to ``target`` are skipped, which is how a run
     restarted after a stop picks up where it left off.
     """
-    table = VersionedTable(spark, target, STATE_SCHEMA)
+    table = VersionedTable(spark, target, STATE_SCHEMA, bucket_key="listing_id")
     for batch_id, rows in batches:
         if table.committed(batch_id):
             continue
-        table.replace(merge_states(table.read(), summarize_batch(rows)), batch_id)
+        incoming = summarize_batch(rows).repartition(table.buckets, "listing_id")
+        table.replace(merge_states(table.read(), incoming), batch_id)
     return current_listings(table.read())
