@@ -210,6 +210,8 @@ def ingest_listing_csv_line_mode(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # --- location clustering -------------------------------------------------------------
+# Queries over the clustering read what ``geo_price_segments`` published for the
+# same input files; when nothing is published yet they run that job once first.
 
 def _geo_dir(spark: SparkSession, tables_dir: str) -> str:
     return output_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
@@ -243,7 +245,7 @@ def geo_segments_fixed_k(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
 
 
 def kmeans_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Within-cluster sum of squares for k = 2..30 (the published sweep)."""
+    """Within-cluster sum of squares for k = 2..30, from the published sweep."""
     return spark.read.parquet(_published(spark, tables_dir).file(geo_segments.COST_CURVE))
 
 
@@ -291,7 +293,7 @@ def register_cluster_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per cluster id, read from ``localization_cluster``."""
+    """Rows per cluster id, by SQL over the published ``localization_cluster``."""
     geo_segments.register_tables(spark, _published(spark, tables_dir))
     return spark.sql(
         f"SELECT prediction, count(*) AS count FROM {geo_segments.POINTS_TABLE} GROUP BY prediction"
@@ -299,7 +301,7 @@ def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_prices_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All of ``clusterized_avg_price`` in cluster-id order."""
+    """All of the published ``clusterized_avg_price`` in cluster-id order."""
     geo_segments.register_tables(spark, _published(spark, tables_dir))
     return spark.sql(f"SELECT prediction, avg_price FROM {geo_segments.PRICES_TABLE} ORDER BY prediction")
 
