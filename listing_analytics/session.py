@@ -76,6 +76,7 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def dataset_tag(tables_dir: str) -> str:
     """Short stable name for a tables folder, so outputs of different inputs
     never share a folder."""
-    name = tables_dir.rstrip("/").rsplit("/", 1)[-1]
-    digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:8]
+    folder = tables_dir.rstrip("/")
+    name = folder.rsplit("/", 1)[-1]
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:8]
     return f"{name}-{digest}"
