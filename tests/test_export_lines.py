@@ -87,3 +87,16 @@ def test_normalized_locations(spark):
 )
 def test_matches_reference_sql(spark, sf001, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), sql, sf001, ordered=ordered)
+
+
+def test_title_counts_of_host_lines(lines):
+    from listing_analytics.operators import text_counts
+
+    words = {r["unigram"]: r["count"] for r in text_counts.unigram_counts(lines).collect()}
+    for w in ("big", "boat", "in", "loft", "room", "soho", "studio"):
+        assert words.pop(w) == 1
+    assert words.pop("cosy") == 3 and words.pop("flat") == 3
+    # The malformed lines contribute their first fields as titles.
+    assert set(words) <= {"frag", "a"}
+    pairs = {r["bigram"]: r["count"] for r in text_counts.bigram_counts_split(lines).collect()}
+    assert pairs == {"cosy flat": 3, "big room": 1, "flat in": 1, "in soho": 1}
