@@ -411,3 +411,33 @@ def review_growth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located rows per scrape month in each geographic cluster of the saved model."""
     return clustering.cluster_drift_by_month(_labelled_rows(spark, tables_dir, ["scraped_at"]))
+
+
+# --- everything at once -------------------------------------------------------------------
+
+# The standard questions, answered by SQL over the published tables.
+STANDARD_QUESTIONS_SQL = {
+    "top_locations": "SELECT location, count FROM host_location ORDER BY count DESC, location LIMIT 15",
+    "distinct_locations": "SELECT count(DISTINCT location) AS distinct_locations FROM host_location",
+    "top_bigrams": "SELECT bigram, count FROM bigram ORDER BY count DESC, bigram LIMIT 15",
+    "top_unigrams": "SELECT unigram, count FROM unigram ORDER BY count DESC, unigram LIMIT 15",
+    "oldest_locations": (
+        "SELECT host_location, min(host_since) AS min_host_since FROM host_loc_since GROUP BY host_location "
+        "ORDER BY min_host_since ASC NULLS FIRST, host_location LIMIT 5"
+    ),
+    "cluster_sizes": "SELECT prediction, count(*) AS count FROM localization_cluster GROUP BY prediction",
+    "cluster_prices_ordered": "SELECT prediction, avg_price FROM clusterized_avg_price ORDER BY prediction",
+}
+
+
+def publish_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the summary tables, the segmentation tables and the pair
+    report, then returns ``table_name, row_count`` for each of them.  After it,
+    every question in ``STANDARD_QUESTIONS_SQL`` is plain Spark SQL."""
+    counts = [tuple(r) for r in build_summary_tables(spark, tables_dir).collect()]
+    published = geo_segments.run(tables.listings(spark, tables_dir), _geo_dir(spark, tables_dir))
+    geo_segments.register_tables(spark, published)
+    for name in (geo_segments.POINTS_TABLE, geo_segments.PRICES_TABLE):
+        counts.append((name, spark.table(name).count()))
+    counts.append(("bigram_report", bigram_text_report(spark, tables_dir).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
