@@ -232,8 +232,10 @@ def unpack_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geo_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the segmentation job (k at the elbow) and summarises its clusters."""
+    """Runs the segmentation job (k at the elbow), registers its two tables for
+    SQL and summarises its clusters."""
     published = geo_segments.run(tables.listings(spark, tables_dir), _geo_dir(spark, tables_dir))
+    geo_segments.register_tables(spark, published)
     return geo_segments.summary(spark, published)
 
 
