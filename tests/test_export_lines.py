@@ -11,7 +11,8 @@ from listing_analytics import jobs
 from listing_analytics.operators import export_lines as ops
 from listing_analytics.sources.tsv import ingest_listing_tsv
 
-# Seven-field export lines: name, three unused fields, host_since, host_location, one more.
+# Made-up seven-field export lines: name, three unused fields, host_since,
+# host_location, one more; plus malformed lines as a broken export would hold.
 HOST_ROWS = [
     ("name", "host_since", "host_location"),
     ("Cosy flat", "2012-03-01", "London, UK"),

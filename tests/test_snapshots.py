@@ -13,6 +13,7 @@ from listing_analytics.functions.cleaning import parse_coordinate, parse_date, p
 from listing_analytics.operators import snapshots as ops
 from listing_analytics.sources import tables
 
+# Made-up price, coordinate and date texts in the shapes the exports use.
 PRICES = [
     ("$85.00", 85.0), ("$1,250.00", 1250.0), ("£99.99", 99.98999786376953), ("$.50", 0.5),
     ("-$5.00", 5.0), ("1.234,56", 1.2345600128173828), ("1e3", 13.0), ("2 nights $30", 230.0),

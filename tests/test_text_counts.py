@@ -10,7 +10,7 @@ from listing_analytics import jobs
 from listing_analytics.functions import text
 from listing_analytics.operators import text_counts
 
-# Titles with the awkward characters the two tokenizer modes treat differently.
+# Made-up titles with the awkward characters the two tokenizer modes treat differently.
 TITLES = [
     ("Cosy 2-bed flat", ["cosy", "2", "bed", "flat"], ["cosy 2", "2 bed", "bed flat"], ["cosy 2bed", "2bed flat"]),
     ("King's Cross", ["king", "s", "cross"], ["king s", "s cross"], ["kings cross"]),
