@@ -63,7 +63,7 @@ def test_malformed_lines_never_fail(lines):
 
 def test_normalized_locations(spark):
     rows = [(i, "f", "\t".join(["t", "x", "x", "x", "2012-01-01", loc])) for i, loc in
-            enumerate(["Caldmoor, Vessland", "caldmoor ,vessland ", "CALDMOOR,  Vessland", "  ", "Leeds"])]
+            enumerate(["Caldmoor, Vessland", "caldmoor ,vessland ", "CALDMOOR,\u00a0 Vessland", "  ", "Leeds"])]
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line string")
     got = {r["location_key"]: (r["count"], r["spellings"]) for r in ops.location_counts_normalized(df).collect()}
     assert got == {"caldmoor, vessland": (3, 3), "leeds": (1, 1)}

@@ -17,7 +17,7 @@ CSV_HEADER = "id,name,host_id,host_since,host_location,neighbourhood,latitude,lo
 # A made-up export: quoted comma, quoted line break, doubled quotes, CRLF ends,
 # an empty field, a non-integer id and a byte-order mark.
 CSV_BODY = (
-    "﻿" + CSV_HEADER + "\r\n"
+    "\ufeff" + CSV_HEADER + "\r\n"
     '1,"Flat, Soho",7,2012-01-01,"London, UK",Soho,51.51,-0.13,Entire home/apt,"$1,250.00",2,3\r\n'
     '2,"Top\r\nfloor",7,,London,Soho,51.52,-0.12,Private room,$85.00,,4\r\n'
     '3x,"The ""Nest"", Bow",8, 2013-02-02 ,Bow,Bow,51.53,-0.02,Private room,$60.00,1,5'
@@ -25,7 +25,7 @@ CSV_BODY = (
 
 
 def brute_force_records(body: str):
-    rows = list(csv.reader(io.StringIO(body.lstrip("﻿"), newline="")))
+    rows = list(csv.reader(io.StringIO(body.lstrip("\ufeff"), newline="")))
     return [tuple(v if v != "" else None for v in r) for r in rows[1:] if r]
 
 

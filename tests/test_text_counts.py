@@ -14,12 +14,12 @@ from listing_analytics.operators import text_counts
 TITLES = [
     ("Cosy 2-bed flat", ["cosy", "2", "bed", "flat"], ["cosy 2", "2 bed", "bed flat"], ["cosy 2bed", "2bed flat"]),
     ("King's Cross", ["king", "s", "cross"], ["king s", "s cross"], ["kings cross"]),
-    ("King’s Cross", ["kings", "cross"], ["kings cross"], ["kings cross"]),
+    ("King\u2019s Cross", ["kings", "cross"], ["kings cross"], ["kings cross"]),
     ("Bright & airy loft", ["bright", "airy", "loft"], ["bright airy", "airy loft"], ["airy loft"]),
     ("Flat ★ Soho", ["flat", "soho"], ["flat soho"], []),
     ("Café près Soho", ["caf", "prs", "soho"], ["caf prs", "prs soho"], ["caf prs", "prs soho"]),
-    ("Big room here", ["bigroom", "here"], ["bigroom here"], ["big room", "room here"]),
-    ("King bed", ["ing", "bed"], ["ing bed"], ["ing bed"]),
+    ("Big\u00a0room here", ["bigroom", "here"], ["bigroom here"], ["big room", "room here"]),
+    ("\u212aing bed", ["ing", "bed"], ["ing bed"], ["ing bed"]),
     ("go go go", ["go", "go", "go"], ["go go", "go go"], ["go go", "go go"]),
     ("  two   spaces ", ["two", "spaces"], ["two spaces"], ["two spaces"]),
     ("Studio", ["studio"], [], []),

@@ -17,8 +17,8 @@ from listing_analytics.sources import tables
 # and other-script letters, the Kelvin sign, a right quote and an emoji.
 ALPHABET = (
     "abcXYZ019 " + "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-    + "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0        　"
-    + "éüñK’ßЖ漢\U0001F600"
+    + "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000"
+    + "\u00e9\u00fc\u00f1\u212a\u2019\u00df\u0416\u6f22\U0001F600"
 )
 
 
