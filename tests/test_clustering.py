@@ -122,3 +122,26 @@ def test_cluster_drift_sums_to_sizes(spark, sf0001):
     sizes = {r["prediction"]: r["count"] for r in jobs.cluster_sizes(spark, sf0001).collect()}
     per_cluster = {r[0]: r[1] for r in drift.groupBy("prediction").agg(F.sum("points")).collect()}
     assert per_cluster == sizes
+
+
+def test_fewer_distinct_points_than_k(spark, scratch_dir):
+    from listing_analytics.plans import geo_segments
+
+    # Made-up rows: three distinct places, one repeated, fitted with k = 5.
+    rows = [(1, "45.0", "-12.0", "$10.00"), (2, "45.0", "-12.0", "$20.00"), (3, "45.5", "-12.5", "$30.00"),
+            (4, "46.0", "-13.0", None)]
+    listings = spark.createDataFrame(rows, "listing_id bigint, latitude string, longitude string, price string")
+    published = geo_segments.run(listings, f"{scratch_dir}/few", k=5)
+    result = spark.read.parquet(published.file(geo_segments.RESULT))
+    model = geo_segments.centroids(spark, published)
+    assert 1 <= len(model) <= 3
+    assert result.count() == 4
+    assert {r["prediction"] for r in result.collect()} <= set(range(len(model)))
+
+
+def test_empty_input_is_a_clear_error(spark, scratch_dir):
+    from listing_analytics.plans import geo_segments
+
+    listings = spark.createDataFrame([(1, "N/A", "", "$1.00")], "listing_id bigint, latitude string, longitude string, price string")
+    with pytest.raises(ValueError, match="nothing to cluster"):
+        geo_segments.run(listings, f"{scratch_dir}/none", k=3)
