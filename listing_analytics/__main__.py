@@ -4,7 +4,7 @@
     python -m listing_analytics --list
 
 ``--show`` prints the first N rows; ``--out`` writes the result as Parquet
-(replacing earlier output there).  Jobs that publish tables or files also
+to a path that must not exist yet.  Jobs that publish tables or files also
 write under ``listing_analytics.output.dir`` or ``spark.checkpoint.dir``.
 """
 
@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder with listings, listing_lines and csv_files Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--out", help="write the result as Parquet to this path instead of printing")
+    parser.add_argument("--out", help="write the result as Parquet to this new path instead of printing")
     parser.add_argument("--master", help="Spark master URL, for example local[8]")
     args = parser.parse_args(argv)
 
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = catalogue[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -4,19 +4,18 @@ Every function takes a session and ``tables_dir``, a folder holding
 ``listings.parquet``, ``listing_lines.parquet`` and ``csv_files.parquet``,
 and returns a DataFrame.  Jobs that publish files or tables write them under
 ``session.output_dir``; everything else is lazy until the caller acts on the
-result.
+result.  Each run of a writing job uses a new folder, so a rerun never
+touches an earlier run's files; what readers and SQL see moves to the newest.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.functions.cleaning import parse_coordinate
 from listing_analytics.operators import clustering, estimates, export_lines, snapshots, text_counts
 from listing_analytics.plans import geo_segments, quarantine, reports, summary_tables
-from listing_analytics.session import dataset_tag, output_dir
+from listing_analytics.session import dataset_tag, new_run_dir, output_dir
 from listing_analytics.sources import csv, tables, tsv
 from listing_analytics.sources.catalog import preview_table as preview
 
@@ -214,6 +213,7 @@ def ingest_listing_csv_line_mode(spark: SparkSession, tables_dir: str) -> DataFr
 # same input files; when nothing is published yet they run that job once first.
 
 def _geo_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Folder holding the segmentation runs for one tables folder."""
     return output_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
 
 
@@ -234,14 +234,15 @@ def unpack_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def geo_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the segmentation job (k at the elbow), registers its two tables for
     SQL and summarises its clusters."""
-    published = geo_segments.run(tables.listings(spark, tables_dir), _geo_dir(spark, tables_dir))
+    out = new_run_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
+    published = geo_segments.run(tables.listings(spark, tables_dir), out)
     geo_segments.register_tables(spark, published)
     return geo_segments.summary(spark, published)
 
 
 def geo_segments_fixed_k(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Runs the segmentation with a given k (no sweep) and summarises its clusters."""
-    out = output_dir(spark, "geo_segments_fixed_k", dataset_tag(tables_dir), f"k{k}")
+    out = new_run_dir(spark, "geo_segments_fixed_k", dataset_tag(tables_dir), f"k{k}")
     published = geo_segments.run(tables.listings(spark, tables_dir), out, k=k)
     return geo_segments.summary(spark, published)
 
@@ -322,21 +323,21 @@ def assign_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds unigram, bigram, host_location and host_loc_since in one job."""
-    out = output_dir(spark, "summary_tables", dataset_tag(tables_dir))
+    out = new_run_dir(spark, "summary_tables", dataset_tag(tables_dir))
     return summary_tables.build(tables.listing_lines(spark, tables_dir), out)
 
 
 def export_key_value_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the four key-sorted key/value text folders (replacing earlier ones)."""
-    out = output_dir(spark, "exports", dataset_tag(tables_dir))
-    return summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), out, replace=True)
+    """Writes the four key-sorted key/value text folders into a new run folder."""
+    out = new_run_dir(spark, "exports", dataset_tag(tables_dir))
+    return summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), out)
 
 
 def load_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the summaries, declares four fresh delimited tables and loads them."""
-    exports = output_dir(spark, "exports", dataset_tag(tables_dir))
-    summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), exports, replace=True)
-    fresh = output_dir(spark, "loaded_tables", dataset_tag(tables_dir), uuid.uuid4().hex)
+    exports = new_run_dir(spark, "exports", dataset_tag(tables_dir))
+    summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), exports)
+    fresh = new_run_dir(spark, "loaded_tables", dataset_tag(tables_dir))
     return summary_tables.load(spark, exports, fresh)
 
 
@@ -348,13 +349,13 @@ def preview_table(spark: SparkSession, tables_dir: str, table: str = "unigram")
 
 def bigram_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the ranked pair report and returns its numbered lines."""
-    out = output_dir(spark, "bigram_report", dataset_tag(tables_dir))
+    out = new_run_dir(spark, "bigram_report", dataset_tag(tables_dir))
     return reports.bigram_text_report(tables.listings(spark, tables_dir), out)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets aside export lines that are not full eight-field records."""
-    out = output_dir(spark, "line_quarantine", dataset_tag(tables_dir))
+    out = new_run_dir(spark, "line_quarantine", dataset_tag(tables_dir))
     return quarantine.quarantine_bad_lines(
         tables.listing_lines(spark, tables_dir), f"{out}/quarantine", f"{out}/clean"
     )
@@ -362,7 +363,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantines snapshot rows failing a check; returns one row per failure."""
-    out = output_dir(spark, "row_quarantine", dataset_tag(tables_dir))
+    out = new_run_dir(spark, "row_quarantine", dataset_tag(tables_dir))
     return quarantine.quarantine_listing_rows(tables.listings(spark, tables_dir), f"{out}/quarantine", f"{out}/clean")
 
 
@@ -437,7 +438,8 @@ def publish_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     report, then returns ``table_name, row_count`` for each of them.  After it,
     every question in ``STANDARD_QUESTIONS_SQL`` is plain Spark SQL."""
     counts = [tuple(r) for r in build_summary_tables(spark, tables_dir).collect()]
-    published = geo_segments.run(tables.listings(spark, tables_dir), _geo_dir(spark, tables_dir))
+    out = new_run_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
+    published = geo_segments.run(tables.listings(spark, tables_dir), out)
     geo_segments.register_tables(spark, published)
     for name in (geo_segments.POINTS_TABLE, geo_segments.PRICES_TABLE):
         counts.append((name, spark.table(name).count()))

@@ -9,16 +9,19 @@ k at the elbow of the cost curve, labels every point and publishes:
 * ``cost_curve.parquet``: k int, cost double (the sweep's side output);
 * ``centroids.parquet``: the fitted model (prediction, centroid_lat,
   centroid_lng), so new records can be scored without refitting;
-* ``_source.parquet``: the input files the run read; written last, it marks
-  the run complete.
+* ``_source.parquet``: the input files the run read, k and the run folder;
+  written last, it marks the run complete.
 
-Outputs replace earlier runs in the same folder.  SQL users see the two
-published tables as ``localization_cluster`` and ``clusterized_avg_price``.
+Each run writes its own folder; the newest complete run for the same input
+is the published one and replaces earlier runs for readers and for SQL, where
+it is seen as the tables ``localization_cluster`` and ``clusterized_avg_price``.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.operators import clustering
+from listing_analytics.session import write_mode
 from listing_analytics.sources.catalog import register_parquet_table
 
 RESULT, AVG_PRICE, COST_CURVE, CENTROIDS, SOURCE = (
@@ -56,14 +60,17 @@ def run(
     k: int | None = None,
     k_range=clustering.DEFAULT_K_RANGE,
     fallback_k: int | None = None,
+    replace: bool = False,
 ) -> Published:
-    """Fit, choose k (unless given), label and publish; returns the run folder.
+    """Fit, choose k (unless given), label and publish into ``out_dir``.
 
     With ``k`` given the sweep is skipped.  When the curve has no elbow the
-    job stops with a clear error unless ``fallback_k`` is given.
+    job stops with a clear error unless ``fallback_k`` is given.  Writing into
+    an existing folder fails unless ``replace`` is set.
     """
     spark = listings.sparkSession
     out = Published(out_dir)
+    mode = write_mode(replace)
     fingerprint = input_fingerprint(listings)
     points = clustering.listing_points(listings)
     weighted = clustering.materialize(clustering.weighted_coordinates(points))
@@ -72,7 +79,7 @@ def run(
     if k is None:
         fits = clustering.fit_range(weighted, k_range)
         costs = clustering.cost_table(spark, fits)
-        costs.coalesce(1).write.mode("overwrite").parquet(out.file(COST_CURVE))
+        costs.coalesce(1).write.mode(mode).parquet(out.file(COST_CURVE))
         elbow = clustering.select_k(spark.read.parquet(out.file(COST_CURVE))).first()["elbow_k"]
         if elbow is None:
             if fallback_k is None:
@@ -84,36 +91,41 @@ def run(
         chosen = clustering.fit(weighted, k)
 
     labelled = clustering.label_points(points, chosen.centroids)
-    labelled.select(F.col("price").cast("float"), "lat", "lng", "prediction").write.mode("overwrite").parquet(
+    labelled.select(F.col("price").cast("float"), "lat", "lng", "prediction").write.mode(mode).parquet(
         out.file(RESULT)
     )
     result = spark.read.parquet(out.file(RESULT))
-    clustering.cluster_avg_price(result).coalesce(1).write.mode("overwrite").parquet(out.file(AVG_PRICE))
-    clustering.centroid_table(spark, chosen.centroids).coalesce(1).write.mode("overwrite").parquet(
-        out.file(CENTROIDS)
+    clustering.cluster_avg_price(result).coalesce(1).write.mode(mode).parquet(out.file(AVG_PRICE))
+    clustering.centroid_table(spark, chosen.centroids).coalesce(1).write.mode(mode).parquet(out.file(CENTROIDS))
+    marker = spark.createDataFrame(
+        [(fingerprint, chosen.k, out.path, time.time())], "fingerprint string, k int, run_dir string, written_at double"
     )
-    spark.createDataFrame([(fingerprint, chosen.k)], "fingerprint string, k int").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(out.file(SOURCE))
+    marker.coalesce(1).write.mode(mode).parquet(out.file(SOURCE))
     return out
 
 
-def find_published(listings: DataFrame, out_dir: str) -> Published | None:
-    """The run in ``out_dir`` if it is complete and read the same input files."""
+def find_published(listings: DataFrame, runs_dir: str) -> Published | None:
+    """The newest complete run under ``runs_dir`` that read the same input files.
+
+    Only the small completion markers are read (one row per run)."""
     spark = listings.sparkSession
-    out = Published(out_dir)
     try:
-        marker = spark.read.parquet(out.file(SOURCE)).first()
+        markers = spark.read.parquet(f"{runs_dir.rstrip('/')}/*/{SOURCE}")
     except AnalysisException:
         return None
-    if marker is None or marker["fingerprint"] != input_fingerprint(listings):
-        return None
-    return out
-
-
-def ensure_published(listings: DataFrame, out_dir: str) -> Published:
-    """Reuse a complete run for this input, or run the job once."""
-    return find_published(listings, out_dir) or run(listings, out_dir)
+    newest = markers.where(F.col("fingerprint") == input_fingerprint(listings)).orderBy(
+        F.desc("written_at"), F.desc("run_dir")
+    ).limit(1).collect()
+    return Published(newest[0]["run_dir"]) if newest else None
+
+
+def ensure_published(listings: DataFrame, runs_dir: str) -> Published:
+    """Reuse the newest complete run for this input, or run the job once in a
+    new folder under ``runs_dir``."""
+    found = find_published(listings, runs_dir)
+    if found is not None:
+        return found
+    return run(listings, f"{runs_dir.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
 
 
 def register_tables(spark: SparkSession, published: Published) -> None:

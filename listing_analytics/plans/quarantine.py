@@ -13,6 +13,7 @@ from pyspark.storagelevel import StorageLevel
 from listing_analytics.functions import tsv
 from listing_analytics.functions.arrays import explode_present
 from listing_analytics.operators.snapshots import failed_checks
+from listing_analytics.session import write_mode
 from listing_analytics.sources.tables import LISTING_COLUMNS
 
 EXPORT_FIELD_NAMES = ["name", "id", "host_id", "neighbourhood", "host_since", "host_location", "room_type", "price"]
@@ -36,25 +37,26 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "file_name", reason.alias("reason"), fields.alias("fields"))
 
 
-def quarantine_bad_lines(lines: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
+def quarantine_bad_lines(lines: DataFrame, quarantine_path: str, clean_path: str, replace: bool = False) -> DataFrame:
     """Writes bad lines with their reason and good lines split into named
-    fields (both replacing earlier runs); returns the quarantined rows."""
+    fields; returns the quarantined rows.  Existing folders are replaced only
+    when ``replace`` is set."""
     spark = lines.sparkSession
     tagged = line_reasons(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason").write.mode(
-            "overwrite"
+            write_mode(replace)
         ).parquet(quarantine_path)
         good = tagged.where(F.col("reason").isNull())
         good.select(
             "line_id", "file_name", *[F.col("fields")[i].alias(c) for i, c in enumerate(EXPORT_FIELD_NAMES)]
-        ).write.mode("overwrite").parquet(clean_path)
+        ).write.mode(write_mode(replace)).parquet(clean_path)
     finally:
         tagged.unpersist()
     return spark.read.parquet(quarantine_path)
 
 
-def quarantine_listing_rows(listings: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
+def quarantine_listing_rows(listings: DataFrame, quarantine_path: str, clean_path: str, replace: bool = False) -> DataFrame:
     """Writes failing snapshot rows with their checks (one row per failed
     check) and passes rows with no failed check on unchanged; returns
     ``listing_id, scraped_at, ingested_at, failed_check`` of the quarantine."""
@@ -64,9 +66,9 @@ def quarantine_listing_rows(listings: DataFrame, quarantine_path: str, clean_pat
     )
     try:
         explode_present(tagged, F.col("checks"), "failed_check", *LISTING_COLUMNS).write.mode(
-            "overwrite"
+            write_mode(replace)
         ).parquet(quarantine_path)
-        tagged.where(F.size("checks") == 0).select(*LISTING_COLUMNS).write.mode("overwrite").parquet(clean_path)
+        tagged.where(F.size("checks") == 0).select(*LISTING_COLUMNS).write.mode(write_mode(replace)).parquet(clean_path)
     finally:
         tagged.unpersist()
     return spark.read.parquet(quarantine_path).select("listing_id", "scraped_at", "ingested_at", "failed_check")

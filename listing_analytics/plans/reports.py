@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.operators.ranking import rank_globally
+from listing_analytics.session import write_mode
 from listing_analytics.operators.text_counts import RANKED_BIGRAMS_SQL, bigram_counts_strip
 
 
@@ -20,11 +21,12 @@ def report_line(bigram: str = "bigram", count: str = "count"):
     return F.format_string("('%s', %d)", F.col(bigram), F.col(count))
 
 
-def bigram_text_report(listings: DataFrame, out_path: str) -> DataFrame:
-    """Writes the report folder (replacing earlier output); returns ``rank, line``."""
+def bigram_text_report(listings: DataFrame, out_path: str, replace: bool = False) -> DataFrame:
+    """Writes the report folder and returns ``rank, line``; an existing folder
+    is replaced only when ``replace`` is set."""
     ranked = rank_globally(bigram_counts_strip(listings), [F.desc("count"), F.asc("bigram")])
     lines = ranked.select("rank", report_line().alias("line"))
-    lines.select(F.col("line").alias("value")).write.mode("overwrite").text(out_path)
+    lines.select(F.col("line").alias("value")).write.mode(write_mode(replace)).text(out_path)
     return lines
 
 

@@ -21,6 +21,7 @@ from listing_analytics.functions.arrays import explode_present
 from listing_analytics.functions.cleaning import parse_date
 from listing_analytics.operators.export_lines import LOCATION_COUNTS_SQL, LOCATION_SINCE_PAIRS_SQL
 from listing_analytics.operators.text_counts import BIGRAM_COUNTS_SPLIT_SQL, UNIGRAM_COUNTS_SQL
+from listing_analytics.session import write_mode
 from listing_analytics.sources.catalog import create_delimited_table
 
 TABLES = ("unigram", "bigram", "host_location", "host_loc_since")
@@ -94,20 +95,24 @@ def summaries(lines: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     return result, [parsed, counts]
 
 
-def build(lines: DataFrame, out_dir: str, database: str | None = None) -> DataFrame:
-    """Writes the four tables (replacing earlier runs) and returns
-    ``table_name, row_count`` as the tables hold them afterwards.
+def build(lines: DataFrame, out_dir: str, database: str | None = None, replace: bool = False) -> DataFrame:
+    """Writes the four tables and returns ``table_name, row_count`` as the
+    tables hold them afterwards.
 
     The export lines are read once: the parsed projection is persisted and
     feeds all four results.  Each table is an external table under
-    ``out_dir``; a rerun or restart overwrites it, never appends.
+    ``out_dir``; the table names are re-declared there, so a rerun into a new
+    folder replaces the tables and never appends.  Writing into existing
+    folders fails unless ``replace`` is set.
     """
     spark = lines.sparkSession
     result, persisted = summaries(lines)
 
     def write(name: str) -> None:
         qualified = f"{database}.{name}" if database else name
-        result[name].write.mode("overwrite").option("path", f"{out_dir}/{name}").saveAsTable(qualified)
+        # The tables are external: dropping a name removes no data.
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        result[name].write.mode(write_mode(replace)).option("path", f"{out_dir}/{name}").saveAsTable(qualified)
 
     try:
         run_concurrently(write, TABLES)
@@ -132,7 +137,7 @@ def export_key_value_files(lines: DataFrame, out_dir: str, replace: bool = False
     """
     spark = lines.sparkSession
     result, persisted = summaries(lines)
-    mode = "overwrite" if replace else "errorifexists"
+    mode = write_mode(replace)
     sources = {
         "unigram": ("unigram", "count"),
         "bigram": ("bigram", "count"),

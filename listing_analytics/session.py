@@ -3,12 +3,15 @@
 Jobs that cut lineage or publish tables write under the folder the cluster
 names in ``spark.checkpoint.dir``; it must be visible to every executor
 (HDFS, S3, a shared mount).  A caller may point published outputs elsewhere
-with ``listing_analytics.output.dir``.
+with ``listing_analytics.output.dir``.  Each job run writes a new folder;
+nothing a job did not write in the same run is ever removed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +76,18 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def new_run_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder no earlier run used, under ``output_dir(*parts)``.  Names sort
+    by start time, so the newest run is the last one."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return output_dir(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def write_mode(replace: bool) -> str:
+    """Writers fail on an existing path unless the caller asks to replace it."""
+    return "overwrite" if replace else "errorifexists"
+
+
 def dataset_tag(tables_dir: str) -> str:
     """Short stable name for a tables folder, so outputs of different inputs
     never share a folder."""
