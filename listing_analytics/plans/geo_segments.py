@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.operators import clustering
-from listing_analytics.session import write_mode
+from listing_analytics.session import run_folder, write_mode
 from listing_analytics.sources.catalog import register_parquet_table
 
 RESULT, AVG_PRICE, COST_CURVE, CENTROIDS, SOURCE = (
@@ -125,7 +124,7 @@ def ensure_published(listings: DataFrame, runs_dir: str) -> Published:
     found = find_published(listings, runs_dir)
     if found is not None:
         return found
-    return run(listings, f"{runs_dir.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
+    return run(listings, run_folder(runs_dir))
 
 
 def register_tables(spark: SparkSession, published: Published) -> None:

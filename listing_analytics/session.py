@@ -76,11 +76,16 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def new_run_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder no earlier run used, under ``output_dir(*parts)``.  Names sort
-    by start time, so the newest run is the last one."""
+def run_folder(base: str) -> str:
+    """A folder under ``base`` no earlier run used.  Names sort by start time,
+    so the newest run is the last one."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return output_dir(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new run folder under ``output_dir(*parts)``."""
+    return run_folder(output_dir(spark, *parts))
 
 
 def write_mode(replace: bool) -> str:
