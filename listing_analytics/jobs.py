@@ -445,3 +445,13 @@ def publish_all(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts.append((name, spark.table(name).count()))
     counts.append(("bigram_report", bigram_text_report(spark, tables_dir).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def minimum_nights_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum-stay quantiles and long-stay share per neighbourhood and room type."""
+    return estimates.minimum_nights_by_room_type(tables.listings(spark, tables_dir))
+
+
+def title_terms_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent title words in each price quartile."""
+    return estimates.title_terms_by_price_band(tables.listings(spark, tables_dir))

@@ -7,7 +7,7 @@ sketches per task, so memory per group stays fixed however many rows it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import text
@@ -55,3 +55,48 @@ def approx_top_unigrams(listings: DataFrame, k: int = 15) -> DataFrame:
     words = explode_present(listings, text.split_tokens("name"), "unigram")
     counts = words.groupBy("unigram").agg(F.count(F.lit(1)).alias("est_count"))
     return top_k(counts, k, [F.desc("est_count"), F.asc("unigram")])
+
+
+def minimum_nights_by_room_type(listings: DataFrame, long_stay: int = 28) -> DataFrame:
+    """``neighbourhood, room_type, rows, known, p50_nights, p90_nights,
+    long_stay_share``: how long a stay each kind of listing asks for.
+
+    ``known`` counts rows with a minimum stay; the quantiles (approximate,
+    rank error 1/accuracy) and the share of stays of ``long_stay`` nights or
+    more are over those rows, NULL when none is known.
+    """
+    nights = F.col("minimum_nights")
+    q = F.percentile_approx(nights, [0.5, 0.9], QUANTILE_ACCURACY)
+    grouped = listings.groupBy("neighbourhood", "room_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(nights).alias("known"),
+        q.alias("q"),
+        F.count(F.when(nights >= long_stay, 1)).alias("long"),
+    )
+    return grouped.select(
+        "neighbourhood", "room_type", "rows", "known",
+        F.col("q")[0].alias("p50_nights"), F.col("q")[1].alias("p90_nights"),
+        F.try_divide(F.col("long"), F.col("known").cast("double")).alias("long_stay_share"),
+    )
+
+
+def title_terms_by_price_band(listings: DataFrame, k: int = 10) -> DataFrame:
+    """``band, rank, unigram, count``: the ``k`` most frequent split-mode title
+    words in each price quartile (band 1 cheapest, 4 dearest).
+
+    The three cut points are approximate quantiles of all parsed prices, one
+    small aggregate whose three numbers reach the driver; rows without a price
+    are left out.  Per band, a partial group limit keeps the shuffle small.
+    """
+    priced = listings.select(parse_price("price").alias("p"), text.split_tokens("name").alias("tokens")).where(
+        F.col("p").isNotNull()
+    )
+    cuts = priced.agg(F.percentile_approx("p", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("c")).first()["c"]
+    if cuts is None:
+        return listings.sparkSession.createDataFrame([], "band int, rank int, unigram string, count bigint")
+    band = F.when(F.col("p") <= cuts[0], 1).when(F.col("p") <= cuts[1], 2).when(F.col("p") <= cuts[2], 3).otherwise(4)
+    words = explode_present(priced.select(band.alias("band"), "tokens"), F.col("tokens"), "unigram", "band")
+    counts = words.groupBy("band", "unigram").agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy("band").orderBy(F.desc("count"), F.asc("unigram"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(F.col("band").cast("int"), F.col("rank").cast("int"), "unigram", "count")

@@ -52,3 +52,34 @@ def test_top_unigrams(spark, sf001):
     fifteenth = sorted(exact.values(), reverse=True)[14]
     must = {w for w, c in exact.items() if c > fifteenth + 0.002 * n}
     assert must <= {r["unigram"] for r in got}
+
+
+def test_minimum_nights_quantiles(spark, sf001):
+    src = tables.listings(spark, sf001)
+    groups = {}
+    for r in src.select("neighbourhood", "room_type", "minimum_nights").collect():
+        groups.setdefault((r[0], r[1]), []).append(r[2])
+    for r in jobs.minimum_nights_by_room_type(spark, sf001).collect():
+        values = groups[(r["neighbourhood"], r["room_type"])]
+        known = sorted(v for v in values if v is not None)
+        assert r["rows"] == len(values) and r["known"] == len(known)
+        if not known:
+            assert r["p50_nights"] is None and r["long_stay_share"] is None
+            continue
+        for q, got in ((0.5, r["p50_nights"]), (0.9, r["p90_nights"])):
+            target = math.ceil(q * len(known))
+            ranks = [i + 1 for i, v in enumerate(known) if v == got]
+            assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * len(known) + 1
+        assert abs(r["long_stay_share"] - sum(v >= 28 for v in known) / len(known)) < 1e-12
+
+
+def test_title_terms_by_price_band(spark, sf001):
+    out = jobs.title_terms_by_price_band(spark, sf001).collect()
+    bands = {}
+    for r in out:
+        bands.setdefault(r["band"], []).append(r)
+    assert set(bands) <= {1, 2, 3, 4} and len(bands) == 4
+    for rows in bands.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
+        assert all(a["count"] >= b["count"] for a, b in zip(rows, rows[1:]))
