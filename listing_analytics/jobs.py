@@ -455,3 +455,10 @@ def minimum_nights_by_room_type(spark: SparkSession, tables_dir: str) -> DataFra
 def title_terms_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent title words in each price quartile."""
     return estimates.title_terms_by_price_band(tables.listings(spark, tables_dir))
+
+
+def price_by_distance_to_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price by 0.01-degree distance band from each cluster's centre."""
+    published = _published(spark, tables_dir)
+    points = clustering.listing_points(tables.listings(spark, tables_dir))
+    return clustering.price_by_distance_to_centre(points, geo_segments.centroids(spark, published))

@@ -287,3 +287,14 @@ def cluster_drift_by_month(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(utc_month("scraped_at").alias("month"), "prediction").agg(
         F.count(F.lit(1)).alias("points")
     )
+
+
+def price_by_distance_to_centre(points: DataFrame, centroids: Sequence[tuple[float, float]], step: float = 0.01) -> DataFrame:
+    """``prediction, band, points, avg_price``: mean price by distance band from
+    the point's own centroid, band ``b`` covering ``[b * step, (b + 1) * step)``
+    degrees, to see how price falls off away from each centre."""
+    prediction, distance = nearest_centroid(centroids)
+    banded = points.select(
+        prediction.alias("prediction"), F.floor(distance / F.lit(step)).cast("int").alias("band"), "price"
+    )
+    return banded.groupBy("prediction", "band").agg(F.count(F.lit(1)).alias("points"), F.avg("price").alias("avg_price"))

@@ -145,3 +145,19 @@ def test_empty_input_is_a_clear_error(spark, scratch_dir):
     listings = spark.createDataFrame([(1, "N/A", "", "$1.00")], "listing_id bigint, latitude string, longitude string, price string")
     with pytest.raises(ValueError, match="nothing to cluster"):
         geo_segments.run(listings, f"{scratch_dir}/none", k=3)
+
+
+def test_price_by_distance_bands(spark):
+    # Made-up points around two centres.
+    df = spark.createDataFrame(
+        [(0.0, 0.0, 10.0), (0.0, 0.015, 20.0), (1.0, 1.0, 30.0), (1.0, 1.005, None)], "lat double, lng double, price float"
+    )
+    got = {(r["prediction"], r["band"]): (r["points"], r["avg_price"])
+           for r in clustering.price_by_distance_to_centre(df, [(0.0, 0.0), (1.0, 1.0)]).collect()}
+    assert got == {(0, 0): (1, 10.0), (0, 1): (1, 20.0), (1, 0): (2, 30.0)}
+
+
+def test_price_by_distance_covers_all_points(spark, sf0001):
+    out = jobs.price_by_distance_to_centre(spark, sf0001)
+    sizes = {r["prediction"]: r["count"] for r in jobs.cluster_sizes(spark, sf0001).collect()}
+    assert {r[0]: r[1] for r in out.groupBy("prediction").agg(F.sum("points")).collect()} == sizes
