@@ -462,3 +462,8 @@ def price_by_distance_to_centre(spark: SparkSession, tables_dir: str) -> DataFra
     published = _published(spark, tables_dir)
     points = clustering.listing_points(tables.listings(spark, tables_dir))
     return clustering.price_by_distance_to_centre(points, geo_segments.centroids(spark, published))
+
+
+def listing_churn_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings seen, returning and dropped per scrape month."""
+    return snapshots.listing_churn_by_month(tables.listings(spark, tables_dir))

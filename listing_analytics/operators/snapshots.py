@@ -325,3 +325,43 @@ REVIEW_GROWTH_BY_MONTH_SQL = (
     "g AS (SELECT month, CASE WHEN prev_month = CAST(month - INTERVAL 1 MONTH AS DATE) THEN reviews - prev_reviews END AS gain FROM s) "
     "SELECT month, CAST(count(gain) AS BIGINT) AS listings, CAST(sum(gain) AS BIGINT) AS reviews_gained FROM g GROUP BY month"
 )
+
+
+def listing_churn_by_month(listings: DataFrame) -> DataFrame:
+    """``month, listings, returning, dropped``: per scrape month, the listings
+    seen, how many of them were also seen the month before, and how many of the
+    previous month's listings are missing this month.
+
+    Rows reduce to one per (listing, month) before a window per listing looks
+    at the next month seen, so no task holds more than one listing's months.
+    """
+    seen = listings.select("listing_id", utc_month("scraped_at").alias("month")).distinct()
+    by_listing = Window.partitionBy("listing_id").orderBy("month")
+    stepped = seen.select(
+        "month",
+        (F.lag("month").over(by_listing) == F.add_months(F.col("month"), -1)).alias("returning"),
+        F.lead("month").over(by_listing).alias("next_month"),
+    )
+    # A listing is dropped in the month after its last month in a run of scrapes.
+    drops = stepped.where(
+        F.col("next_month").isNull() | (F.col("next_month") != F.add_months(F.col("month"), 1))
+    ).select(F.add_months(F.col("month"), 1).alias("month"))
+    per_month = stepped.groupBy("month").agg(
+        F.count(F.lit(1)).alias("listings"), F.count(F.when(F.col("returning"), 1)).alias("returning")
+    )
+    dropped = drops.groupBy("month").agg(F.count(F.lit(1)).alias("dropped"))
+    return per_month.join(dropped, "month", "left").select(
+        "month", "listings", "returning", F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped")
+    )
+
+
+LISTING_CHURN_BY_MONTH_SQL = (
+    "WITH s AS (SELECT DISTINCT listing_id, " + _MONTH_SQL.format(x="scraped_at") + " AS month FROM listings), "
+    "t AS (SELECT month, lag(month) OVER w = CAST(month - INTERVAL 1 MONTH AS DATE) AS is_back, "
+    "lead(month) OVER w AS next_month FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY month)), "
+    "d AS (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS dropped FROM t "
+    "WHERE next_month IS NULL OR next_month <> CAST(month + INTERVAL 1 MONTH AS DATE) GROUP BY 1), "
+    "p AS (SELECT month, count(*) AS listings, count(CASE WHEN is_back THEN 1 END) AS n_back FROM t GROUP BY month) "
+    "SELECT p.month, CAST(listings AS BIGINT) AS listings, CAST(n_back AS BIGINT) AS \"returning\", "
+    "CAST(coalesce(dropped, 0) AS BIGINT) AS dropped FROM p LEFT JOIN d ON p.month = d.month"
+)

@@ -99,6 +99,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
         (jobs.host_portfolio_sizes, ops.HOST_PORTFOLIO_SIZES_SQL),
         (jobs.price_change_by_listing, ops.PRICE_CHANGE_BY_LISTING_SQL),
         (jobs.review_growth_by_month, ops.REVIEW_GROWTH_BY_MONTH_SQL),
+        (jobs.listing_churn_by_month, ops.LISTING_CHURN_BY_MONTH_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
