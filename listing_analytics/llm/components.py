@@ -1,0 +1,48 @@
+"""Connected components of a graph held as a table of edges.
+
+Every node moves its links towards the smallest node it knows, first those to
+larger nodes and then those to smaller ones, until each component is a star
+around its smallest node.  That takes about the logarithm of the longest path
+in rounds, and a round moves each edge a fixed number of times.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from listing_analytics.llm.corpus import cut_lineage
+
+
+def linked_to_smallest(links: DataFrame) -> DataFrame:
+    """For each ``node``, the smallest of it and the ``other`` nodes of its links."""
+    return links.groupBy(F.col("node").alias("of")).agg(F.least(F.min("other"), F.first("node")).alias("smallest"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of an edge.
+
+    ``edges`` has columns ``node`` and ``other`` of one sortable type, in either
+    direction; edges with a null and loops are passed over.  Without edges the
+    result is empty.
+    """
+    larger_first = edges.where("node != other").select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    )
+    star, before = cut_lineage(larger_first.distinct()), None
+    while True:
+        both = star.union(star.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        up = (
+            both.join(linked_to_smallest(both), F.col("node") == F.col("of"))
+            .where("other > node")
+            .select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+            .distinct()
+        )
+        joined = up.join(linked_to_smallest(up), F.col("node") == F.col("of"))
+        moved = joined.where("other != smallest").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+        star = cut_lineage(moved.union(joined.select("node", F.col("smallest").alias("other"))).distinct())
+        now = star.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))).first()
+        if now == before:
+            smallest = star.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+            return star.select("node", F.col("other").alias("component")).union(smallest)
+        before = now
