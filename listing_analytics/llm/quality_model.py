@@ -152,6 +152,10 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_likely_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The rows of ``docs`` that score at least a half, with their columns as they were."""
-    model = fit_from_labels(docs, corpus_table(spark, tables_dir, "labels"))
+    """The rows of ``docs`` that score at least a half, with their columns as they were.
+
+    The model learns from all labelled documents, also those an earlier step took
+    out of ``docs``.
+    """
+    model = fit_from_labels(documents(spark, tables_dir), corpus_table(spark, tables_dir, "labels"))
     return score(docs, model).where("_score >= 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])

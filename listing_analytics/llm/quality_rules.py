@@ -154,6 +154,9 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns as they were."""
-    rules = learn_from_labels(docs, corpus_table(spark, tables_dir, "labels"))
+    """The rows of ``docs`` that the rules keep, with their columns as they were.
+
+    The rules are learned from all labelled documents of the corpus.
+    """
+    rules = learn_from_labels(documents(spark, tables_dir), corpus_table(spark, tables_dir, "labels"))
     return judge(docs, rules).where("_judged.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
