@@ -14,8 +14,6 @@ the best packing yet.  A best-fit packing comes first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +34,7 @@ def best_fits(counts: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(counts > 0, lengths, 0))
 
 
-def completions(counts: np.ndarray, space: int) -> Iterator[tuple[int, ...]]:
+def completions(counts: np.ndarray, space: int) -> list[tuple[int, ...]]:
     """Undominated fillings of ``space``: the fullest with one, two and three pieces.
 
     A filling is dropped when one with fewer pieces leaves no more waste.  If
@@ -44,8 +42,7 @@ def completions(counts: np.ndarray, space: int) -> Iterator[tuple[int, ...]]:
     """
     fits = best_fits(counts)
     if not fits[space]:
-        yield ()
-        return
+        return [()]
     found: list[tuple[int, ...]] = [(int(fits[space]),)]
     at_hand = np.flatnonzero(counts[: space + 1])
     second = fits[space - at_hand]
@@ -74,7 +71,7 @@ def completions(counts: np.ndarray, space: int) -> Iterator[tuple[int, ...]]:
         if space - room > fullest:
             fullest = space - room
             chosen.append(tuple(sorted(pieces, reverse=True)))
-    yield from reversed(chosen)
+    return chosen
 
 
 def best_fit_packing(counts: np.ndarray, size: int) -> Fillings:
@@ -101,7 +98,7 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
     fewest = sum(times for _, times in best)
     least = -(-int(counts @ lengths) // size)
     path: Fillings = []
-    # Each level: counts before it, sequences before it, and fillings still to try.
+    # Each level: counts before it, sequences before it, and fillings still to try, the fullest last.
     levels = [(counts.copy(), 0, None)]
     while levels and fewest > least and steps:
         left, used, untried = levels.pop()
@@ -116,9 +113,9 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
             others = left.copy()
             others[largest] -= 1
             untried = completions(others, size - largest)
-        filling = next(untried, None)
-        if filling is None:
+        if not untried:
             continue
+        filling = untried.pop()
         steps -= 1
         levels.append((left, used, untried))
         taken = np.bincount((largest, *filling), minlength=len(counts))
