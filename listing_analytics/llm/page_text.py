@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.corpus import corpus_table
+from listing_analytics.llm.corpus import corpus_table, cut_lineage
 
 #: Words that a repeated run has at least; a power of two.
 RUN = 8
 #: Characters of html that one task compares; larger hosts are split by page.
 HOST_PART = 8_000_000
+#: Hosts above that size that may be sent to every executor, at about a hundred bytes each.
+BROADCAST_HOSTS = 200_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -168,8 +170,13 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://([^/?#]*)", 1)
     named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    parts = named.groupBy("host").agg(F.ceil((F.sum(F.length("html")) + 1) / HOST_PART).alias("parts"))
-    grouped = named.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts"))
+    sizes = named.groupBy("host").agg(F.sum(F.length("html")).alias("size"))
+    large = cut_lineage(sizes.where(F.col("size") > HOST_PART).withColumn("parts", F.ceil(F.col("size") / HOST_PART)))
+    # Few hosts need splitting; if they are many all the same, the pages are shuffled to them.
+    if large.count() <= BROADCAST_HOSTS:
+        large = F.broadcast(large)
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    grouped = named.join(large.select("host", "parts"), "host", "left").withColumn("site", F.xxhash64("host", part))
 
     def texts(host_part: pa.Table) -> pa.Table:
         found = main_texts(host_part["page_id"].to_pylist(), host_part["html"].to_pylist())
@@ -177,7 +184,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             {"page_id": host_part["page_id"], "url": host_part["url"], "text": pa.array(found, pa.string())}
         )
 
-    return grouped.groupBy("host", "part").applyInArrow(texts, "page_id bigint, url string, text string")
+    return grouped.groupBy("site").applyInArrow(texts, "page_id bigint, url string, text string")
 
 
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
