@@ -24,8 +24,13 @@ WORD = np.uint64(32)
 
 
 def shared_frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their frequencies, whole numbers above 0 that sum to 2**SCALE."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    """The distinct ids and their frequencies, whole numbers above 0 that sum to 2**SCALE.
+
+    Ids are those of a vocabulary: an array up to the largest one is made.
+    """
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     if len(symbols) > 1 << (SCALE - 1):
         raise ValueError(f"more than {1 << (SCALE - 1)} distinct ids")
     if not len(symbols):
@@ -44,10 +49,11 @@ def encode(ids: np.ndarray) -> dict[str, bytes]:
     checksums = np.array([zlib.crc32(ids[b * BLOCK:(b + 1) * BLOCK]) for b in range(blocks)], dtype="<u4")
     if not blocks:
         return {"symbols": b"", "frequencies": b"", "states": b"", "positions": b"", "words": b"", "checksums": b""}
-    place = np.searchsorted(symbols, ids)
+    place_of = np.zeros(int(symbols[-1]) + 1, dtype=np.int32)
+    place_of[symbols] = np.arange(len(symbols))
     # The last block is filled up with the commonest id, which costs next to nothing.
-    filled = np.full(blocks * BLOCK, np.argmax(frequencies), dtype=np.int64)
-    filled[: len(ids)] = place
+    filled = np.full(blocks * BLOCK, np.argmax(frequencies), dtype=np.int32)
+    filled[: len(ids)] = place_of[ids]
     steps = filled.reshape(blocks, BLOCK_STEPS, LANES)
     frequency = frequencies.astype(np.uint64)
     start = np.cumsum(frequency) - frequency
