@@ -31,6 +31,8 @@ WORDS = re.compile("\n| *[^ \n]+| +")
 #: Words are merged with others that fit the same width, in characters.
 WIDTHS = (6, 10, 16, 32, 128)
 NEVER = np.int32(1 << 30)
+#: Characters merged at a time, few enough for the arrays to stay in a core's cache.
+CHARS_MERGED = 200_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -154,7 +156,7 @@ class Pieces:
         """Ids of each text; ``keys`` tell documents apart and with ``seed`` decide what is skipped."""
         out: list[bytes] = []
         document = iter(mix(np.array(keys, dtype=np.int64).astype(np.uint64) ^ mix(np.array([seed], dtype=np.uint64))))
-        for group in in_groups(texts):
+        for group in in_groups(texts, CHARS_MERGED):
             cut = [WORDS.findall(" " + text) if text else [] for text in group]
             distinct = [list(set(words)) for words in cut]
             words = [word for own in distinct for word in own]
@@ -189,7 +191,8 @@ def encode_with_dropout(spark: SparkSession, model_path: str, dropout: float, se
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-    return ids
+    # Else Spark would cut the texts again for each later use of the ids.
+    return ids.asNondeterministic()
 
 
 def decode_ids(spark: SparkSession, model_path: str):
@@ -199,7 +202,9 @@ def decode_ids(spark: SparkSession, model_path: str):
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
         pieces = loaded(Pieces, model.value)
-        return pa.array([None if i is None else pieces.decode(i) for i in ids.to_pylist()], pa.string())
+        offsets, flat = ids.offsets.to_pylist(), ids.values.to_numpy(zero_copy_only=False)
+        found = (pieces.decode(flat[a:b].tolist()) for a, b in zip(offsets, offsets[1:]))
+        return pa.array([text if known else None for text, known in zip(found, ids.is_valid().to_pylist())], pa.string())
 
     return texts
 
