@@ -110,18 +110,25 @@ class WordIds(ByWord):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
-        lower = bool(json.loads(content)["normalizer"])
+        spec = json.loads(content)
+        lower = bool(spec["normalizer"])
         super().__init__(BARE_WORDS if lower else SPACED_WORDS, lower)
+        # Words come lowered and cut, so this copy only merges.
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.merger = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": byte_level}))
 
     def look_up(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return self.ids_of(self.merger, words)
+
+    def ids_of(self, tokenizer, texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
     def join(self, results) -> bytes:
         return b"".join(results)
 
     def whole(self, text: str) -> bytes:
-        return self.look_up([text])[0]
+        return self.ids_of(self.tokenizer, [text])[0]
 
 
 def token_ids(spark: SparkSession, tokenizer_path: str):
