@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 from listing_analytics.llm.corpus import cut_lineage
 
 
-def linked_to_smallest(links: DataFrame) -> DataFrame:
-    """For each ``node``, the smallest of it and the ``other`` nodes of its links."""
-    return links.groupBy(F.col("node").alias("of")).agg(F.least(F.min("other"), F.first("node")).alias("smallest"))
+def with_smallest(links: DataFrame) -> DataFrame:
+    """``links`` with the ``smallest`` of each ``node`` and its ``other`` nodes.
+
+    The links are shuffled once, for the minimum and for the join that follows it.
+    """
+    placed = links.repartition("node")
+    smallest = placed.groupBy("node").agg(F.min("other").alias("least"))
+    return placed.join(smallest, "node").select("node", "other", F.least("node", "least").alias("smallest"))
+
+
+def is_star(edges: DataFrame) -> bool:
+    """Whether every node points to one other, which points to none."""
+    roles = edges.select("node", F.lit(1).alias("points"), F.lit(0).alias("is_pointed_at")).union(
+        edges.select("other", F.lit(0), F.lit(1))
+    )
+    by_node = roles.groupBy("node").agg(F.sum("points").alias("points"), F.max("is_pointed_at").alias("is_pointed_at"))
+    return by_node.where("points > 1 OR (points = 1 AND is_pointed_at = 1)").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,20 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger_first = edges.where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    star, before = cut_lineage(larger_first.distinct()), None
-    while True:
+    star = cut_lineage(larger_first.distinct())
+    while not is_star(star):
         both = star.union(star.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        up = (
-            both.join(linked_to_smallest(both), F.col("node") == F.col("of"))
-            .where("other > node")
-            .select(F.col("other").alias("node"), F.col("smallest").alias("other"))
-            .distinct()
-        )
-        joined = up.join(linked_to_smallest(up), F.col("node") == F.col("of"))
-        moved = joined.where("other != smallest").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
-        star = cut_lineage(moved.union(joined.select("node", F.col("smallest").alias("other"))).distinct())
-        now = star.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))).first()
-        if now == before:
-            smallest = star.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
-            return star.select("node", F.col("other").alias("component")).union(smallest)
-        before = now
+        up = with_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+        # Each node and those it points to now point to the smallest of them.
+        ends = F.explode(F.array("node", "other"))
+        down = with_smallest(up).select(ends.alias("node"), F.col("smallest").alias("other"))
+        star = cut_lineage(down.where("node != other").distinct())
+    smallest = star.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+    return star.select("node", F.col("other").alias("component")).union(smallest)
