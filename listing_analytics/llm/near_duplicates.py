@@ -32,7 +32,7 @@ BANDS = 35
 ROWS = 8
 #: Texts compared with each other in one task: two blocks of about so many.
 BLOCK = 256
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 
 
 class WordHashes(dict):
