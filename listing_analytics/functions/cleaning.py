@@ -45,7 +45,7 @@ def parse_coordinate(text: Column | str) -> Column:
     White space at both ends is ignored.  A decimal comma, ``N/A`` or an empty
     text gives NULL.  There is no range check.
     """
-    trimmed = F.trim(_col(text))
+    trimmed = F.regexp_replace(_col(text), f"^[{UNICODE_WHITESPACE}]+|[{UNICODE_WHITESPACE}]+\\z", "")
     return F.when(
         trimmed.rlike(DECIMAL_NUMBER) | trimmed.rlike(SPECIAL_NUMBER), trimmed.try_cast("double")
     )

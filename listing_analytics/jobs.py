@@ -18,6 +18,7 @@ from listing_analytics.plans import geo_segments, quarantine, reports, summary_t
 from listing_analytics.session import dataset_tag, new_run_dir, output_dir
 from listing_analytics.sources import csv, tables, tsv
 from listing_analytics.sources.catalog import preview_table as preview
+from listing_analytics.sources.catalog import register_text_table
 
 
 # --- words and word pairs in titles -------------------------------------------------
@@ -209,8 +210,9 @@ def ingest_listing_csv_line_mode(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # --- location clustering -------------------------------------------------------------
-# Queries over the clustering read what ``geo_price_segments`` published for the
-# same input files; when nothing is published yet they run that job once first.
+# The steps of the segmentation compute from the listings each time.  Queries over
+# its published tables read what was published for the same rows; when nothing is,
+# they run the job once first.
 
 def _geo_dir(spark: SparkSession, tables_dir: str) -> str:
     """Folder holding the segmentation runs for one tables folder."""
@@ -231,11 +233,13 @@ def unpack_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.unpack_vector(clustering.assemble_features(tables.listings(spark, tables_dir)))
 
 
-def geo_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the segmentation job (k at the elbow), registers its two tables for
-    SQL and summarises its clusters."""
+def geo_price_segments(
+    spark: SparkSession, tables_dir: str, k_range=clustering.DEFAULT_K_RANGE, fallback_k: int | None = None
+) -> DataFrame:
+    """Runs the segmentation job (k of ``k_range`` at the elbow, else
+    ``fallback_k``), registers its two tables for SQL and summarises its clusters."""
     out = new_run_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
-    published = geo_segments.run(tables.listings(spark, tables_dir), out)
+    published = geo_segments.run(tables.listings(spark, tables_dir), out, k_range=k_range, fallback_k=fallback_k)
     geo_segments.register_tables(spark, published)
     return geo_segments.summary(spark, published)
 
@@ -248,18 +252,22 @@ def geo_segments_fixed_k(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
 
 
 def kmeans_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Within-cluster sum of squares for k = 2..30, from the published sweep."""
-    return spark.read.parquet(_published(spark, tables_dir).file(geo_segments.COST_CURVE))
+    """Within-cluster sum of squares of a fit for each k = 2..30."""
+    points = clustering.listing_points(tables.listings(spark, tables_dir))
+    located = clustering.materialize(clustering.coordinates(points))
+    return clustering.cost_table(spark, clustering.fit_range(located))
 
 
 def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The elbow of the published cost curve."""
+    """The elbow of the cost curve."""
     return clustering.select_k(kmeans_cost_curve(spark, tables_dir))
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every located snapshot row with its cluster id (``result.parquet``)."""
-    return spark.read.parquet(_published(spark, tables_dir).file(geo_segments.RESULT))
+    """Every located snapshot row with its cluster id, from a new run of the job."""
+    out = new_run_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
+    published = geo_segments.run(tables.listings(spark, tables_dir), out)
+    return spark.read.parquet(published.file(geo_segments.RESULT))
 
 
 def cluster_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,23 +342,32 @@ def export_key_value_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exports the summaries, declares four fresh delimited tables and loads them."""
+    """Exports the summaries, declares four fresh delimited tables and loads them.
+
+    They stand in the database ``loaded_summaries``, beside the tables that
+    ``build_summary_tables`` publishes."""
     exports = new_run_dir(spark, "exports", dataset_tag(tables_dir))
     summary_tables.export_key_value_files(tables.listing_lines(spark, tables_dir), exports)
     fresh = new_run_dir(spark, "loaded_tables", dataset_tag(tables_dir))
-    return summary_tables.load(spark, exports, fresh)
+    spark.sql("CREATE DATABASE IF NOT EXISTS loaded_summaries")
+    return summary_tables.load(spark, exports, fresh, database="loaded_summaries")
 
 
 def preview_table(spark: SparkSession, tables_dir: str, table: str = "unigram") -> DataFrame:
-    """Ten rows of a summary table built from the export lines."""
-    build_summary_tables(spark, tables_dir)
+    """Ten rows of a published summary table, built from the export lines if absent."""
+    if not spark.catalog.tableExists(table):
+        build_summary_tables(spark, tables_dir)
     return preview(spark, table)
 
 
 def bigram_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the ranked pair report and returns its numbered lines."""
+    """Writes the ranked pair report and returns its numbered lines.
+
+    The table ``bigram_report`` then shows the newest report in place of earlier ones."""
     out = new_run_dir(spark, "bigram_report", dataset_tag(tables_dir))
-    return reports.bigram_text_report(tables.listings(spark, tables_dir), out)
+    lines = reports.bigram_text_report(tables.listings(spark, tables_dir), out)
+    register_text_table(spark, "bigram_report", out)
+    return lines
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Geographic clustering of listing points with k-means.
 
 Points are snapshot rows whose latitude and longitude both read as finite
-numbers; distance is Euclidean on raw degrees.  Many rows share a coordinate
-(a listing is scraped every month), so fits run on the distinct coordinates
-weighted by their row count.  Weighted k-means minimises exactly the same sum
-of squares over all rows, and the table it iterates over grows with the
-number of places rather than with the number of scrapes.
+numbers; distance is Euclidean on raw degrees.  Fits run on the rows, repeats
+included: seeds are then drawn in proportion to how many rows a place has, and
+a fit has k centroids whenever there are k places.
 
 Cluster ids are renumbered from 0 by ascending centroid (lat, then lng), and
 points are labelled with a built-in expression that picks the nearest
@@ -33,6 +31,7 @@ MAX_ITER = 20
 TOLERANCE = 1e-4
 INIT_STEPS = 2
 DEFAULT_K_RANGE = range(2, 31)
+FITS_AT_A_TIME = 4
 
 
 @dataclass(frozen=True)
@@ -65,56 +64,63 @@ def unpack_vector(features: DataFrame) -> DataFrame:
     )
 
 
-def weighted_coordinates(points: DataFrame) -> DataFrame:
-    """Distinct coordinates with their row count as weight, as ML features."""
-    grouped = points.groupBy("lat", "lng").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return grouped.select(array_to_vector(F.array("lat", "lng")).alias("features"), "weight")
+def coordinates(points: DataFrame) -> DataFrame:
+    """The coordinates of every point, also as ML features."""
+    return points.select("lat", "lng", array_to_vector(F.array("lat", "lng")).alias("features"))
 
 
 def _kmeans(k: int) -> KMeans:
     return KMeans(
         k=k, seed=SEED, maxIter=MAX_ITER, tol=TOLERANCE, initMode="k-means||", initSteps=INIT_STEPS,
-        distanceMeasure="euclidean", featuresCol="features", weightCol="weight",
+        distanceMeasure="euclidean", featuresCol="features",
     )
 
 
-def fit(weighted: DataFrame, k: int) -> Fit:
-    """Fit k-means at ``k``; centroids come back renumbered by (lat, lng)."""
+def fit_centroids(located: DataFrame, k: int) -> list[tuple[float, float]]:
+    """Centroids of a k-means fit, in the order of their ids."""
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
-    model = _kmeans(k).fit(weighted)
-    centroids = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
-    return Fit(k=k, cost=float(model.summary.trainingCost), centroids=centroids)
+    return sorted((float(c[0]), float(c[1])) for c in _kmeans(k).fit(located).clusterCenters())
 
 
-def materialize(weighted: DataFrame) -> DataFrame:
-    """Writes the weighted coordinates once to the shared checkpoint folder.
+def fit(located: DataFrame, k: int) -> Fit:
+    """Fit k-means at ``k``; the cost is that of the returned centroids."""
+    return with_costs(located, {k: fit_centroids(located, k)})[0]
+
+
+def with_costs(located: DataFrame, centroids: dict[int, list[tuple[float, float]]]) -> list[Fit]:
+    """Sum of squared distances to the nearest centroid, for all fits in one pass."""
+    squares = [F.sum(nearest_centroid(found)[1] ** 2).alias(f"cost_{k}") for k, found in centroids.items()]
+    costs = located.agg(*squares).first()
+    return [Fit(k=k, cost=float(costs[f"cost_{k}"]), centroids=found) for k, found in centroids.items()]
+
+
+def materialize(located: DataFrame) -> DataFrame:
+    """Writes the coordinates once to the shared checkpoint folder.
 
     Every fit then reads the same rows (and partitions) without recomputing
-    the parse and the grouping, an executor loss re-reads files instead of
+    the parse, an executor loss re-reads files instead of
     replaying lineage, and each fit caches its own instance vectors, which
     iterates faster than decoding a cached DataFrame on every pass.
     """
-    ensure_checkpoint_dir(weighted.sparkSession)
-    return weighted.checkpoint(eager=True)
+    ensure_checkpoint_dir(located.sparkSession)
+    return located.checkpoint(eager=True)
 
 
-def fit_range(weighted: DataFrame, ks: Sequence[int] = DEFAULT_K_RANGE, parallelism: int | None = None) -> list[Fit]:
-    """Fit every k over one materialized table, several fits at a time.
+def fit_range(located: DataFrame, ks: Sequence[int] = DEFAULT_K_RANGE, at_a_time: int = FITS_AT_A_TIME) -> list[Fit]:
+    """Fit every k over one materialized table, ``at_a_time`` fits side by side.
 
-    Each fit is a chain of small distributed jobs; running fits from several
-    driver threads keeps the executors busy between iterations.
+    Each fit is a chain of short jobs, so a few side by side keep the executors
+    busy; each also caches its own copy of the points, so they stay few.
     """
     ks = list(ks)
-    spark = weighted.sparkSession
-    threads = parallelism or max(1, min(len(ks), 2 * spark.sparkContext.defaultParallelism))
-    if weighted.limit(1).count() == 0:
+    if located.limit(1).count() == 0:
         raise ValueError("no listing has finite coordinates; nothing to cluster")
     # Larger k runs more iterations; starting those first avoids a long tail.
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        fits = list(pool.map(lambda k: fit(weighted, k), sorted(ks, reverse=True)))
-    by_k = {f.k: f for f in fits}
-    return [by_k[k] for k in ks]
+    order = sorted(ks, reverse=True)
+    with ThreadPoolExecutor(max_workers=at_a_time) as pool:
+        found = dict(zip(order, pool.map(lambda k: fit_centroids(located, k), order)))
+    return with_costs(located, {k: found[k] for k in ks})
 
 
 def cost_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
@@ -202,12 +208,9 @@ def centroid_table(spark: SparkSession, centroids: Sequence[tuple[float, float]]
     return spark.createDataFrame(rows, "prediction int, centroid_lat double, centroid_lng double")
 
 
-def read_centroids(centroids: DataFrame, max_k: int = 1000) -> list[tuple[float, float]]:
-    """Centroids of a saved model, in id order.  The table holds one row per
-    cluster; the bound guards against pointing this at a points table."""
-    rows = centroids.orderBy("prediction").limit(max_k + 1).collect()
-    if len(rows) > max_k:
-        raise ValueError(f"a model has at most {max_k} centroids")
+def read_centroids(centroids: DataFrame) -> list[tuple[float, float]]:
+    """Centroids of a saved model, in id order; the table holds one row per cluster."""
+    rows = centroids.orderBy("prediction").collect()
     if [r["prediction"] for r in rows] != list(range(len(rows))):
         raise ValueError("centroid ids must run from 0 without gaps")
     return [(r["centroid_lat"], r["centroid_lng"]) for r in rows]

@@ -26,7 +26,7 @@ def sort_globally(df: DataFrame, order: Sequence[Column], partitions: int | None
 
     The order must be total (end on a unique key) for the result to be fixed.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 

@@ -98,14 +98,16 @@ def latest_listing_state(listings: DataFrame) -> DataFrame:
     return latest_rows(listings.select(*LISTING_COLUMNS))
 
 
-def snapshot_row_counts(listings: DataFrame, lateness: str = "7 days") -> DataFrame:
+def snapshot_row_counts(listings: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per UTC scrape month: rows, distinct listings, new listings and late rows.
 
     Both branches aggregate partially before shuffling: rows by (listing,
     month) for the per-month figures, and rows by listing for each listing's
     first month; only the small per-month results are joined (broadcast).
     """
-    late = F.col("ingested_at") > F.col("scraped_at") + F.expr(f"INTERVAL {lateness}")
+    # Elapsed time, not calendar days: a clock change in the session's zone moves no row.
+    delay = F.unix_micros("ingested_at") - F.unix_micros("scraped_at")
+    late = delay > F.lit(late_after_days * 86_400_000_000)
     per_listing_month = listings.select(
         "listing_id", utc_month("scraped_at").alias("month"), late.cast("int").alias("late")
     ).groupBy("listing_id", "month").agg(F.count(F.lit(1)).alias("rows"), F.sum("late").alias("late_rows"))
@@ -169,10 +171,11 @@ _PRICE_SQL = (
     "THEN CAST(regexp_replace({x}, '[^0-9.]', '', 'g') AS FLOAT) END"
 )
 _WS = r"\x{{09}}-\x{{0D}}\x{{20}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}"
-_TRIM_SQL = "trim({x})"
+_SPACES = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+_TRIM_SQL = "trim({x}, '" + _SPACES + "')"
 _COORD_SQL = (
-    "CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
-    "OR regexp_full_match(lower(trim({x})), '[+-]?(nan|inf|infinity)') THEN CAST(trim({x}) AS DOUBLE) END"
+    "CASE WHEN regexp_full_match(" + _TRIM_SQL + ", '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "OR regexp_full_match(lower(" + _TRIM_SQL + "), '[+-]?(nan|inf|infinity)') THEN CAST(" + _TRIM_SQL + " AS DOUBLE) END"
 )
 _DATE_SQL = (
     "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -9,7 +9,7 @@ k at the elbow of the cost curve, labels every point and publishes:
 * ``cost_curve.parquet``: k int, cost double (the sweep's side output);
 * ``centroids.parquet``: the fitted model (prediction, centroid_lat,
   centroid_lng), so new records can be scored without refitting;
-* ``_source.parquet``: the input files the run read, k and the run folder;
+* ``_source.parquet``: a digest of the rows the run read, k and the run folder;
   written last, it marks the run complete.
 
 Each run writes its own folder; the newest complete run for the same input
@@ -19,7 +19,6 @@ it is seen as the tables ``localization_cluster`` and ``clusterized_avg_price``.
 
 from __future__ import annotations
 
-import hashlib
 import time
 from dataclasses import dataclass
 
@@ -48,9 +47,15 @@ class Published:
 
 
 def input_fingerprint(listings: DataFrame) -> str:
-    """Digest of the files a listings DataFrame reads (listed, not scanned)."""
-    files = "\n".join(sorted(listings.inputFiles()))
-    return hashlib.sha1(files.encode()).hexdigest()
+    """Digest of what the job uses of the rows, in any order: their number and
+    two sums of hashes.  Rows that change under the same path change it."""
+    used = ["latitude", "longitude", "price"]
+    digest = listings.agg(
+        F.count("*"),
+        F.sum(F.xxhash64(*used).cast("decimal(38,0)")),
+        F.sum(F.hash(*used).cast("bigint")),
+    ).first()
+    return "/".join(map(str, digest))
 
 
 def run(
@@ -72,22 +77,22 @@ def run(
     mode = write_mode(replace)
     fingerprint = input_fingerprint(listings)
     points = clustering.listing_points(listings)
-    weighted = clustering.materialize(clustering.weighted_coordinates(points))
-    if weighted.limit(1).count() == 0:
+    located = clustering.materialize(clustering.coordinates(points))
+    if located.limit(1).count() == 0:
         raise ValueError("no listing has finite coordinates; nothing to cluster")
     if k is None:
-        fits = clustering.fit_range(weighted, k_range)
+        fits = clustering.fit_range(located, k_range)
         costs = clustering.cost_table(spark, fits)
         costs.coalesce(1).write.mode(mode).parquet(out.file(COST_CURVE))
         elbow = clustering.select_k(spark.read.parquet(out.file(COST_CURVE))).first()["elbow_k"]
         if elbow is None:
             if fallback_k is None:
                 raise ValueError("the cost curve has no elbow; pass fallback_k to choose k")
-            chosen = clustering.fit(weighted, fallback_k)
+            chosen = clustering.fit(located, fallback_k)
         else:
             chosen = next(f for f in fits if f.k == elbow)
     else:
-        chosen = clustering.fit(weighted, k)
+        chosen = clustering.fit(located, k)
 
     labelled = clustering.label_points(points, chosen.centroids)
     labelled.select(F.col("price").cast("float"), "lat", "lng", "prediction").write.mode(mode).parquet(
@@ -104,7 +109,7 @@ def run(
 
 
 def find_published(listings: DataFrame, runs_dir: str) -> Published | None:
-    """The newest complete run under ``runs_dir`` that read the same input files.
+    """The newest complete run under ``runs_dir`` that read the same rows.
 
     Only the small completion markers are read (one row per run)."""
     spark = listings.sparkSession

@@ -90,7 +90,9 @@ def summaries(lines: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
         "host_loc_since": pairs.select(
             F.col("f5").alias("host_location"), parse_date("f4").alias("host_since")
         ),
-        "hostsincelocationpair": pairs.select(F.col("f5").alias("host_location"), F.col("f4").alias("host_since")),
+        "hostsincelocationpair": pairs.select(
+            F.col("f5").alias("host_location"), F.col("f4").alias("host_since"), "line_id"
+        ),
     }
     return result, [parsed, counts]
 
@@ -147,7 +149,9 @@ def export_key_value_files(lines: DataFrame, out_dir: str, replace: bool = False
     def write(folder: str) -> None:
         key, value = sources[folder]
         line = F.concat_ws("\t", F.col(key), F.coalesce(F.col(value).cast("string"), F.lit("\\N")))
-        result[folder].orderBy(key).select(line.alias("value")).write.mode(mode).text(f"{out_dir}/{folder}")
+        # One location may hold a third of all pairs; the line id spreads it over tasks.
+        order = [c for c in (key, "line_id") if c in result[folder].columns]
+        result[folder].orderBy(*order).select(line.alias("value")).write.mode(mode).text(f"{out_dir}/{folder}")
 
     try:
         run_concurrently(write, list(sources))

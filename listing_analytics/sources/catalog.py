@@ -47,9 +47,10 @@ def create_delimited_table(spark: SparkSession, name: str, schema: str, location
     )
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+def register_text_table(spark: SparkSession, name: str, location: str) -> None:
+    """(Re)declare ``name`` over a folder of text files, one ``value`` a line."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} (value STRING) USING text LOCATION {_sql_string(location)}")
 
 
 def preview_table(spark: SparkSession, name: str, n: int = 10) -> DataFrame:

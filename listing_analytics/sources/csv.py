@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.arrays import explode_present
 
-# One field: a quoted field (doubled quotes inside) or a run of plain characters.
+# One field: a quoted field (doubled quotes inside) or a run of other characters,
+# in which a quote that is not the first character stands for itself.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+_FIELD = rf'(?:{_QUOTED}|[^,\r\n]*+)'
 # One record: fields separated by commas, ended by LF, CRLF or the end of text.
 RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-# Fields of one record: the first at the start, the others after a comma.
-FIELD_PATTERN = rf'(?:^|,)({_QUOTED}|[^",]*+)'
+# Fields of one record that a comma was put in front of: each follows a comma.
+FIELD_PATTERN = rf',({_QUOTED}|[^,]*+)'
 
 EXPORT_COLUMNS = [
     "id", "name", "host_id", "host_since", "host_location", "neighbourhood", "latitude", "longitude",
@@ -45,7 +46,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def split_records(files: DataFrame) -> DataFrame:

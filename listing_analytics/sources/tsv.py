@@ -42,11 +42,6 @@ def ingest_listing_tsv(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_free(lines: DataFrame) -> DataFrame:
-    """Lines whose first field is not exactly ``name``, unchanged."""
-    return lines.where(~tsv.is_header(tsv.first_field("line")))
-
-
 # Reference SQL (DuckDB dialect) over listing_lines.
 INGEST_LISTING_TSV_SQL = (
     "SELECT line_id, file_name, CAST(len(fs) AS INTEGER) AS n_fields, "

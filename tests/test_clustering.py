@@ -42,7 +42,7 @@ def test_select_k(spark, costs, elbow):
 
 def test_planted_clusters(listings):
     points = clustering.listing_points(listings, carry=["listing_id"])
-    fit = clustering.fit(clustering.weighted_coordinates(points), 3)
+    fit = clustering.fit(clustering.coordinates(points), 3)
     assert [tuple(round(v, 2) for v in c) for c in fit.centroids] == [(51.4, -0.41), (51.51, -0.1), (51.61, 0.2)]
     assert fit.cost == pytest.approx(0.0006, abs=1e-6)
     labelled = {r["listing_id"]: r["prediction"] for r in clustering.label_points(points, fit.centroids).collect()}
@@ -59,7 +59,7 @@ def test_ties_go_to_lower_id(spark):
 
 def test_rejects_k_below_two(listings):
     with pytest.raises(ValueError):
-        clustering.fit(clustering.weighted_coordinates(clustering.listing_points(listings)), 1)
+        clustering.fit(clustering.coordinates(clustering.listing_points(listings)), 1)
 
 
 def test_published_run_laws(spark, sf0001):
@@ -72,7 +72,7 @@ def test_published_run_laws(spark, sf0001):
     sizes = jobs.cluster_sizes(spark, sf0001).collect()
     assert sum(r["count"] for r in sizes) == valid
     assert sorted(r["prediction"] for r in sizes) == list(range(elbow))
-    result = jobs.assign_clusters(spark, sf0001)
+    result = spark.table(geo_segments.POINTS_TABLE)
     assert result.count() == valid
     # The k-th cost equals the sum of squares to the saved centroids.
     out = geo_segments.find_published(src, jobs._geo_dir(spark, sf0001))
@@ -161,3 +161,28 @@ def test_price_by_distance_covers_all_points(spark, sf0001):
     out = jobs.price_by_distance_to_centre(spark, sf0001)
     sizes = {r["prediction"]: r["count"] for r in jobs.cluster_sizes(spark, sf0001).collect()}
     assert {r[0]: r[1] for r in out.groupBy("prediction").agg(F.sum("points")).collect()} == sizes
+
+
+def test_costs_and_centroids_of_a_sweep(spark, sf0001):
+    points = clustering.listing_points(tables.listings(spark, sf0001))
+    located = clustering.materialize(clustering.coordinates(points))
+    places = points.select("lat", "lng").distinct().count()
+    rows = [(r["lat"], r["lng"]) for r in points.collect()]
+    for fit in clustering.fit_range(located, range(6, 11)):
+        assert len(fit.centroids) == min(fit.k, places)
+        squares = sum(min((a - c) ** 2 + (b - d) ** 2 for c, d in fit.centroids) for a, b in rows)
+        assert fit.cost == pytest.approx(squares, rel=1e-6)
+
+
+def test_published_tables_follow_rows_changed_in_place(spark, scratch_dir):
+    # Made-up rows; the second write puts other rows under the same path.
+    schema = ", ".join(f"{c} string" for c in tables.LISTING_COLUMNS)
+    for copies in (1, 3):
+        rows = [tuple({"latitude": str(50 + i % 4), "longitude": str(i % 4 * 2)}.get(c, "1") for c in tables.LISTING_COLUMNS)
+                for i in range(40 * copies)]
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{scratch_dir}/listings.parquet")
+        published = geo_segments.find_published(tables.listings(spark, scratch_dir), f"{scratch_dir}/runs")
+        assert published is None
+        published = geo_segments.run(tables.listings(spark, scratch_dir), f"{scratch_dir}/runs/run-{copies}", k=2)
+        assert geo_segments.find_published(tables.listings(spark, scratch_dir), f"{scratch_dir}/runs") == published
+        assert spark.read.parquet(published.file(geo_segments.RESULT)).count() == 40 * copies

@@ -17,8 +17,8 @@ JOBS = [
 
 @pytest.mark.parametrize("name, job", JOBS, ids=[n for n, _ in JOBS])
 def test_job_survives_odd_rows(spark, data_root, name, job):
-    result = job(spark, f"{data_root}/odd")
-    assert result.count() >= 0
+    # The noop format evaluates every column, which a count would skip.
+    job(spark, f"{data_root}/odd").write.format("noop").mode("overwrite").save()
 
 
 def test_preview_rows_come_from_the_table(spark, sf0001):

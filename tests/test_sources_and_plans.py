@@ -112,7 +112,7 @@ def test_ranked_report(spark, sf0001, scratch_dir):
         by_file.setdefault(r["f"], []).append(r["value"])
     # Rows of each part file keep their order; part files in name order give the ranking.
     written = [v for f in sorted(by_file) for v in by_file[f]]
-    assert sorted(written) == sorted(r["line"] for r in lines)
+    assert written == [r["line"] for r in lines]
     assert sum(int(v.rsplit(", ", 1)[1][:-1]) for v in written) == counts.agg(F.sum("count")).first()[0]
 
 
