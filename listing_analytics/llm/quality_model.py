@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.corpus import corpus_table, documents
-from listing_analytics.llm.text_statistics import count_texts, labelled_features, ratios
+from listing_analytics.llm.text_statistics import FEATURES, count_columns, feature_arrays, labelled_features
 
 
 def probability(score: np.ndarray) -> np.ndarray:
@@ -122,21 +122,18 @@ def held_out():
 def fit_from_labels(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     """Fit on a bounded sample of the labelled rows that are not held out."""
     sample = labelled_features(docs, labels.where(~held_out()))
-    names = [c for c in sample.columns if c not in ("doc_id", "quality")]
-    columns = [sample[name].to_numpy(dtype=float) for name in names]
-    return fit(names, columns, sample["quality"].to_numpy(dtype=float))
+    columns = [sample[name].to_numpy(dtype=float) for name in FEATURES]
+    return fit(FEATURES, columns, sample["quality"].to_numpy(dtype=float))
 
 
 def score(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """``docs`` with a column ``_score``, the probability of label 1; a missing text scores as an empty one."""
 
     @F.arrow_udf("double")
-    def scores(*columns: pa.Array) -> pa.Array:
-        return pa.array(model.scores([c.to_numpy(zero_copy_only=False) for c in columns]))
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(feature_arrays(count_columns(texts))), pa.float64())
 
-    counted = docs.withColumn("_counts", count_texts(F.col(text)))
-    features = ratios("_counts")
-    return counted.withColumn("_score", scores(*[features[name] for name in model.features])).drop("_counts")
+    return docs.withColumn("_score", scores(text))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

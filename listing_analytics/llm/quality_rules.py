@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.corpus import corpus_table, documents
-from listing_analytics.llm.text_statistics import count_texts, labelled_features, ratios
+from listing_analytics.llm.text_statistics import FEATURES, count_texts, features, labelled_features
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -110,13 +110,13 @@ def learn_rules(
     return rules
 
 
-def rules_expression(rules: list[Rule], features: dict[str, Column]) -> Column:
+def rules_expression(rules: list[Rule], values: dict[str, Column]) -> Column:
     """The decision list as one conditional column: false where a rule matches, else true."""
     verdict = None
     for rule in rules:
         matches = F.lit(True)
         for condition in rule:
-            matches &= condition.holds(features)
+            matches &= condition.holds(values)
         verdict = F.when(matches, False) if verdict is None else verdict.when(matches, False)
     return F.lit(True) if verdict is None else verdict.otherwise(True)
 
@@ -124,8 +124,7 @@ def rules_expression(rules: list[Rule], features: dict[str, Column]) -> Column:
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     """Rules for documents labelled ``quality`` 0, from a bounded sample of labelled rows."""
     sample = labelled_features(docs, labels)
-    names = [c for c in sample.columns if c not in ("doc_id", "quality")]
-    values = {name: sample[name].to_numpy(dtype=float) for name in names}
+    values = {name: sample[name].to_numpy(dtype=float) for name in FEATURES}
     return learn_rules(values, sample["quality"].to_numpy() == 0)
 
 
@@ -141,7 +140,7 @@ def judge(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
     judged = F.struct(
         *[count(name).alias(name) for name in BASE_COUNTS],
         failed.alias("base_failed"),
-        (~failed & rules_expression(rules, ratios("_counts"))).alias("kept"),
+        (~failed & rules_expression(rules, features("_counts"))).alias("kept"),
     )
     return counted.withColumn("_judged", judged).drop("_counts")
 

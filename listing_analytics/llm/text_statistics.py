@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,29 +59,46 @@ def text_counts(text: str) -> tuple[int, ...]:
     )
 
 
-@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
-def count_texts(texts: pa.Array) -> pa.Array:
+def count_columns(texts: pa.Array) -> dict[str, list[int]]:
+    """The values of COUNTS for each text, a missing one being empty."""
     rows = [text_counts(text) for group in in_groups([t or "" for t in texts.to_pylist()]) for text in group]
-    columns = zip(*rows) if rows else [[] for _ in COUNTS]
-    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=COUNTS)
+    return dict(zip(COUNTS, zip(*rows) if rows else [[] for _ in COUNTS]))
 
 
-def ratios(counts: str) -> dict[str, Column]:
-    """Features that do not depend on a text's length, from a struct column of COUNTS."""
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def count_texts(texts: pa.Array) -> pa.Array:
+    columns = count_columns(texts)
+    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], names=COUNTS)
+
+
+#: Features that do not depend on a text's length: one count for each of another.
+RATIOS = {
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "duplicate_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "upper_words": ("n_upper_words", "n_words"),
+    "exclamations_per_word": ("n_exclamations", "n_words"),
+    "distinct_words": ("n_distinct_words", "n_words"),
+    "word_length": ("word_chars", "n_words"),
+    "words_per_line": ("n_words", "n_lines"),
+    "digits_per_word": ("n_digits", "n_words"),
+}
+FEATURES = [*RATIOS, "words"]
+
+
+def features(counts: str) -> dict[str, Column]:
+    """FEATURES as Spark columns, from a struct column of COUNTS; of nothing, a ratio is 0."""
     at = lambda name: F.col(f"{counts}.{name}")
-    per = lambda part, whole: F.coalesce(at(part) / F.nullif(at(whole), F.lit(0)), F.lit(0.0))
-    return {
-        "symbols_per_word": per("n_symbols", "n_words"),
-        "duplicate_lines": per("n_dup_lines", "n_lines"),
-        "repeated_words": per("n_repeat_words", "n_words"),
-        "upper_words": per("n_upper_words", "n_words"),
-        "exclamations_per_word": per("n_exclamations", "n_words"),
-        "distinct_words": per("n_distinct_words", "n_words"),
-        "word_length": per("word_chars", "n_words"),
-        "words_per_line": per("n_words", "n_lines"),
-        "digits_per_word": per("n_digits", "n_words"),
-        "words": at("n_words").cast("double"),
+    ratios = {
+        name: F.coalesce(at(part) / F.nullif(at(whole), F.lit(0)), F.lit(0.0)) for name, (part, whole) in RATIOS.items()
     }
+    return ratios | {"words": at("n_words").cast("double")}
+
+
+def feature_arrays(counts: dict[str, list[int]]) -> list[np.ndarray]:
+    """The same FEATURES as arrays, in order."""
+    at = {name: np.array(values, dtype=float) for name, values in counts.items()}
+    return [at[part] / np.maximum(at[whole], 1) for part, whole in RATIOS.values()] + [at["n_words"]]
 
 
 #: Labelled rows that a model is fitted on, at most; about a hundred bytes each on the driver.
@@ -88,7 +106,7 @@ TRAINING_ROWS = 20_000
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS):
-    """Ratios and ``quality`` of a uniform sample of at most ``rows`` labelled documents, as pandas.
+    """FEATURES and ``quality`` of a uniform sample of at most ``rows`` labelled documents, as pandas.
 
     Labels without an id or a quality are passed over.
     """
@@ -101,5 +119,5 @@ def labelled_features(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_R
         .join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"))
         .select("quality", "doc_id", count_texts("text").alias("counts"))
     )
-    features = counted.select("doc_id", "quality", *[c.alias(n) for n, c in ratios("counts").items()])
-    return features.limit(rows).toPandas().sort_values("doc_id", kind="stable")
+    table = counted.select("doc_id", "quality", *[c.alias(n) for n, c in features("counts").items()])
+    return table.limit(rows).toPandas().sort_values("doc_id", kind="stable")
