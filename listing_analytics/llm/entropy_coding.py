@@ -14,9 +14,9 @@ import zlib
 import numpy as np
 
 SCALE = 20
-LANES = 16
+LANES = 32
 SECTION = 256
-BLOCK_STEPS = 1024
+BLOCK_STEPS = 512
 BLOCK = LANES * BLOCK_STEPS
 #: States stay at or above this; a state that would reach 2**63 gives off a word first.
 LOWEST = np.uint64(1 << 31)

@@ -39,7 +39,7 @@ SPACED_WORDS = re.compile(
 BARE_WORDS = re.compile(f"{ENDINGS}|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 
 #: Words that each Python worker keeps, about; a bound on its memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 _LOADED: dict[tuple[str, int], object] = {}
 
