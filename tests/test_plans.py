@@ -18,7 +18,7 @@ def plan_text(df, capsys) -> str:
 
 def test_title_counts_read_only_what_they_need(spark, sf0001, capsys):
     plan = plan_text(jobs.top_bigrams(spark, sf0001), capsys)
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
     assert "TakeOrderedAndProject" in plan
     assert "partial_count" in plan
 
@@ -40,7 +40,7 @@ def test_hot_locations_aggregate_before_the_shuffle(spark, sf0001, capsys):
     assert partial and keyed_exchange
     # Nodes are numbered from the scan upwards: the partial count runs first.
     assert min(partial) < min(keyed_exchange)
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
 
 
 def test_top_terms_limit_each_group_before_shuffling(spark, sf0001, capsys):
