@@ -34,6 +34,12 @@ FILE_SCHEMA = "part int, segment int, doc_id array<bigint>, n_tokens array<int>,
 )
 
 
+class ManyWordIds(WordIds):
+    """Keeps more words than other steps do: writing files leaves memory for them."""
+
+    cached_words = 600_000
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode ``text`` of every row, add ``end_id`` to each, and write the ids by ascending ``doc_id``.
 
@@ -43,7 +49,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     vocabulary = share_file(docs.sparkSession, tokenizer_path)
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = loaded(WordIds, vocabulary.value)
+        encoder = loaded(ManyWordIds, vocabulary.value)
         end = end_id.to_bytes(4, "little")
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list = []

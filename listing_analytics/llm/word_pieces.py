@@ -39,7 +39,7 @@ SPACED_WORDS = re.compile(
 BARE_WORDS = re.compile(f"{ENDINGS}|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 
 #: Words that each Python worker keeps, about; a bound on its memory.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 _LOADED: dict[tuple[str, int], object] = {}
 
@@ -70,6 +70,8 @@ class ByWord:
     whole text of unusual characters.
     """
 
+    cached_words = CACHED_WORDS
+
     def __init__(self, words: re.Pattern, lower: bool):
         self.words = words
         self.lower = lower
@@ -93,7 +95,7 @@ class ByWord:
             known.update(zip(new, self.look_up(new)))
             for text, words in zip(group, cut):
                 out.append(self.whole(text) if words is None else self.join(map(known.__getitem__, words)))
-            if len(known) > CACHED_WORDS:  # common words came early; the rarer ones last for this group
+            if len(known) > self.cached_words:  # common words came early; the rarer ones last for this group
                 for word in new:
                     del known[word]
         return out
