@@ -10,15 +10,16 @@ touches an earlier run's files; what readers and SQL see moves to the newest.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_analytics.functions.cleaning import parse_coordinate
-from listing_analytics.operators import clustering, estimates, export_lines, snapshots, text_counts
-from listing_analytics.plans import geo_segments, quarantine, reports, summary_tables
+from listing_analytics.operators import clustering, estimates, export_lines, history, prices, snapshots, text_counts
+from listing_analytics.plans import exports_import, geo_segments, price_model, quarantine, reports, summary_tables
 from listing_analytics.session import dataset_tag, new_run_dir, output_dir
 from listing_analytics.sources import csv, tables, tsv
 from listing_analytics.sources.catalog import preview_table as preview
-from listing_analytics.sources.catalog import register_text_table
+from listing_analytics.sources.catalog import register_parquet_table, register_text_table
 
 
 # --- words and word pairs in titles -------------------------------------------------
@@ -484,3 +485,71 @@ def price_by_distance_to_centre(spark: SparkSession, tables_dir: str) -> DataFra
 def listing_churn_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings seen, returning and dropped per scrape month."""
     return snapshots.listing_churn_by_month(tables.listings(spark, tables_dir))
+
+
+def host_location_vs_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each neighbourhood's rows whose host lives in the listings' own city."""
+    return snapshots.host_location_vs_neighbourhood(tables.listings(spark, tables_dir))
+
+
+def price_index_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like-for-like price index per neighbourhood and month."""
+    return prices.price_index_by_month(tables.listings(spark, tables_dir))
+
+
+def price_vs_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's last price beside the mean of similar listings around it."""
+    return prices.price_vs_nearby(tables.listings(spark, tables_dir))
+
+
+def title_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs of titles with how much more often than by chance they occur."""
+    return text_counts.title_collocations(tables.listing_lines(spark, tables_dir))
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged title, host and room type, also as the table ``listing_history``."""
+    out = new_run_dir(spark, "listing_history", dataset_tag(tables_dir))
+    history.listing_history(tables.listings(spark, tables_dir)).write.parquet(out)
+    register_parquet_table(spark, "listing_history", history.HISTORY_SCHEMA, out)
+    return spark.read.parquet(out)
+
+
+# --- export files ----------------------------------------------------------------------------
+
+def import_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed table of all export records, also as the table ``imported_listings``."""
+    out = new_run_dir(spark, "imported_listings", dataset_tag(tables_dir))
+    records = exports_import.import_exports(
+        tables.listing_lines(spark, tables_dir), tables.csv_files(spark, tables_dir), out
+    )
+    register_parquet_table(spark, "imported_listings", exports_import.IMPORT_SCHEMA, f"{out}/listings")
+    return records
+
+
+def segment_csv_exports(
+    spark: SparkSession, tables_dir: str, min_k: int = 2, max_k: int = 30, fallback_k: int = 5
+) -> DataFrame:
+    """Runs the segmentation on the CSV export records and summarises its clusters.
+
+    k is the elbow of the cost curve from ``min_k`` to ``max_k``, else ``fallback_k``."""
+    if min(min_k, fallback_k) < 2 or max_k < min_k:
+        raise ValueError(f"k must be at least 2 and max_k at least min_k, got {min_k} to {max_k}, fallback {fallback_k}")
+    out = new_run_dir(spark, "segment_csv_exports", dataset_tag(tables_dir))
+    records = csv.ingest_listing_csv(tables.csv_files(spark, tables_dir)).select("latitude", "longitude", "price")
+    records.write.parquet(f"{out}/records")  # the job reads them several times
+    published = geo_segments.run(
+        spark.read.parquet(f"{out}/records"), f"{out}/segments", k_range=range(min_k, max_k + 1), fallback_k=fallback_k
+    )
+    register_parquet_table(
+        spark, "csv_cluster_points", "price FLOAT, lat DOUBLE, lng DOUBLE, prediction INT", published.file(geo_segments.RESULT)
+    )
+    return geo_segments.summary(spark, published)
+
+
+def suggest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price for each CSV export record, by a saved model of the snapshots' prices."""
+    saved = new_run_dir(spark, "price_model", dataset_tag(tables_dir))
+    price_model.fit(tables.listings(spark, tables_dir)).save(saved)
+    records = csv.ingest_listing_csv(tables.csv_files(spark, tables_dir))
+    return price_model.suggest(records, PipelineModel.load(saved))

@@ -19,6 +19,7 @@ from listing_analytics.functions.cleaning import (
 )
 from listing_analytics.functions.dates import utc_month
 from listing_analytics.functions.arrays import explode_present
+from listing_analytics.functions.text import SPLIT_WHITESPACE
 from listing_analytics.sources.tables import LISTING_COLUMNS
 
 CHECK_NAMES = ("name_missing", "price_invalid", "coordinates_invalid", "host_since_invalid")
@@ -47,10 +48,14 @@ def project_listing_points(listings: DataFrame) -> DataFrame:
     )
 
 
+def valid_coordinates(lat: Column, lng: Column) -> Column:
+    """True for a point on the globe, else false or NULL."""
+    return is_finite(lat) & is_finite(lng) & lat.between(-90, 90) & lng.between(-180, 180)
+
+
 def failed_checks(listings: DataFrame) -> Column:
     """Array of the names of the checks a snapshot row fails."""
-    lat, lng = parse_coordinate("latitude"), parse_coordinate("longitude")
-    coords_ok = is_finite(lat) & is_finite(lng) & lat.between(-90, 90) & lng.between(-180, 180)
+    coords_ok = valid_coordinates(parse_coordinate("latitude"), parse_coordinate("longitude"))
     since = F.col("host_since")
     checks = {
         "name_missing": is_blank("name"),
@@ -166,14 +171,14 @@ def sample_listings(listings: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 
 # Reference SQL (DuckDB dialect) over listings.
-_PRICE_SQL = (
+PRICE_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace({x}, '[^0-9.]', '', 'g'), '([0-9]+[.]?[0-9]*|[.][0-9]+)') "
     "THEN CAST(regexp_replace({x}, '[^0-9.]', '', 'g') AS FLOAT) END"
 )
 _WS = r"\x{{09}}-\x{{0D}}\x{{20}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}"
 _SPACES = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _TRIM_SQL = "trim({x}, '" + _SPACES + "')"
-_COORD_SQL = (
+COORD_SQL = (
     "CASE WHEN regexp_full_match(" + _TRIM_SQL + ", '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
     "OR regexp_full_match(lower(" + _TRIM_SQL + "), '[+-]?(nan|inf|infinity)') THEN CAST(" + _TRIM_SQL + " AS DOUBLE) END"
 )
@@ -181,25 +186,25 @@ _DATE_SQL = (
     "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
     "THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END"
 )
-_MONTH_SQL = "CAST(date_trunc('month', timezone('UTC', {x})) AS DATE)"
+MONTH_SQL = "CAST(date_trunc('month', timezone('UTC', {x})) AS DATE)"
 
-NORMALIZE_PRICES_SQL = "SELECT price, " + _PRICE_SQL.format(x="price") + " AS price_value FROM (SELECT DISTINCT price FROM listings)"
+NORMALIZE_PRICES_SQL = "SELECT price, " + PRICE_SQL.format(x="price") + " AS price_value FROM (SELECT DISTINCT price FROM listings)"
 
 CAST_COORDINATES_SQL = (
-    "SELECT coord_text, " + _COORD_SQL.format(x="coord_text") + " AS value FROM (SELECT DISTINCT coord_text FROM "
+    "SELECT coord_text, " + COORD_SQL.format(x="coord_text") + " AS value FROM (SELECT DISTINCT coord_text FROM "
     "(SELECT latitude AS coord_text FROM listings UNION ALL SELECT longitude FROM listings) WHERE coord_text IS NOT NULL)"
 )
 
 PROJECT_LISTING_POINTS_SQL = (
-    "SELECT listing_id, scraped_at, " + _PRICE_SQL.format(x="price") + " AS price, "
-    + _COORD_SQL.format(x="latitude") + " AS lat, " + _COORD_SQL.format(x="longitude") + " AS lng FROM listings"
+    "SELECT listing_id, scraped_at, " + PRICE_SQL.format(x="price") + " AS price, "
+    + COORD_SQL.format(x="latitude") + " AS lat, " + COORD_SQL.format(x="longitude") + " AS lng FROM listings"
 )
 
 VALIDATE_LISTING_ROWS_SQL = (
     "WITH p AS (SELECT listing_id, scraped_at, ingested_at, name, price, host_since, "
-    + _COORD_SQL.format(x="latitude") + " AS lat, " + _COORD_SQL.format(x="longitude") + " AS lng FROM listings), "
+    + COORD_SQL.format(x="latitude") + " AS lat, " + COORD_SQL.format(x="longitude") + " AS lng FROM listings), "
     "c AS (SELECT listing_id, scraped_at, ingested_at, [CASE WHEN name IS NULL OR regexp_full_match(name, '[" + _WS.replace("{{", "{").replace("}}", "}") + "]*') "
-    "THEN 'name_missing' END, CASE WHEN " + _PRICE_SQL.format(x="price") + " IS NULL THEN 'price_invalid' END, "
+    "THEN 'name_missing' END, CASE WHEN " + PRICE_SQL.format(x="price") + " IS NULL THEN 'price_invalid' END, "
     "CASE WHEN coalesce(isfinite(lat) AND isfinite(lng) AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180, false) "
     "THEN NULL ELSE 'coordinates_invalid' END, CASE WHEN host_since IS NOT NULL AND host_since <> '' AND "
     + _DATE_SQL.format(x="host_since") + " IS NULL THEN 'host_since_invalid' END] AS checks FROM p) "
@@ -210,7 +215,7 @@ VALIDATE_LISTING_ROWS_SQL = (
 DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT " + ", ".join(LISTING_COLUMNS) + " FROM listings"
 
 SNAPSHOT_ROW_COUNTS_SQL = (
-    "WITH r AS (SELECT listing_id, " + _MONTH_SQL.format(x="scraped_at") + " AS month, "
+    "WITH r AS (SELECT listing_id, " + MONTH_SQL.format(x="scraped_at") + " AS month, "
     "CAST(ingested_at > scraped_at + INTERVAL 7 DAY AS INTEGER) AS late FROM listings), "
     "f AS (SELECT listing_id, min(month) AS month FROM r GROUP BY listing_id), "
     "n AS (SELECT month, count(*) AS new_listings FROM f GROUP BY month) "
@@ -222,7 +227,7 @@ SNAPSHOT_ROW_COUNTS_SQL = (
 PRICE_SUMMARY_BY_NEIGHBOURHOOD_SQL = (
     "SELECT neighbourhood, room_type, CAST(count(*) AS BIGINT) AS rows, CAST(count(p) AS BIGINT) AS priced, "
     "avg(p) AS avg_price, min(p) AS min_price, max(p) AS max_price FROM (SELECT neighbourhood, room_type, "
-    + _PRICE_SQL.format(x="price") + " AS p FROM listings) GROUP BY neighbourhood, room_type"
+    + PRICE_SQL.format(x="price") + " AS p FROM listings) GROUP BY neighbourhood, room_type"
 )
 
 HOSTS_JOINED_BY_YEAR_SQL = (
@@ -285,7 +290,7 @@ HOST_PORTFOLIO_SIZES_SQL = (
 )
 
 PRICE_CHANGE_BY_LISTING_SQL = (
-    "WITH p AS (SELECT listing_id, scraped_at, ingested_at, " + _PRICE_SQL.format(x="price") + " AS p FROM listings) "
+    "WITH p AS (SELECT listing_id, scraped_at, ingested_at, " + PRICE_SQL.format(x="price") + " AS p FROM listings) "
     "SELECT listing_id, min(scraped_at) AS first_scraped_at, arg_min_null(p, (scraped_at, -epoch_us(ingested_at))) "
     "AS first_price, max(scraped_at) AS last_scraped_at, arg_max_null(p, (scraped_at, ingested_at)) AS last_price, "
     "CAST(count(DISTINCT scraped_at) AS INTEGER) AS scrapes, arg_max_null(p, (scraped_at, ingested_at)) - "
@@ -321,7 +326,7 @@ def review_growth_by_month(listings: DataFrame) -> DataFrame:
 
 
 REVIEW_GROWTH_BY_MONTH_SQL = (
-    "WITH m AS (SELECT listing_id, " + _MONTH_SQL.format(x="scraped_at") + " AS month, "
+    "WITH m AS (SELECT listing_id, " + MONTH_SQL.format(x="scraped_at") + " AS month, "
     "arg_max_null(number_of_reviews, (scraped_at, ingested_at)) AS reviews FROM listings GROUP BY ALL), "
     "s AS (SELECT month, reviews, lag(reviews) OVER w AS prev_reviews, lag(month) OVER w AS prev_month FROM m "
     "WINDOW w AS (PARTITION BY listing_id ORDER BY month)), "
@@ -359,7 +364,7 @@ def listing_churn_by_month(listings: DataFrame) -> DataFrame:
 
 
 LISTING_CHURN_BY_MONTH_SQL = (
-    "WITH s AS (SELECT DISTINCT listing_id, " + _MONTH_SQL.format(x="scraped_at") + " AS month FROM listings), "
+    "WITH s AS (SELECT DISTINCT listing_id, " + MONTH_SQL.format(x="scraped_at") + " AS month FROM listings), "
     "t AS (SELECT month, lag(month) OVER w = CAST(month - INTERVAL 1 MONTH AS DATE) AS is_back, "
     "lead(month) OVER w AS next_month FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY month)), "
     "d AS (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS dropped FROM t "
@@ -368,3 +373,34 @@ LISTING_CHURN_BY_MONTH_SQL = (
     "SELECT p.month, CAST(listings AS BIGINT) AS listings, CAST(n_back AS BIGINT) AS \"returning\", "
     "CAST(coalesce(dropped, 0) AS BIGINT) AS dropped FROM p LEFT JOIN d ON p.month = d.month"
 )
+
+
+def _city(location: Column) -> Column:
+    """The part before the first comma, in lower case and with single spaces."""
+    city = F.lower(F.substring_index(location, ",", 1))
+    return F.trim(F.regexp_replace(city, f"[{SPLIT_WHITESPACE}]+", " "))
+
+
+def host_location_vs_neighbourhood(listings: DataFrame, city: str = "Caldmoor") -> DataFrame:
+    """Per neighbourhood, how many rows have a host who lives in the listings' own ``city``.
+
+    ``known_rows`` name a host city at all; ``local_share`` is the local part of
+    them, NULL if there are none.
+    """
+    home = listings.select("neighbourhood", _city(F.col("host_location")).alias("home"))
+    counts = home.groupBy("neighbourhood").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("home") != "").alias("known_rows"),
+        F.count_if((F.col("home") != "") & (F.col("home") == _city(F.lit(city)))).alias("local_rows"),
+    )
+    share = F.when(F.col("known_rows") > 0, F.col("local_rows") / F.col("known_rows"))
+    return counts.withColumn("local_share", share)
+
+
+HOST_LOCATION_VS_NEIGHBOURHOOD_SQL = (
+    "WITH h AS (SELECT neighbourhood, trim(regexp_replace(lower(split_part(host_location, ',', 1)), '["
+    + SPLIT_WHITESPACE + "]+', ' ', 'g')) AS home FROM listings) "
+    "SELECT neighbourhood, count(*) AS rows, count(*) FILTER (home <> '') AS known_rows, count(*) FILTER (home = 'caldmoor') "
+    "AS local_rows, CASE WHEN count(*) FILTER (home <> '') > 0 THEN count(*) FILTER (home = 'caldmoor') / "
+    "count(*) FILTER (home <> '') END AS local_share FROM h GROUP BY neighbourhood"
+)

@@ -18,6 +18,7 @@ from listing_analytics.functions import text, tsv
 from listing_analytics.functions.arrays import explode_present
 from listing_analytics.functions.dates import utc_month
 from listing_analytics.operators.ranking import rank_globally, top_k
+from listing_analytics.session import ensure_checkpoint_dir
 
 
 def line_titles(lines: DataFrame) -> DataFrame:
@@ -214,3 +215,36 @@ TOP_TERMS_BY_NEIGHBOURHOOD_SQL = (
     "SELECT neighbourhood, w AS unigram, CAST(count(*) AS BIGINT) AS count FROM (SELECT neighbourhood, unnest("
     + _SPLIT_TOKENS_SQL.format(x="name") + ") AS w FROM listings) GROUP BY neighbourhood, w)) WHERE rank <= 10"
 )
+
+
+def title_collocations(lines: DataFrame) -> DataFrame:
+    """``bigram, count, expected, lift``: which word pairs of the titles stand
+    together more often than chance.
+
+    ``expected`` is the count that a pair would have if its two words met by
+    chance: pairs that start with the first word times pairs that end with the
+    second, over all pairs.  The pair counts are computed once, in the shared
+    checkpoint folder, and hold each word pair once, so a frequent word weighs
+    no more than the number of words beside it.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    words = F.split("bigram", " ")
+    pairs = bigram_counts_split(lines).select("bigram", "count", words[0].alias("first"), words[1].alias("second"))
+    pairs = pairs.checkpoint()
+    total = pairs.agg(F.sum("count")).first()[0] or 1
+    firsts = pairs.groupBy("first").agg(F.sum("count").cast("double").alias("first_count"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").cast("double").alias("second_count"))
+    expected = F.col("first_count") * F.col("second_count") / F.lit(float(total))
+    return (
+        pairs.join(firsts, "first")
+        .join(seconds, "second")
+        .select("bigram", "count", expected.alias("expected"))
+        .withColumn("lift", F.col("count") / F.col("expected"))
+    )
+
+
+TITLE_COLLOCATIONS_SQL = (
+    "WITH b AS (" + BIGRAM_COUNTS_SPLIT_SQL + "), e AS (SELECT bigram, count, CAST(sum(count) OVER (PARTITION BY split_part(bigram, ' ', 1)) "
+    "AS DOUBLE) * CAST(sum(count) OVER (PARTITION BY split_part(bigram, ' ', 2)) AS DOUBLE) / CAST(sum(count) OVER () AS DOUBLE) "
+    "AS expected FROM b) SELECT bigram, count, expected, count / expected AS lift FROM e"
+)

@@ -67,10 +67,14 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_integer(text: Column | str, kind: str) -> Column:
+    """A plain integer of type ``kind``; other text, or one out of range, is NULL."""
+    value = (F.col(text) if isinstance(text, str) else text).cast("string")
+    return F.when(value.rlike(PLAIN_INTEGER), value.try_cast(kind))
+
+
 def _typed(value: Column, column: str) -> Column:
-    if column in INTEGER_COLUMNS:
-        return F.when(value.rlike(PLAIN_INTEGER), value.try_cast(INTEGER_COLUMNS[column]))
-    return value
+    return parse_integer(value, INTEGER_COLUMNS[column]) if column in INTEGER_COLUMNS else value
 
 
 def ingest_listing_csv(files: DataFrame) -> DataFrame:
