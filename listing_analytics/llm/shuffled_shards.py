@@ -10,30 +10,38 @@ operations take part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.corpus import documents, new_shared_dir, whole_text
 
-#: Rows of a bucket.  With records of a few KB a bucket stays under a GB.
-BUCKET_ROWS = 50_000
+#: Bytes of a bucket, which one task holds in memory.
+BUCKET_BYTES = 16_000_000
+
+
+def stored_bytes(records: DataFrame) -> Column:
+    """About how many bytes a row takes."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8 for c in records.columns]
+    return sum(sizes, F.lit(0)).cast("long")
 
 
 def write_shuffled(
-    records: DataFrame, key: str, folder: str, shards: int, seed: int = 17, bucket_rows: int = BUCKET_ROWS
+    records: DataFrame, key: str | Column, folder: str, shards: int, seed: int = 17, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Write ``records`` to ``folder`` in random order, with a shard and a slot each.
 
     Returns the written table: a struct ``record`` of all columns, ``shard``
-    (from 0) and ``slot`` (the place in its shard, gapless from 0).  Every row
-    is kept, repeated rows and null keys too.  ``key`` scatters the rows and
-    should tell most of them apart; equal keys share a bucket.  An order holds
-    once it is written; another run with the same seed and partitions repeats it.
+    (from 0, a folder each) and ``slot`` (the place in its shard, gapless from
+    0).  Every row is kept, repeated rows and null keys too.  ``key`` scatters
+    the rows and should tell them apart, as equal keys share a bucket; it must
+    not change when ``records`` is read again.  An order holds once it is
+    written; another run with the same seed and keys repeats it.
     """
     spark = records.sparkSession
-    buckets = max(1, -(-records.count() // bucket_rows))
+    total = records.agg(F.sum(stored_bytes(records))).first()[0] or 0
+    buckets = max(1, -(-total // bucket_bytes))
     scattered = records.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key) if isinstance(key, str) else key), F.lit(buckets)).alias("bucket"),
         F.struct(*[F.col(f"`{c}`") for c in records.columns]).alias("record"),
     )
     # One row a bucket: where each begins in the whole order.
@@ -49,28 +57,30 @@ def write_shuffled(
         .select("start", F.posexplode(F.shuffle("records", seed)).alias("place", "record"))
     )
     order = F.col("start") + F.col("place")
-    shuffled.select(
+    dealt = shuffled.select(
         "record",
-        (order % shards).cast("int").alias("shard"),
         F.floor(order / shards).alias("slot"),
-    ).write.parquet(folder)
-    return spark.read.parquet(folder)
+        (order % shards).cast("int").alias("shard"),
+    )
+    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return spark.read.schema(dealt.schema).parquet(folder).select("record", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
-    """The shard and slot of every document, with its stored size and checksum.
+    """Write all documents to shards; the shard and slot of each, with its size and checksum as written.
 
     The size is that of the text in UTF-8 plus eight bytes for the id; a missing
     text has none.
     """
-    records = documents(spark, tables_dir).select(
-        "doc_id",
-        (F.octet_length(whole_text()) + 8).cast("long").alias("size"),
-        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
-    )
-    placed = write_shuffled(records, "doc_id", new_shared_dir(spark, "shuffled-shards"), shards)
+    # The place in the table's files tells even repeated rows apart.
+    row = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    folder = new_shared_dir(spark, "shuffled-shards")
+    placed = write_shuffled(documents(spark, tables_dir), row, folder, shards)
+    text = whole_text("record.text")
     return placed.select(
-        "record.*",
+        "record.doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

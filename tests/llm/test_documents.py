@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -79,7 +80,7 @@ def test_search_matches_brute_force(docs, no_docs):
 
 
 def test_shards_hold_every_row_once(docs, no_docs, scratch_dir):
-    placed = shuffled_shards.write_shuffled(docs, "doc_id", f"{scratch_dir}/a", shards=5, bucket_rows=7)
+    placed = shuffled_shards.write_shuffled(docs, "doc_id", f"{scratch_dir}/a", shards=5, bucket_bytes=20_000)
     rows = placed.collect()
     slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(5)}
     assert all(found == list(range(len(found))) for found in slots.values())
@@ -88,6 +89,16 @@ def test_shards_hold_every_row_once(docs, no_docs, scratch_dir):
     assert shuffled_shards.write_shuffled(no_docs, "doc_id", f"{scratch_dir}/b", shards=5).count() == 0
 
 
+def test_shards_on_disk_hold_the_documents(spark, docs, scratch_dir, monkeypatch):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(shuffled_shards, "new_shared_dir", lambda *_: f"{scratch_dir}/shards")
+    placed = shuffled_shards.shard_documents(spark, scratch_dir, shards=3).collect()
+    texts = [r["text"] for i in range(3) for r in spark.read.parquet(f"{scratch_dir}/shards/shard={i}").select("record.text").collect()]
+    assert Counter(texts) == Counter(r["text"] for r in docs.collect())
+    found = Counter((r["size"], r["text_crc32"]) for r in placed)
+    assert found == Counter((len(t) + 8, zlib.crc32(t)) for t in ((text or "").encode() for text in texts))
+
+
 @pytest.mark.parametrize("text, covered", [("a b c a b c", 6), ("a b c d a b c", 6), ("a a a a", 4), ("a b", 0), ("", 0)])
 def test_repeated_words(text, covered):
     assert text_statistics.repeated_words(text.split()) == covered
