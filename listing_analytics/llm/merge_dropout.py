@@ -2,19 +2,23 @@
 
 A model trained on several segmentations of the same words copes better with
 rare ones.  Here each candidate merge is skipped with a given probability,
-decided by a keyed hash of the document, the word and the two symbols; so a
-seed gives the same ids on any cluster, another seed gives others, and with no
-dropout the ids are those of the sentencepiece library.
+decided by a keyed hash of the document, the word's position in it, the place in
+the word and the two symbols.  So a word that comes again may be cut another
+way, a seed gives the same ids on any cluster, another seed gives others, and
+with no dropout the ids are those of the sentencepiece library.
 
 The words of many texts are merged side by side: the agenda of a word is the
 row of ranks of its adjacent pairs, and each round every word takes its best
-pair that is not skipped.  Decoding joins the pieces and gives the text back
+pair that is not skipped.  A very long word has a heap for its agenda instead.  Decoding joins the pieces and gives the text back
 unchanged.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,13 @@ from listing_analytics.llm.word_pieces import loaded, share_file, vocabulary_pat
 SPACE = "▁"
 #: Nothing merges across a line end or from a letter into a space.
 WORDS = re.compile("\n| *[^ \n]+| +")
-#: Words are merged with others that fit the same width, in characters.
+#: Words are merged with others that fit the same width, in characters; longer ones alone.
 WIDTHS = (6, 10, 16, 32, 128)
 NEVER = np.int32(1 << 30)
+#: While words are merged, a symbol has the place where it begins above these bits.
+SYMBOL = np.int64((1 << 32) - 1)
+#: Spreads the inputs of a hash over all bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Characters merged at a time, few enough for the arrays to stay in a core's cache.
 CHARS_MERGED = 200_000
 
@@ -79,11 +87,12 @@ class Pieces:
 
     def agenda(self, left: np.ndarray, right: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
         """Rank of the piece that each pair makes; NEVER if it makes none or is skipped."""
-        pair = left.astype(np.int64) * (self.size + 1) + right
+        pair = (left & SYMBOL) * (self.size + 1) + (right & SYMBOL)
         at = np.searchsorted(self.pairs, pair)
         rank = np.where(self.pairs[at] == pair, self.ranks[at], NEVER)
         if dropout:
-            chance = mix(keys ^ pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
+            candidate = ((left & ~SYMBOL) + pair).astype(np.uint64)
+            chance = mix(keys ^ candidate * SPREAD) >> np.uint64(11)
             rank[chance < np.uint64(dropout * (1 << 53))] = NEVER
         return rank
 
@@ -92,26 +101,51 @@ class Pieces:
         width = symbols.shape[1]
         columns = np.arange(width)
         rows = np.arange(len(symbols))
-        words = symbols
+        words = symbols + (columns << 32)
         ranks = np.full(symbols.shape, NEVER, dtype=np.int32)
         ranks[:, :-1] = self.agenda(words[:, :-1], words[:, 1:], keys[:, None], dropout)
         while len(rows):
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(rows)), at]
             going = best < NEVER
-            symbols[rows[~going]] = words[~going]
+            symbols[rows[~going]] = words[~going] & SYMBOL
             rows, words, ranks, keys, at, best = (x[going] for x in (rows, words, ranks, keys, at, best))
             # The merged symbol takes the left one's place and the rest moves up.
             source = np.minimum(columns + (columns > at[:, None]), width - 1)
             words = np.take_along_axis(words, source, axis=1)
             ranks = np.take_along_axis(ranks, source, axis=1)
             each = np.arange(len(rows))
-            words[each, at] = made = self.by_rank[best]
+            words[each, at] = made = (words[each, at] & ~SYMBOL) + self.by_rank[best]
             ranks[each, at] = self.agenda(made, words[each, at + 1], keys, dropout)
             inner = np.flatnonzero(at)
             before = at[inner] - 1
             ranks[inner, before] = self.agenda(words[inner, before], made[inner], keys[inner], dropout)
 
+    def merge_long(self, symbols: np.ndarray, key: np.uint64, dropout: float) -> np.ndarray:
+        """The symbols of one word after the merges that ``merge`` would make; the last one is ``size``."""
+        placed = symbols + (np.arange(len(symbols)) << 32)
+        ranks = self.agenda(placed[:-1], placed[1:], key, dropout)
+        words = placed.tolist()
+        queue = [(int(ranks[i]), int(i), words[i], words[i + 1]) for i in np.flatnonzero(ranks < NEVER)]
+        heapify(queue)
+        before, after = list(range(-1, len(words) - 1)), list(range(1, len(words) + 1))
+        while queue:
+            rank, at, left, right = heappop(queue)
+            gone = after[at]
+            if words[at] != left or words[gone] != right:
+                continue  # one of the two has been merged meanwhile
+            words[at] = (at << 32) + int(self.by_rank[rank])
+            words[gone] = -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            pairs = [(i, words[i], words[after[i]]) for i in (before[at], at) if i >= 0]
+            found = self.agenda(np.array([p[1] for p in pairs]), np.array([p[2] for p in pairs]), key, dropout)
+            for new, pair in zip(found.tolist(), pairs):
+                if new < NEVER:
+                    heappush(queue, (new, *pair))
+        merged = np.array(words)
+        return merged[merged >= 0] & SYMBOL
+
     def first_symbols(self, word: str) -> list[int]:
         """A symbol for each character, or one for each of its bytes where it has none."""
         return [
@@ -130,7 +164,10 @@ class Pieces:
             sizes[i] = len(symbols)
         out: list[bytes] = [b""] * len(words)
         done = 0
-        for width in (*WIDTHS, int(sizes.max())):
+        for i in np.flatnonzero(sizes > WIDTHS[-1]).tolist():
+            own = spelled.get(i) or codes[starts[i] : starts[i] + lengths[i]]
+            out[i] = self.merge_long(np.array([*own, self.size]), keys[i], dropout)[:-1].astype("<i4").tobytes()
+        for width in WIDTHS:
             chosen = np.flatnonzero((sizes > done) & (sizes <= width))
             done = max(done, width)
             if not len(chosen):
@@ -158,20 +195,27 @@ class Pieces:
         document = iter(mix(np.array(keys, dtype=np.int64).astype(np.uint64) ^ mix(np.array([seed], dtype=np.uint64))))
         for group in in_groups(texts, CHARS_MERGED):
             cut = [WORDS.findall(" " + text) if text else [] for text in group]
-            distinct = [list(set(words)) for words in cut]
-            words = [word for own in distinct for word in own]
-            if not words:
-                out += [b""] * len(group)
-                for _ in group:
-                    next(document)
-                continue
-            keyed = np.repeat(np.array([next(document) for _ in group], dtype=np.uint64), [len(own) for own in distinct])
-            found = iter(self.segment(words, keyed, dropout))
-            for own, text_words in zip(distinct, cut):
-                of_word = dict(zip(own, found))
-                out.append(b"".join(map(of_word.__getitem__, text_words)))
+            counts = [len(words) for words in cut]
+            positions = np.concatenate([np.arange(1, n + 1, dtype=np.uint64) for n in counts])
+            keyed = mix(np.repeat(np.array([next(document) for _ in group], dtype=np.uint64), counts) + positions * SPREAD)
+            words = [word for own in cut for word in own]
+            if not dropout:  # only then is a word always cut alike
+                distinct = list(set(words))
+                of_word = dict(zip(distinct, self.segment_all(distinct, keyed[: len(distinct)], dropout)))
+                found = map(of_word.__getitem__, words)
+            else:
+                found = self.segment_all(words, keyed, dropout)
+            out += [b"".join(islice(found, n)) for n in counts]
         return out
 
+    def segment_all(self, words: list[str], keys: np.ndarray, dropout: float) -> Iterator[bytes]:
+        """As ``segment``, a part at a time: one text may have any number of words."""
+        ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // CHARS_MERGED)) + 1).tolist(), len(words)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if end > begin:
+                yield from self.segment(words[begin:end], keys[begin:end], dropout)
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -180,7 +224,7 @@ class Pieces:
 def encode_with_dropout(spark: SparkSession, model_path: str, dropout: float, seed: int):
     """A column function of key and text: ids under one seeded segmentation.
 
-    A missing text has no ids.  Texts with the same key and words are cut alike.
+    A missing text has no ids.  Equal texts with the same key are cut alike.
     """
     model = share_file(spark, model_path)
 

@@ -54,6 +54,20 @@ def test_dropout_is_lossless_seeded_and_off_at_zero(docs):
             assert found == plain.encode(text)
 
 
+def test_dropout_varies_within_a_text():
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as file:
+        pieces = merge_dropout.Pieces(file.read())
+    text = " ".join(["international"] * 60_000)
+    found = np.frombuffer(pieces.encode([text], [5], 1, 0.1)[0], "<i4").tolist()
+    assert pieces.decode(found) == text
+    words = " ".join(pieces.text[i].decode().replace(" ", "_") for i in found).split("_")
+    assert len(set(words)) > 100
+    # A word is cut alike only by chance, and most often no merge is skipped.
+    plain = np.frombuffer(pieces.encode(["international"], [5], 1, 0.0)[0], "<i4").tolist()
+    usual = "".join(pieces.text[i].decode() + " " for i in plain).strip()
+    assert Counter(w.strip() for w in words).most_common(1)[0][0] == usual
+
+
 @pytest.mark.parametrize("ids", [[], [7], [5] * 40_000, list(range(30_000))])
 def test_entropy_coding_round_trip(ids):
     ids = np.array(ids, dtype="<u4")
