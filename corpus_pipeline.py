@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 1024."""
+    """Every document's tokens, packed into sequences of 1024."""
     return sequence_packing.pack_texts(docs)
 
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.corpus import cut_lineage, documents
+from listing_analytics.llm.corpus import documents, new_shared_dir
 from listing_analytics.llm.word_pieces import token_ids, vocabulary_path
 
 #: (lengths that share a sequence, largest first; number of such sequences)
@@ -138,7 +138,10 @@ def pack(pieces: DataFrame, size: int, order: list[str], length: str = "length")
     # parts: a place within the part plus the pieces in the parts before it.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64(*order), F.lit(parts))
-    pieces = cut_lineage(pieces.withColumn("_part", part))
+    # Read again from files, the counts need only the lengths.
+    folder = new_shared_dir(spark, "pieces")
+    pieces.withColumn("_part", part).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
     by_part = pieces.groupBy(F.col(length).alias("_length"), F.col("_part").alias("_of_part")).agg(
         F.count("*").alias("_rows")
     )
@@ -209,18 +212,25 @@ def cut_tokens(documents: DataFrame, ids: Column, end_id: int, size: int) -> Dat
 
 
 def pack_texts(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_path: str | None = None) -> DataFrame:
-    """Place of every piece of every document of ``docs`` in the packed sequences.
+    """Write the documents of ``docs`` as packed sequences and return the written pieces.
 
-    A missing text is empty and takes one token, the end id.  Returns ``doc_id``,
-    ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    The pieces of a sequence stand together, in the order of their offsets.  A
+    missing text is empty and takes one token, the end id.  Returns ``doc_id``,
+    ``piece``, ``start``, ``length``, ``ids`` (as ``cut_tokens``), ``ids_crc32``,
+    ``sequence_id``, ``offset``.
     """
     ids = token_ids(docs.sparkSession, tokenizer_path or vocabulary_path("byte_bpe_50k.json"))
     pieces = cut_tokens(docs, ids("text"), end_id, size).select(
-        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids"
+    )
+    packed = pack(pieces, size, ["doc_id", "piece", "ids", "start"])
+    folder = new_shared_dir(docs.sparkSession, "packed-sequences")
+    packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder).select(
+        "doc_id", "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
-    return pack(pieces, size, ["doc_id", "piece", "ids_crc32", "start"])
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens."""
-    return pack_texts(documents(spark, tables_dir))
+    """Pack all documents into sequences of 1024 tokens; the place and checksum of each piece as written."""
+    return pack_texts(documents(spark, tables_dir)).drop("ids")
