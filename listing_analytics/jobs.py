@@ -355,8 +355,12 @@ def load_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_table(spark: SparkSession, tables_dir: str, table: str = "unigram") -> DataFrame:
-    """Ten rows of a published summary table, built from the export lines if absent."""
-    if not spark.catalog.tableExists(table):
+    """Ten rows of a published summary table, built from the export lines unless it was built from this folder."""
+    published = spark.catalog.tableExists(table)
+    if published and table in summary_tables.TABLES:
+        details = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
+        published = details is not None and f"/summary_tables/{dataset_tag(tables_dir)}/" in details["data_type"]
+    if not published:
         build_summary_tables(spark, tables_dir)
     return preview(spark, table)
 

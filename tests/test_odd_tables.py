@@ -29,6 +29,12 @@ def test_preview_rows_come_from_the_table(spark, sf0001):
     assert rows.exceptAll(table).count() == 0
 
 
+def test_preview_follows_the_tables_folder(spark, data_root, sf0001):
+    for folder in (sf0001, f"{data_root}/odd"):
+        preview = jobs.preview_table(spark, folder)
+        assert preview.exceptAll(jobs.unigram_counts(spark, folder)).count() == 0
+
+
 def test_registered_cluster_tables(spark, sf0001):
     counts = {r["table_name"]: r["row_count"] for r in jobs.register_cluster_tables(spark, sf0001).collect()}
     assert counts["localization_cluster"] == jobs.assemble_features(spark, sf0001).count()
