@@ -136,8 +136,10 @@ def first_vectors(vectors: DataFrame, count: int) -> np.ndarray:
 
     found = vectors.where("id IS NOT NULL").mapInArrow(smallest, "id bigint, whole array<bigint>")
     rows = found.groupBy("id").agg(F.min("whole").alias("whole")).orderBy("id").limit(count).collect()
-    size = len(rows[0]["whole"]) if rows else 0
-    return np.array([r["whole"] for r in rows if len(r["whole"]) == size], dtype=np.int64).reshape(-1, size)
+    if not rows:
+        return np.zeros((0, 0), dtype=np.int64)
+    size = len(rows[0]["whole"])
+    return np.array([r["whole"] for r in rows if len(r["whole"]) == size], dtype=np.int64)
 
 
 def part_sums(vectors: DataFrame, codebooks: list[Codebook]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -178,6 +180,7 @@ def learn_codebooks(
     round every entry moves to the mean, rounded down, of the parts nearest to it;
     an entry with none stays.  Without a usable vector there are no codebooks.
     """
+    find_package(vectors.sparkSession)
     first = first_vectors(vectors, entries)
     if not len(first):
         return []
