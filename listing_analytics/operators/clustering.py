@@ -1,9 +1,12 @@
 """Geographic clustering of listing points with k-means.
 
 Points are snapshot rows whose latitude and longitude both read as finite
-numbers; distance is Euclidean on raw degrees.  Fits run on the rows, repeats
-included: seeds are then drawn in proportion to how many rows a place has, and
-a fit has k centroids whenever there are k places.
+numbers; distance is Euclidean on raw degrees.  Rows at one place move together,
+so fits run on the places, each weighing as much as it has rows: the means, costs
+and starting points are those of the rows.  All k of a sweep are fitted side by
+side, with one pass over the places per iteration.  A fit has k centroids
+whenever there are k places: one left without points moves to the place that is
+furthest from its own.
 
 Cluster ids are renumbered from 0 by ascending centroid (lat, then lng), and
 points are labelled with a built-in expression that picks the nearest
@@ -13,11 +16,10 @@ centroid, ties to the lower id, so labelling needs no join and no UDF.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,6 @@ MAX_ITER = 20
 TOLERANCE = 1e-4
 INIT_STEPS = 2
 DEFAULT_K_RANGE = range(2, 31)
-FITS_AT_A_TIME = 4
 
 
 @dataclass(frozen=True)
@@ -65,62 +66,152 @@ def unpack_vector(features: DataFrame) -> DataFrame:
 
 
 def coordinates(points: DataFrame) -> DataFrame:
-    """The coordinates of every point, also as ML features."""
-    return points.select("lat", "lng", array_to_vector(F.array("lat", "lng")).alias("features"))
+    """``lat``, ``lng`` and ``rows`` of every place that has a point."""
+    return points.groupBy("lat", "lng").agg(F.count("*").alias("rows"))
 
 
-def _kmeans(k: int) -> KMeans:
-    return KMeans(
-        k=k, seed=SEED, maxIter=MAX_ITER, tol=TOLERANCE, initMode="k-means||", initSteps=INIT_STEPS,
-        distanceMeasure="euclidean", featuresCol="features",
-    )
-
+def materialize(located: DataFrame) -> DataFrame:
+    """Writes the places once to the shared checkpoint folder, for all iterations of all fits.
 
-def fit_centroids(located: DataFrame, k: int) -> list[tuple[float, float]]:
-    """Centroids of a k-means fit, in the order of their ids."""
-    if k < 2:
-        raise ValueError(f"k must be at least 2, got {k}")
-    return sorted((float(c[0]), float(c[1])) for c in _kmeans(k).fit(located).clusterCenters())
+    They are spread over all cores: an iteration computes much on few bytes.
+    """
+    ensure_checkpoint_dir(located.sparkSession)
+    return located.repartition(located.sparkSession.sparkContext.defaultParallelism).checkpoint(eager=True)
 
 
-def fit(located: DataFrame, k: int) -> Fit:
-    """Fit k-means at ``k``; the cost is that of the returned centroids."""
-    return with_costs(located, {k: fit_centroids(located, k)})[0]
+@dataclass(frozen=True)
+class Assigned:
+    """What the places nearest to each centroid add up to, and the place furthest from its centroid."""
 
+    rows: np.ndarray
+    means: np.ndarray
+    cost: float
+    furthest: tuple[float, float, float]  # squared distance, lat, lng
 
-def with_costs(located: DataFrame, centroids: dict[int, list[tuple[float, float]]]) -> list[Fit]:
-    """Sum of squared distances to the nearest centroid, for all fits in one pass."""
-    squares = [F.sum(nearest_centroid(found)[1] ** 2).alias(f"cost_{k}") for k, found in centroids.items()]
-    costs = located.agg(*squares).first()
-    return [Fit(k=k, cost=float(costs[f"cost_{k}"]), centroids=found) for k, found in centroids.items()]
 
+def assign(located: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Assigned]:
+    """Assigns every place to its nearest centroid in each of ``models``, in one pass.
 
-def materialize(located: DataFrame) -> DataFrame:
-    """Writes the coordinates once to the shared checkpoint folder.
+    A task returns a row for each centroid and one for each model, so what is
+    shuffled and collected does not grow with the places.
+    """
 
-    Every fit then reads the same rows (and partitions) without recomputing
-    the parse, an executor loss re-reads files instead of
-    replaying lineage, and each fit caches its own instance vectors, which
-    iterates faster than decoding a cached DataFrame on every pass.
+    def add(batches):
+        sums = {k: np.zeros((len(model), 4)) for k, model in models.items()}
+        furthest = {k: (-1.0, 0.0, 0.0) for k in models}
+        for batch in batches:
+            lat, lng, rows = (batch[name].to_numpy() for name in ("lat", "lng", "rows"))
+            for k, model in models.items():
+                squares = (lat[:, None] - model[:, 0]) ** 2 + (lng[:, None] - model[:, 1]) ** 2
+                nearest = squares.argmin(axis=1)
+                square = squares[np.arange(len(lat)), nearest]
+                for column, values in enumerate((rows, rows * lat, rows * lng, rows * square)):
+                    sums[k][:, column] += np.bincount(nearest, values, len(model))
+                far = int(square.argmax()) if len(lat) else 0
+                furthest[k] = max(furthest[k], (float(square[far]), float(lat[far]), float(lng[far]))) if len(lat) else furthest[k]
+        found = [(k, i, *map(float, row), None) for k, table in sums.items() for i, row in enumerate(table) if row[0]]
+        found += [(k, -1, 0.0, 0.0, 0.0, 0.0, dict(zip(("square", "lat", "lng"), far))) for k, far in furthest.items() if far[0] >= 0]
+        kinds = [pa.int32(), pa.int32(), *[pa.float64()] * 4, pa.struct([(name, pa.float64()) for name in ("square", "lat", "lng")])]
+        names = ["k", "centroid", "rows", "lat", "lng", "cost", "furthest"]
+        columns = list(zip(*found)) or [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
+
+    partial = located.mapInArrow(
+        add, "k int, centroid int, rows double, lat double, lng double, cost double, furthest struct<square double, lat double, lng double>"
+    )
+    sums = {k: np.zeros((len(model), 4)) for k, model in models.items()}
+    furthest = {k: (0.0, 0.0, 0.0) for k in models}
+    totals = [F.sum(c).alias(c) for c in ("rows", "lat", "lng", "cost")]
+    for row in partial.groupBy("k", "centroid").agg(*totals, F.max("furthest").alias("furthest")).collect():
+        if row["centroid"] < 0:
+            furthest[row["k"]] = tuple(row["furthest"])
+        else:
+            sums[row["k"]][row["centroid"]] = row["rows"], row["lat"], row["lng"], row["cost"]
+    return {
+        k: Assigned(t[:, 0], t[:, 1:3] / np.maximum(t[:, :1], 1), float(t[:, 3].sum()), furthest[k]) for k, t in sums.items()
+    }
+
+
+def starting_candidates(located: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places drawn as k-means|| does, a few times ``k``, and how many rows are nearest to each.
+
+    A place is drawn by a hash of its coordinates, so the draw does not depend on
+    partitions.
     """
-    ensure_checkpoint_dir(located.sparkSession)
-    return located.checkpoint(eager=True)
+
+    def chance(step: int) -> Column:
+        return (F.pmod(F.xxhash64("lat", "lng", F.lit(SEED + step)), F.lit(1 << 52)) + 1) / float(1 << 52)
+
+    first = located.agg(F.min_by(F.struct("lat", "lng"), -F.log(chance(0)) / F.col("rows"))).first()[0]
+    found = [(first["lat"], first["lng"])]
+    for step in range(1, INIT_STEPS + 1):
+        cost = assign(located, {0: np.array(found)})[0].cost
+        square = nearest_centroid(found)[1] ** 2
+        drawn = located.where(chance(step) * cost < square * F.col("rows") * (2 * k)).select("lat", "lng").collect()
+        found += sorted((row["lat"], row["lng"]) for row in drawn)
+    candidates = np.array(found)
+    return candidates, assign(located, {0: candidates})[0].rows
+
+
+def starting_centroids(candidates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """``k`` of the candidates, each drawn by its weight and squared distance to those before it, then
+    moved to the middle of the candidates around it."""
+    draw = np.random.default_rng(SEED)
+    chosen = [candidates[draw.choice(len(candidates), p=weights / weights.sum())]]
+    while len(chosen) < k:
+        squares = ((candidates[:, None] - np.array(chosen)) ** 2).sum(axis=2).min(axis=1) * weights
+        chosen.append(candidates[draw.choice(len(candidates), p=squares / squares.sum())] if squares.any() else chosen[0])
+    centroids = np.array(chosen)
+    for _ in range(MAX_ITER):
+        nearest = ((candidates[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1)
+        held = np.bincount(nearest, weights, k)
+        sums = np.stack([np.bincount(nearest, weights * column, k) for column in candidates.T], axis=1)
+        centroids = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centroids)
+    return centroids
+
+
+def fit(located: DataFrame, k: int) -> Fit:
+    """Fit k-means at ``k``; the cost is that of the returned centroids."""
+    return fit_range(located, [k])[0]
 
 
-def fit_range(located: DataFrame, ks: Sequence[int] = DEFAULT_K_RANGE, at_a_time: int = FITS_AT_A_TIME) -> list[Fit]:
-    """Fit every k over one materialized table, ``at_a_time`` fits side by side.
+def fit_range(located: DataFrame, ks: Sequence[int] = DEFAULT_K_RANGE) -> list[Fit]:
+    """Fit every k over the places of ``coordinates``.
 
-    Each fit is a chain of short jobs, so a few side by side keep the executors
-    busy; each also caches its own copy of the points, so they stay few.
+    A fit ends when no centroid moves further than the tolerance, or after the
+    most iterations allowed; it goes on while a centroid has no points.  With fewer
+    than k places there is a centroid for each.
     """
     ks = list(ks)
+    if min(ks, default=2) < 2:
+        raise ValueError(f"k must be at least 2, got {min(ks)}")
     if located.limit(1).count() == 0:
         raise ValueError("no listing has finite coordinates; nothing to cluster")
-    # Larger k runs more iterations; starting those first avoids a long tail.
-    order = sorted(ks, reverse=True)
-    with ThreadPoolExecutor(max_workers=at_a_time) as pool:
-        found = dict(zip(order, pool.map(lambda k: fit_centroids(located, k), order)))
-    return with_costs(located, {k: found[k] for k in ks})
+    candidates, weights = starting_candidates(located, max(ks))
+    moving = {k: starting_centroids(candidates, weights, k) for k in ks}
+    settled: set[int] = set()
+    fits: dict[int, Fit] = {}
+    turn = 0
+    while moving:
+        for k, found in assign(located, moving).items():
+            model, empty = moving[k], np.flatnonzero(found.rows == 0)
+            if len(empty) and found.furthest[0] == 0:
+                model, empty = model[found.rows > 0], empty[:0]
+                settled.add(k)
+            if not len(empty) and (k in settled or turn >= MAX_ITER):
+                fits[k] = Fit(k, found.cost, sorted((float(lat), float(lng)) for lat, lng in model))
+                del moving[k]
+                continue
+            means = np.where(found.rows[:, None] > 0, found.means, model)
+            if len(empty):
+                means[empty[0]] = found.furthest[1:]
+            moving[k] = means
+            if (((means - model) ** 2).sum(axis=1) <= TOLERANCE**2).all():
+                settled.add(k)
+            else:
+                settled.discard(k)
+        turn += 1
+    return [fits[k] for k in ks]
 
 
 def cost_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:

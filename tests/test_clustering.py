@@ -82,9 +82,9 @@ def test_published_run_laws(spark, sf0001):
     cost = next(r["cost"] for r in curve if r["k"] == elbow)
     assert recomputed == pytest.approx(cost, rel=1e-6)
     # No point is strictly nearer another centroid than its own.
-    labelled = clustering.label_points(clustering.listing_points(src), model)
-    prediction, _ = clustering.nearest_centroid(model)
-    assert labelled.where(F.col("prediction") != prediction).count() == 0
+    for r in result.select("lat", "lng", "prediction").distinct().collect():
+        squares = [(r["lat"] - lat) ** 2 + (r["lng"] - lng) ** 2 for lat, lng in model]
+        assert squares[r["prediction"]] <= min(squares) * (1 + 1e-12)
     ordered = [r["prediction"] for r in jobs.cluster_prices_ordered(spark, sf0001).collect()]
     assert ordered == sorted(ordered)
 
@@ -139,6 +139,15 @@ def test_fewer_distinct_points_than_k(spark, scratch_dir):
     assert {r["prediction"] for r in result.collect()} <= set(range(len(model)))
 
 
+@pytest.mark.parametrize("k", range(2, 12))
+def test_as_many_centroids_as_k_on_unevenly_spread_places(spark, k):
+    # Made-up places: eight close together and two far away.
+    places = [(0.001 * i, 0.0) for i in range(8)] * 20 + [(10.0, 10.0), (10.0, 20.0)]
+    fit = clustering.fit(clustering.coordinates(spark.createDataFrame(places, "lat double, lng double")), k)
+    assert len(set(fit.centroids)) == min(k, 10)
+    assert fit.cost == pytest.approx(sum(min((a - c) ** 2 + (b - d) ** 2 for c, d in fit.centroids) for a, b in places))
+
+
 def test_empty_input_is_a_clear_error(spark, scratch_dir):
     from listing_analytics.plans import geo_segments
 
