@@ -235,12 +235,14 @@ def unpack_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geo_price_segments(
-    spark: SparkSession, tables_dir: str, k_range=clustering.DEFAULT_K_RANGE, fallback_k: int | None = None
+    spark: SparkSession, tables_dir: str, min_k: int = 2, max_k: int = 30, fallback_k: int | None = None
 ) -> DataFrame:
-    """Runs the segmentation job (k of ``k_range`` at the elbow, else
+    """Runs the segmentation job (k from ``min_k`` to ``max_k`` at the elbow, else
     ``fallback_k``), registers its two tables for SQL and summarises its clusters."""
     out = new_run_dir(spark, "geo_price_segments", dataset_tag(tables_dir))
-    published = geo_segments.run(tables.listings(spark, tables_dir), out, k_range=k_range, fallback_k=fallback_k)
+    published = geo_segments.run(
+        tables.listings(spark, tables_dir), out, k_range=range(min_k, max_k + 1), fallback_k=fallback_k
+    )
     geo_segments.register_tables(spark, published)
     return geo_segments.summary(spark, published)
 
@@ -252,11 +254,11 @@ def geo_segments_fixed_k(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
     return geo_segments.summary(spark, published)
 
 
-def kmeans_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Within-cluster sum of squares of a fit for each k = 2..30."""
+def kmeans_cost_curve(spark: SparkSession, tables_dir: str, min_k: int = 2, max_k: int = 30) -> DataFrame:
+    """Within-cluster sum of squares of a fit for each k from ``min_k`` to ``max_k``."""
     points = clustering.listing_points(tables.listings(spark, tables_dir))
     located = clustering.materialize(clustering.coordinates(points))
-    return clustering.cost_table(spark, clustering.fit_range(located))
+    return clustering.cost_table(spark, clustering.fit_range(located, range(min_k, max_k + 1)))
 
 
 def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,16 +357,23 @@ def load_summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_table(spark: SparkSession, tables_dir: str, table: str = "unigram") -> DataFrame:
-    """Ten rows of a published summary table, built from the export lines unless it was built from this folder."""
-    published = spark.catalog.tableExists(table)
-    if published and table in summary_tables.TABLES:
-        details = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
-        published = details is not None and f"/summary_tables/{dataset_tag(tables_dir)}/" in details["data_type"]
-    if not published:
+    """Ten rows of a published table, published first unless it was from this folder."""
+    if table in (geo_segments.POINTS_TABLE, geo_segments.PRICES_TABLE):
+        geo_segments.register_tables(spark, _published(spark, tables_dir))
+    elif table == "bigram_report":
+        bigram_text_report(spark, tables_dir)
+    elif table in summary_tables.TABLES and not _is_published_from(spark, tables_dir, table):
         build_summary_tables(spark, tables_dir)
     return preview(spark, table)
 
 
+def _is_published_from(spark: SparkSession, tables_dir: str, table: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
+    return location is not None and f"/summary_tables/{dataset_tag(tables_dir)}/" in location["data_type"]
+
+
 def bigram_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the ranked pair report and returns its numbered lines.
 

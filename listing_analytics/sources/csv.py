@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.arrays import explode_present
 
-# One field: a quoted field (doubled quotes inside) or a run of other characters,
-# in which a quote that is not the first character stands for itself.
+# One field: a quoted part (doubled quotes inside) if it starts with a quote, then a run
+# of other characters, in which quotes, and carriage returns before no line feed, stand
+# for themselves.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^,\r\n]*+)'
+_FIELD = rf'(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+'
 # One record: fields separated by commas, ended by LF, CRLF or the end of text.
 RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # Fields of one record that a comma was put in front of: each follows a comma.
-FIELD_PATTERN = rf',({_QUOTED}|[^,]*+)'
+FIELD_PATTERN = rf',((?:{_QUOTED})?+[^,]*+)'
 
 EXPORT_COLUMNS = [
     "id", "name", "host_id", "host_since", "host_location", "neighbourhood", "latitude", "longitude",
@@ -40,8 +41,11 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    text = F.when(field.startswith('"'), inner).otherwise(field)
+    """The field's text; what follows a closing quote is kept behind it."""
+    quoted = F.regexp_extract(field, f"^{_QUOTED}", 0)
+    inner = F.replace(F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+    whole = F.concat(inner, F.substring(field, F.length(quoted) + 1, F.length(field)))
+    text = F.when(field.startswith('"') & (quoted != ""), whole).otherwise(field)
     return F.when(text != "", text)
 
 
@@ -79,18 +83,15 @@ def _typed(value: Column, column: str) -> Column:
 
 def ingest_listing_csv(files: DataFrame) -> DataFrame:
     """One row per record: ``file_name, record_no`` and the twelve export
-    columns picked by header name.  Integer columns hold NULL unless the text
+    columns picked by header name: of equal names the first counts, and other
+    or unnamed columns are passed over.  Integer columns hold NULL unless the text
     is a plain integer; other columns keep their text, edge spaces included;
     an empty field is NULL.  The schema is fixed, never inferred."""
     rows = split_records(files)
-    by_name = F.map_from_arrays(
-        F.slice("header", 1, F.least(F.size("header"), F.size("fields"))),
-        F.slice("fields", 1, F.least(F.size("header"), F.size("fields"))),
-    )
-    rows = rows.select("file_name", "record_no", by_name.alias("m"))
-    return rows.select(
-        "file_name", "record_no", *[_typed(F.col("m")[c], c).alias(c) for c in EXPORT_COLUMNS]
-    )
+    def value(column: str) -> Column:
+        return F.get("fields", (F.array_position("header", column) - 1).cast("int"))
+
+    return rows.select("file_name", "record_no", *[_typed(value(c), c).alias(c) for c in EXPORT_COLUMNS])
 
 
 def ingest_listing_csv_line_mode(files: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from listing_analytics import jobs
 from listing_analytics.operators import text_counts
 from listing_analytics.sources import csv as csv_source
 from listing_analytics.sources import tables, tsv
@@ -64,3 +66,32 @@ def test_segmentation_runs_on_csv_exports(spark, sf0001, scratch_dir):
         F.col("latitude").try_cast("double").isNotNull() & F.col("longitude").try_cast("double").isNotNull()
         & ~F.isnan(F.col("latitude").try_cast("double")) & ~F.isnan(F.col("longitude").try_cast("double"))
     ).count()
+
+
+ODD_CSV = {  # made-up files as other tools write them
+    "carriage_return": 'id,name,price\n1,Old\rtown flat,$5.00\r\n2,b,$6.00\n',
+    "index_column": ',id,name,price\n0,1,a,$5.00\n1,2,b,$6.00\n',
+    "trailing_comma": 'id,name,price,\n1,a,$5.00,\n2,b,$6.00,\n',
+    "repeated_name": 'id,name,price,name\n1,a,$5.00,x\n2,b,$6.00,y\n',
+    "text_after_quote": 'id,name,price\n1,"Cosy, ""old""" flat,$5.00\n2,b,$6.00\n',
+}
+
+
+@pytest.mark.parametrize("kind", ODD_CSV)
+def test_odd_csv_files_keep_their_columns(spark, kind):
+    files = spark.createDataFrame([(kind, ODD_CSV[kind])], "file_name string, body string")
+    rows = csv_source.ingest_listing_csv(files).orderBy("record_no").collect()
+    first = {"carriage_return": "Old\rtown flat", "text_after_quote": 'Cosy, "old" flat'}.get(kind, "a")
+    assert [(r["id"], r["name"], r["price"]) for r in rows] == [(1, first, "$5.00"), (2, "b", "$6.00")]
+
+
+def test_segmentation_of_files_written_with_an_index(spark, scratch_dir):
+    import pandas as pd
+
+    frame = pd.DataFrame(
+        {"id": range(40), "latitude": [45 + i % 4 for i in range(40)], "longitude": [i % 4 * 2 for i in range(40)], "price": "$10.00"}
+    )
+    files = spark.createDataFrame([("a.csv", frame.to_csv())], "file_name string, body string")
+    files.write.parquet(f"{scratch_dir}/csv_files.parquet")
+    found = jobs.segment_csv_exports(spark, scratch_dir, max_k=6, fallback_k=4).collect()
+    assert sum(r["points"] for r in found) == 40 and {r["avg_price"] for r in found} == {10.0}

@@ -35,6 +35,13 @@ def test_preview_follows_the_tables_folder(spark, data_root, sf0001):
         assert preview.exceptAll(jobs.unigram_counts(spark, folder)).count() == 0
 
 
+@pytest.mark.parametrize("table", ["localization_cluster", "clusterized_avg_price", "bigram_report", "host_location"])
+def test_preview_publishes_the_table_first(spark, sf0001, table):
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    preview = jobs.preview_table(spark, sf0001, table)
+    assert preview.count() == min(10, spark.table(table).count()) > 0
+
+
 def test_registered_cluster_tables(spark, sf0001):
     counts = {r["table_name"]: r["row_count"] for r in jobs.register_cluster_tables(spark, sf0001).collect()}
     assert counts["localization_cluster"] == jobs.assemble_features(spark, sf0001).count()
