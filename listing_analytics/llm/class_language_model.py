@@ -6,8 +6,8 @@ small table of class pairs says which kinds of words follow each other.
 1. All words of the training texts are counted.  The most frequent ones get
    classes; the others, and words never seen, share a class of their own.
 2. Exchange clustering assigns the classes: each word in turn moves to where the
-   training texts become likeliest.  Spark counts with which classes each word
-   stands, and its tasks move the words, a block of them each.
+   training texts become likeliest.  Spark counts which words stand next to each other, and each task
+   moves a block of words, against the classes that the others had before.
 3. Texts are scored where they are, against the frequent words.  Rare words go
    through a join with the table of all counts, so no word is left out however
    many there are.
@@ -25,14 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from listing_analytics.llm.corpus import cut_lineage, documents, find_package, in_groups, whole_text
+from listing_analytics.llm.corpus import cut_lineage, documents, find_package, text_groups, whole_text
 
 #: Words with a class, at most: those met most often, twice at least.
 VOCABULARY = 100_000
 CLASSES = 128
 ROUNDS = 4
-#: Words that one task moves in a round.
-BLOCK = 1_000
+#: About so many words are moved in one task.
+BLOCK = 5_000
+#: Words move together if they hold no more than this share of all tokens, and so many at most.
+SHARE = 0.0001
+TOGETHER = 64
 #: Added to the count of each word, seen or not.
 PRIOR = 0.1
 #: Class pairs count as if so many more had been seen in the classes' usual shares.
@@ -40,7 +43,9 @@ PAIR_PRIOR = 5.0
 #: Longer words go by a checksum of this length, which bounds the tables.
 KEY_BYTES = 32
 #: Different words that a worker counts before it passes their counts on.
-WORDS_AT_A_TIME = 300_000
+WORDS_AT_A_TIME = 200_000
+#: Tokens whose pairs it counts before it passes those on.
+TOKENS_AT_A_TIME = 1_000_000
 
 #: The end of a text counts as a token; no word is empty.
 END = b""
@@ -80,8 +85,10 @@ def numbered(texts: list[bytes], numbers: WordNumbers) -> tuple[list[list[bytes]
     return words, flat, ends - sizes
 
 
-def texts_in(batch: pa.RecordBatch, column: int = 0) -> list[bytes]:
-    return batch.column(column).cast(pa.large_binary()).to_pylist()
+def texts_in(batches):
+    """The texts of the one column of ``batches``, in groups of bounded size."""
+    for batch in batches:
+        yield from text_groups(batch.column(0).cast(pa.binary()))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -97,33 +104,65 @@ def count_words(texts: DataFrame) -> DataFrame:
             found.clear()
             return out
 
-        for batch in batches:
-            for group in in_groups(texts_in(batch)):
-                for text in group:
-                    found.update(words_of(text))
-                found[END] += len(group)
-                if len(found) > WORDS_AT_A_TIME:
-                    yield counted()
+        for group in texts_in(batches):
+            for text in group:
+                found.update(words_of(text))
+            found[END] += len(group)
+            if len(found) > WORDS_AT_A_TIME:
+                yield counted()
         yield counted()
 
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, numbers: WordNumbers) -> DataFrame:
-    """``first``, ``second`` and ``n``: how often one token follows another.  An end stands before each text."""
+def count_neighbours(texts: DataFrame, numbers: WordNumbers) -> DataFrame:
+    """How often tokens stand next to each other, in blocks of words: packed ``word``, ``place`` and ``n``.
+
+    With w numbers for tokens, ``place`` is the number of a token that follows the word,
+    w more for one before it, and 2w for the word itself, repeated.  An end stands
+    before each text.
+    """
     width = numbers.rare + 2
 
     def count(batches):
-        for batch in batches:
-            for group in in_groups(texts_in(batch)):
-                _, flat, _ = numbered(group, numbers)
-                pairs, times = np.unique(np.concatenate([flat[-1:], flat[:-1]]) * width + flat, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "n"])
+        pairs: list[np.ndarray] = []
+
+        def counted():
+            found, times = np.unique(np.concatenate(pairs), return_counts=True)
+            pairs.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["pair", "n"])
+
+        for group in texts_in(batches):
+            _, flat, _ = numbered(group, numbers)
+            pairs.append(np.concatenate([flat[-1:], flat[:-1]]) * width + flat)
+            if sum(map(len, pairs)) > TOKENS_AT_A_TIME:
+                yield counted()
+        if pairs:
+            yield counted()
 
     counted = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counted.select(
-        F.expr(f"cast(pair div {width} as int)").alias("first"), F.expr(f"cast(pair % {width} as int)").alias("second"), "n"
+    first, second = F.expr(f"cast(pair div {width} as int)"), F.expr(f"cast(pair % {width} as int)")
+    side = lambda word, place: F.struct(word.alias("word"), place.alias("place"))
+    sides = F.when(first == second, F.array(side(first, F.lit(2 * width)))).otherwise(
+        F.array(side(first, second), side(second, first + width))
     )
+    blocks = max(1, -(-numbers.rare // BLOCK))
+    placed = counted.select(F.explode(sides).alias("side"), "n").select("side.*", "n")
+
+    def pack(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([column.to_numpy().tobytes()], pa.binary()) for column in batch.columns], names=["word", "place", "n"]
+            )
+
+    return placed.repartitionById(blocks, F.col("word") % blocks).mapInArrow(pack, "word binary, place binary, n binary")
+
+
+def unpacked(batches):
+    """Words, places and counts of a block, some at a time."""
+    for batch in batches:
+        for word, place, n in zip(*batch.columns):
+            yield np.frombuffer(word.as_py(), np.int32), np.frombuffer(place.as_py(), np.int32), np.frombuffer(n.as_py(), np.int64)
 
 
 def xlogx(x: np.ndarray) -> np.ndarray:
@@ -131,100 +170,121 @@ def xlogx(x: np.ndarray) -> np.ndarray:
 
 
 def move_words(
-    words: np.ndarray, classes: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray,
-    times: np.ndarray, table: np.ndarray, sizes: np.ndarray, free: int,
+    classes: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray, times: np.ndarray,
+    table: np.ndarray, sizes: np.ndarray, free: int,
 ) -> np.ndarray:
-    """Moves each word in turn to the class, of the first ``free``, that makes the texts likeliest.
+    """Moves words in turn to the class, of the first ``free``, that makes the texts likeliest.
 
     ``after`` and ``before`` count the classes next to each word, ``itself`` its own
     repeats; ``table`` counts pairs of classes and ``sizes`` the tokens of each.
+    Frequent words move one by one, and rarer ones a few together: as many as hold
+    no more than ``SHARE`` of all tokens, which hardly changes where each should go.
     """
     table, sizes, classes = table.astype(float), sizes.astype(float), classes.copy()
-    logs = xlogx(table)
-
-    def put(i: int, to: int, sign: int) -> None:
-        table[to] += sign * after[i]
-        table[:, to] += sign * before[i]
-        table[to, to] += sign * itself[i]
-        sizes[to] += sign * times[i]
+    turns = np.cumsum(times) // max(1, int(SHARE * sizes.sum()))
+    starts = np.flatnonzero(np.diff(turns, prepend=-1))
+    starts = np.unique(np.concatenate([starts, np.arange(0, len(classes), TOGETHER)]))
+
+    def put(rows: slice, sign: int) -> None:
+        to = classes[rows]
+        np.add.at(table, to, sign * after[rows])
+        np.add.at(table.T, to, sign * before[rows])
+        np.add.at(table, (to, to), sign * itself[rows])
+        np.add.at(sizes, to, sign * times[rows])
         # Words moved since the neighbours were counted can leave a place below zero.
-        for line, line_logs in ((table[to], logs[to]), (table[:, to], logs[:, to])):
-            np.maximum(line, 0, out=line)
-            line_logs[:] = xlogx(line)
-
-    for i in range(len(words)):
-        put(i, classes[i], -1)
-        gain = -2 * (xlogx(sizes[:free] + times[i]) - xlogx(sizes[:free]))
-        for counts, rows, row_logs in ((after[i], table, logs), (before[i], table.T, logs.T)):
-            at = np.flatnonzero(counts)
-            gain += (xlogx(rows[:free, at] + counts[at]) - row_logs[:free, at]).sum(axis=1)
+        np.maximum(table, 0, out=table)
+
+    for start, end in zip(starts, [*starts[1:], len(classes)]):
+        rows = slice(start, end)
+        put(rows, -1)
+        logs = xlogx(table)
+        gain = -2 * (xlogx(sizes[:free] + times[rows, None]) - xlogx(sizes[:free]))
+        for counts, lines, line_logs in ((after[rows], table.T, logs.T), (before[rows], table, logs)):
+            word, at = np.nonzero(counts)
+            if len(word):
+                # Many words have the same count next to the same class.
+                kinds, kind = np.unique(counts[word, at] * len(table) + at, return_inverse=True)
+                at, n = (kinds % len(table)).astype(int), kinds // len(table)
+                gains = xlogx(lines[at, :free] + n[:, None]) - line_logs[at, :free]
+                first = np.flatnonzero(np.diff(word, prepend=-1))
+                gain[word[first]] += np.add.reduceat(gains[kind], first, axis=0)
         # A class next to itself: all three counts meet in one place of the table.
-        own, a, b = np.diagonal(table)[:free], after[i, :free], before[i, :free]
-        gain += xlogx(own + a + b + itself[i]) - xlogx(own + a) - xlogx(own + b) + xlogx(own)
-        classes[i] = int(gain.argmax())
-        put(i, classes[i], 1)
+        a, b, own = after[rows, :free], before[rows, :free], itself[rows, None]
+        word, at = np.nonzero((a > 0) & (b > 0) | (own > 0))
+        held, a, b, own = np.diagonal(table)[at], a[word, at], b[word, at], own[word, 0]
+        gain[word, at] += xlogx(held + a + b + own) - xlogx(held + a) - xlogx(held + b) + xlogx(held)
+        classes[rows] = gain.argmax(axis=1)
+        put(rows, 1)
     return classes
 
 
-def exchange(pairs: DataFrame, times: np.ndarray, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def exchange(neighbours: DataFrame, times: np.ndarray, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each token number, and how often each class follows another.
 
     The last two numbers, rare words and ends, keep a class each of their own.
     """
-    spark = pairs.sparkSession
-    words = len(times) - 2
-    class_of = np.concatenate([np.arange(words) % classes, [classes, classes + 1]]).astype(np.int64)
-    total = classes + 2
-
-    def known_classes(number: str, of_number: str) -> DataFrame:
-        """A row for each frequent word, rare words and ends: a table of bounded size."""
-        rows = pa.table({number: pa.array(range(words + 2), pa.int32()), of_number: pa.array(class_of, pa.int32())})
-        return F.broadcast(spark.createDataFrame(rows))
-
-    def neighbours() -> DataFrame:
-        """For each word, how often each class stands after it, before it (places from ``total`` on), and itself (the last)."""
-        classed = pairs.join(known_classes("first", "first_class"), "first").join(
-            known_classes("second", "second_class"), "second"
-        )
-        same = F.col("first") == F.col("second")
-        sides = F.when(same, F.array(F.struct(F.col("first").alias("word"), F.lit(2 * total).alias("place")))).otherwise(
-            F.array(
-                F.struct(F.col("first").alias("word"), F.col("second_class").alias("place")),
-                F.struct(F.col("second").alias("word"), (F.col("first_class") + total).alias("place")),
-            )
-        )
-        placed = classed.select(F.explode(sides).alias("side"), "n").select("side.*", "n")
-        return cut_lineage(placed.groupBy("word", "place").agg(F.sum("n").alias("n")))
-
-    def class_table(near: DataFrame) -> np.ndarray:
-        after = near.where(f"place < {total} OR place = {2 * total}")
-        rows = after.join(known_classes("word", "class"), "word").groupBy("class", "place")
-        table = np.zeros((total, total), dtype=np.int64)
-        for row in rows.agg(F.sum("n").alias("n")).collect():
-            table[row["class"], row["class"] if row["place"] == 2 * total else row["place"]] += row["n"]
-        return table
-
-    block_count = max(1, -(-words // BLOCK))
+    words, total = len(times) - 2, classes + 2
+    class_of = np.concatenate([np.arange(words) % classes, [classes, classes + 1]])
+
+    def places() -> np.ndarray:
+        """For each ``place``, where the class that stands there is counted."""
+        return np.concatenate([class_of, class_of + total, [2 * total]])
+
+    def class_table() -> np.ndarray:
+        of_word, of_place = class_of, places()
+
+        def add(batches):
+            sums = np.zeros(total * total)
+            for word, place, n in unpacked(batches):
+                first, second = of_word[word], of_place[place]
+                second = np.where(second == 2 * total, first, second)
+                after = second < total
+                sums += np.bincount(first[after] * total + second[after], n[after], len(sums))
+            filled = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sums[filled].astype(np.int64))], names=["pair", "n"])
+
+        table = np.zeros(total * total, dtype=np.int64)
+        for row in neighbours.mapInArrow(add, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+            table[row["pair"]] = row["n"]
+        return table.reshape(total, total)
+
     for _ in range(rounds):
-        near = neighbours()
-        table = class_table(near)
-        sizes = np.bincount(class_of, times, total)
-        start = class_of.copy()
-
-        def move(block: pa.Table) -> pa.Table:
-            numbers, at = np.unique(block["word"].to_numpy(), return_inverse=True)
-            counts = np.zeros((len(numbers), 2 * total + 1))
-            counts[at, block["place"].to_numpy()] = block["n"].to_numpy()
+        table, sizes, of_word, of_place = class_table(), np.bincount(class_of, times, total), class_of, places()
+
+        def move(batches):
+            row_of = np.full(words + 2, -1)
+            counts = np.zeros((0, 2 * total + 1))
+            for word, place, n in unpacked(batches):
+                new = np.unique(word[row_of[word] < 0])
+                row_of[new] = np.arange(len(counts), len(counts) + len(new))
+                counts = np.concatenate([counts, np.zeros((len(new), counts.shape[1]))])
+                # Rows of a batch can meet in one place.
+                np.add.at(counts, (row_of[word], of_place[place]), n)
+            numbers = np.flatnonzero(row_of[:words] >= 0)
+            counts = counts[row_of[numbers]]
             moved = move_words(
-                numbers, start[numbers], counts[:, :total], counts[:, total:-1], counts[:, -1], times[numbers], table, sizes, classes
+                of_word[numbers], counts[:, :total], counts[:, total:-1], counts[:, -1], times[numbers], table, sizes, classes
             )
-            return pa.table({"word": pa.array(numbers, pa.int32()), "class": pa.array(moved, pa.int32())})
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(moved)], names=["word", "class"])
 
-        blocks = near.where(F.col("word") < words).withColumn("block", F.col("word") % block_count)
-        moved = blocks.repartition(block_count, "block").groupBy("block").applyInArrow(move, "word int, class int")
-        for row in moved.collect():
+        class_of = class_of.copy()
+        for row in neighbours.mapInArrow(move, "word bigint, class bigint").collect():
             class_of[row["word"]] = row["class"]
-    return class_of, class_table(neighbours())
+    return class_of, class_table()
+
+
+def frequent_words(counts: DataFrame, limit: int) -> list[tuple[bytes, int]]:
+    """The words met most often, twice at least, and their counts: all down to the lowest
+    count that keeps to ``limit``.  Only they reach the driver."""
+    repeated = counts.where((F.col("word") != F.lit(END)) & (F.col("n") > 1))
+    least = None
+    for n, words in repeated.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect():
+        limit -= words
+        if limit < 0:
+            break
+        least = n
+    found = repeated.where(F.col("n") >= least).collect() if least else []
+    return sorted(((bytes(row["word"]), row["n"]) for row in found), key=lambda word: (-word[1], word[0]))
 
 
 @dataclass
@@ -261,20 +321,22 @@ class ClassModel:
 
 def learn(texts: DataFrame, vocabulary: int = VOCABULARY, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[ClassModel, DataFrame]:
     """The model of the one text column of ``texts``, and the counts of all its words."""
+    find_package(texts.sparkSession)
     counts = cut_lineage(count_words(texts))
     ends = F.col("word") == F.lit(END)
     tokens, distinct, end_count = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(ends, F.col("n")))).first()
-    top = counts.where(~ends & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    numbers = WordNumbers([bytes(row["word"]) for row in top])
-    known = np.array([row["n"] for row in top], dtype=np.int64)
+    top = frequent_words(counts, vocabulary)
+    numbers = WordNumbers([word for word, _ in top])
+    known = np.array([n for _, n in top], dtype=np.int64)
     rare_tokens = (tokens or 0) - int(known.sum()) - (end_count or 0)
     rare_distinct = distinct - len(top) - (1 if end_count else 0)
     times = np.concatenate([known, [rare_tokens, end_count or 0]])
-    class_of, table = exchange(cut_lineage(count_pairs(texts, numbers)), times, classes, rounds)
+    class_of, table = exchange(cut_lineage(count_neighbours(texts, numbers)), times, classes, rounds)
     return ClassModel(numbers, tokens or 0, distinct, rare_tokens, rare_distinct, times, class_of, table), counts
 
 
 RARE = ArrayType(StructType([StructField("word", BinaryType()), StructField("times", LongType())]))
+RARE_ARROW = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 PARTS = StructType(
     [
         StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()),
@@ -300,21 +362,29 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, text: str = "te
     def parts(texts: pa.Array) -> pa.Array:
         numbers, class_of = shared.value
         sums: list[list[np.ndarray]] = [[], [], [], []]
-        rare = []
-        for group in in_groups(texts.cast(pa.large_binary()).to_pylist()):
+        rare = [pa.array([], RARE_ARROW)]
+        for group in text_groups(texts.cast(pa.binary())):
             words, flat, starts = numbered(group, numbers)
             classes = class_of[flat]
             follows = transitions[np.concatenate([classes[-1:], classes[:-1]]), classes]
             for out, values in zip(sums, (np.ones_like(flat), known[flat], unigrams[flat], follows + emissions[flat])):
                 out.append(np.add.reduceat(values, starts))
             is_rare = flat == numbers.rare
-            for start, of_text in zip(starts.tolist(), words):
-                at = np.flatnonzero(is_rare[start : start + len(of_text)]).tolist()
-                rare.append([{"word": key(w), "times": n} for w, n in Counter(of_text[i] for i in at).items()])
+            found = [
+                Counter(of_text[i] for i in np.flatnonzero(is_rare[start : start + len(of_text)]).tolist())
+                for start, of_text in zip(starts.tolist(), words)
+            ]
+            items = pa.StructArray.from_arrays(
+                [
+                    pa.array([key(word) for of_text in found for word in of_text], pa.binary()),
+                    pa.array([n for of_text in found for n in of_text.values()], pa.int64()),
+                ],
+                names=["word", "times"],
+            )
+            rare.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), items))
         columns = [pa.array(np.concatenate(s) if s else []) for s in sums]
         columns = [c.cast(kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-        kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-        return pa.StructArray.from_arrays([*columns, pa.array(rare, kind)], names=PARTS.names)
+        return pa.StructArray.from_arrays([*columns, pa.concat_arrays(rare)], names=PARTS.names)
 
     results = PARTS.names[:4]
     others = [c for c in docs.columns if c != text]

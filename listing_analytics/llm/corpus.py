@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +66,15 @@ def in_groups(texts: list[str], limit: int = CHARS_AT_A_TIME):
         size += len(text)
     if group:
         yield group
+
+
+def text_groups(texts: pa.Array, limit: int = CHARS_AT_A_TIME):
+    """``texts``, strings or binary, as lists of about ``limit`` bytes or one text each; missing texts are empty.
+
+    Only one group at a time leaves the compact form that Arrow has.
+    """
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1).tolist(), len(texts)] if len(texts) else []
+    empty = b"" if pa.types.is_binary(texts.type) else ""
+    for start, end in zip(starts, starts[1:]):
+        yield [text or empty for text in texts.slice(start, end - start).to_pylist()]
