@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from listing_analytics.llm.components import connected_components
-from listing_analytics.llm.corpus import cut_lineage, documents, find_package, in_groups
+from listing_analytics.llm.corpus import cut_lineage, documents, find_package, text_groups
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -89,7 +89,7 @@ def set_key(grams: np.ndarray) -> bytes | None:
 def signature(texts: pa.Array) -> pa.Array:
     nodes: list[bytes | None] = []
     found: list[np.ndarray | None] = []
-    for group in in_groups([t or "" for t in texts.to_pylist()]):
+    for group in text_groups(texts):
         sets = [ngram_set(text) for text in group]
         filled = [s for s in sets if len(s)]
         bands = iter(band_hashes(filled, BANDS, ROWS) if filled else ())
@@ -103,11 +103,12 @@ def signature(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(StructType([StructField("node", BinaryType()), StructField("grams", BinaryType())]))
 def full_set(texts: pa.Array) -> pa.Array:
-    sets = [ngram_set(t or "") for t in texts.to_pylist()]
-    return pa.StructArray.from_arrays(
-        [pa.array(map(set_key, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-        names=["node", "grams"],
-    )
+    nodes, grams = [pa.array([], pa.binary())], [pa.array([], pa.binary())]
+    for group in text_groups(texts):
+        sets = [ngram_set(text) for text in group]
+        nodes.append(pa.array(map(set_key, sets), pa.binary()))
+        grams.append(pa.array((s.tobytes() for s in sets), pa.binary(), size=len(sets)))
+    return pa.StructArray.from_arrays([pa.concat_arrays(nodes), pa.concat_arrays(grams)], names=["node", "grams"])
 
 
 def similarities(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -149,15 +150,9 @@ def compare(block: pa.Table) -> pa.Table:
     )
 
 
-def find_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs``.
-
-    Two documents are linked if their sets of five-word runs have a Jaccard
-    similarity of 0.8 or more; ``n_links`` counts the other rows a document is
-    linked to.  A class holds all that links connect, and its id is its smallest
-    ``doc_id``.  Texts without a word, and rows without a ``doc_id``, are linked
-    to none; the latter have no class.
-    """
+def classes_by_text(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``node`` (the key of its set) of every row of ``docs``, and ``class_id``,
+    ``first_id`` and ``n_links`` of every node."""
     find_package(docs.sparkSession)
     signed = cut_lineage(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"))
     named = signed.where("doc_id IS NOT NULL AND node IS NOT NULL")
@@ -203,8 +198,21 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     classes = found.groupBy("component").agg(F.min("first_id").alias("class_id"))
     by_node = found.join(classes, "component").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "node", "class_id", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
+    return signed, by_node
+
+
+def find_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs``.
+
+    Two documents are linked if their sets of five-word runs have a Jaccard
+    similarity of 0.8 or more; ``n_links`` counts the other rows a document is
+    linked to.  A class holds all that links connect, and its id is its smallest
+    ``doc_id``.  Texts without a word, and rows without a ``doc_id``, are linked
+    to none; the latter have no class.
+    """
+    signed, by_node = classes_by_text(docs)
     alone = F.col("class_id").isNull() | F.col("doc_id").isNull()
     return signed.select("doc_id", "node").join(by_node, "node", "left").select(
         "doc_id",
@@ -221,8 +229,25 @@ def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` less all but the first document of each near-duplicate class.
 
-    Rows that repeat a kept ``doc_id`` become one; rows without a ``doc_id`` stay.
+    The first is the one with the smallest ``doc_id``.  Texts without a word, and rows
+    without a ``doc_id``, resemble none and stay.  Where rows share a ``doc_id``, each
+    different text is judged by itself, and of equal rows one stays.
     """
-    dropped = find_near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    kept = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    signed, by_node = classes_by_text(docs)
+    judged = signed.where("doc_id IS NOT NULL").join(by_node, "node", "left").select(
+        "doc_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("stays")
+    )
+    by_id = cut_lineage(
+        judged.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("stays").alias("stays")).where("rows > 1 OR NOT stays")
+    )
+    # Ids alone decide, hashed on their side of the join, so that whole texts are never sorted.
+    kept = docs.join(by_id.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    shared = by_id.where("rows > 1 AND stays").select("doc_id")
+    if shared.isEmpty():
+        return kept
+    rows = docs.join(shared, "doc_id", "left_semi").select(
+        F.struct("*").alias("row"), "doc_id", signature("text")["node"].alias("node")
+    )
+    first = by_node.where("class_id = first_id").groupBy("class_id").agg(F.min("node").alias("node"))
+    chosen = rows.join(first, "node", "left").where("node IS NULL OR class_id = doc_id")
+    return kept.union(chosen.dropDuplicates(["doc_id", "node"]).select("row.*"))

@@ -154,3 +154,24 @@ def test_pages_lose_what_the_site_repeats(spark):
     assert {i: found[i] for i in range(4)} == {i: f"Unique {i} text & more of page {i}" for i in range(4)}
     assert found[10].endswith("T\none two\nthree") and found[11] == found[12] == "" and found[13] == "unclosed bold"
     assert page_text.extract_pages(pages.where("false")).count() == 0
+
+
+def test_one_document_of_each_class_stays(spark):
+    # Made-up texts: near copies, and different texts under one id.
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join([*words, "more"])
+    other = " ".join(reversed(words))
+    rows = [(1, " ".join(words), "a"), (2, near, "b"), (2, other, "c"), (2, other, "c"), (3, None, "d"), (3, "", "e"), (4, near, "f")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, node string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=lambda r: r[:1])[:2] == [rows[0], rows[2]]
+    assert [r[0] for r in sorted(kept)] == [1, 2, 3]
+
+
+def test_filters_keep_columns_named_like_their_own(spark, sf0001):
+    columns = {"_counts": F.lit("a"), "_score": F.lit("b"), "_judged": F.lit("c"), "row": F.lit("d")}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns(columns)
+    for keep in (quality_rules.keep_good, quality_model.keep_likely_good):
+        kept = keep(spark, docs, sf0001)
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select(*columns).distinct().collect()} == {("a", "b", "c", "d")}
