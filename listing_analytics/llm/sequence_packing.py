@@ -15,10 +15,13 @@ the best packing yet.  A best-fit packing comes first.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from listing_analytics.llm.corpus import documents, new_shared_dir
+from listing_analytics.llm.corpus import cut_lineage, documents, new_shared_dir
 from listing_analytics.llm.word_pieces import token_ids, vocabulary_path
 
 #: (lengths that share a sequence, largest first; number of such sequences)
@@ -26,6 +29,8 @@ Fillings = list[tuple[tuple[int, ...], int]]
 
 #: Fillings tried by the search; the best packing found by then holds.
 SEARCH_STEPS = 20_000
+#: Counts of pieces by length and part go to every executor up to so many rows, of 24 bytes each.
+BROADCAST_ROWS = 1_000_000
 
 
 def best_fits(counts: np.ndarray) -> np.ndarray:
@@ -74,6 +79,40 @@ def completions(counts: np.ndarray, space: int) -> list[tuple[int, ...]]:
     return chosen
 
 
+def undominated(pieces: list[int], at_hand: np.ndarray, room: int) -> bool:
+    """Whether no piece at hand could replace a piece, or two, and leave less room."""
+    replaced = {*pieces, *(a + b for i, a in enumerate(pieces) for b in pieces[i + 1 :])}
+    for total in replaced:
+        larger = np.searchsorted(at_hand, total, side="right")
+        if larger < len(at_hand) and at_hand[larger] <= total + room:
+            return False
+    return True
+
+
+def fillings(counts: np.ndarray, space: int):
+    """The undominated fillings of ``space``, one by one; None stands for one that is dominated.
+
+    Those of ``completions`` come first, the fullest of them at the head.
+    """
+    first = completions(counts, space)[::-1]
+    yield from first
+    left = counts.copy()
+
+    def extend(largest: int, room: int, pieces: list[int]):
+        at_hand = np.flatnonzero(left[: room + 1])
+        if not len(at_hand):
+            filling = tuple(pieces)
+            if filling not in first:
+                yield filling if undominated(pieces, np.flatnonzero(left), room) else None
+            return
+        for length in at_hand[at_hand <= largest][::-1].tolist():
+            left[length] -= 1
+            yield from extend(length, room - length, [*pieces, length])
+            left[length] += 1
+
+    yield from extend(space, space, [])
+
+
 def best_fit_packing(counts: np.ndarray, size: int) -> Fillings:
     """The largest piece left opens a sequence; the largest that fit complete it."""
     left, packing = counts.copy(), []
@@ -98,7 +137,7 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
     fewest = sum(times for _, times in best)
     least = -(-int(counts @ lengths) // size)
     path: Fillings = []
-    # Each level: counts before it, sequences before it, and fillings still to try, the fullest last.
+    # Each level: counts before it, sequences before it, and fillings still to try.
     levels = [(counts.copy(), 0, None)]
     while levels and fewest > least and steps:
         left, used, untried = levels.pop()
@@ -112,12 +151,14 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
         if untried is None:
             others = left.copy()
             others[largest] -= 1
-            untried = completions(others, size - largest)
-        if not untried:
+            untried = fillings(others, size - largest)
+        filling = next(untried, False)
+        if filling is False:
             continue
-        filling = untried.pop()
         steps -= 1
         levels.append((left, used, untried))
+        if filling is None:
+            continue
         taken = np.bincount((largest, *filling), minlength=len(counts))
         times = int((left[taken > 0] // taken[taken > 0]).min())
         path.append(((largest, *filling), times))
@@ -125,31 +166,49 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
     return best
 
 
-def pack(pieces: DataFrame, size: int, order: list[str], length: str = "length") -> DataFrame:
+def numbered_in_parts(pieces: DataFrame, size: int, length: str) -> DataFrame:
+    """``pieces`` with the task that made each (``_part``) and its ``_number`` among that task's pieces of its length."""
+
+    def number(batches):
+        part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
+        for batch in batches:
+            lengths = batch[length].to_numpy()
+            order = np.argsort(lengths, kind="stable")
+            counts = np.bincount(lengths, minlength=size + 1)
+            numbers = np.empty(len(lengths), dtype=np.int64)
+            numbers[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+            seen += counts
+            columns = [*batch.columns, pa.array(np.full(len(lengths), part)), pa.array(numbers)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_part", "_number"])
+
+    schema = StructType([*pieces.schema, StructField("_part", LongType()), StructField("_number", LongType())])
+    return pieces.mapInArrow(number, schema)
+
+
+def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has a row for each piece, of 1 to ``size`` tokens in column
-    ``length``; ``order`` names columns that tell pieces apart (pieces equal in
-    all of them are interchangeable).  Sequences hold no more than ``size``
-    tokens, without gaps.  Other columns pass through.
+    ``length``.  Sequences hold no more than ``size`` tokens, without gaps.  Other
+    columns pass through.
     """
     spark = pieces.sparkSession
-    # Pieces of one length may be a large part of all, so they are numbered in
-    # parts: a place within the part plus the pieces in the parts before it.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(*order), F.lit(parts))
-    # Read again from files, the counts need only the lengths.
+    # The numbers hold for the files that they are written in, whichever task wrote
+    # them.  Added to the pieces of the same length in earlier parts, they tell all
+    # pieces apart without moving any.
     folder = new_shared_dir(spark, "pieces")
-    pieces.withColumn("_part", part).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
-    by_part = pieces.groupBy(F.col(length).alias("_length"), F.col("_part").alias("_of_part")).agg(
-        F.count("*").alias("_rows")
+    numbered_in_parts(pieces, size, length).write.option("compression", "zstd").parquet(folder)
+    written = spark.read.parquet(folder)
+    by_part = cut_lineage(
+        written.groupBy(F.col(length).alias("_length"), F.col("_part").alias("_of_part")).agg(F.count("*").alias("_rows"))
     )
     before = by_part.select(
         "_length",
         "_of_part",
         (F.sum("_rows").over(Window.partitionBy("_length").orderBy("_of_part")) - F.col("_rows")).alias("_before"),
     )
+    if by_part.count() <= BROADCAST_ROWS:
+        before = F.broadcast(before)
     counts = np.zeros(size + 1, dtype=np.int64)
     for row in by_part.groupBy("_length").agg(F.sum("_rows").alias("n")).collect():  # at most ``size`` rows
         counts[row["_length"]] = row["n"]
@@ -165,23 +224,13 @@ def pack(pieces: DataFrame, size: int, order: list[str], length: str = "length")
     plan = spark.createDataFrame(
         places, "_of_length int, _first long, _end long, _sequence long, offset long"
     )
-    number = F.row_number().over(Window.partitionBy(length, "_part").orderBy(*order)) - 1
-    numbered = (
-        pieces.withColumn("_number", number)
-        .join(before, (F.col(length) == F.col("_length")) & (F.col("_part") == F.col("_of_part")))
-        .withColumn("_number", F.col("_number") + F.col("_before"))
-    )
+    number = F.col("_number") + F.col("_before")
     # The plan has a few thousand rows at most: each filling uses up a length.
-    placed = numbered.join(
-        F.broadcast(plan),
-        (F.col(length) == F.col("_of_length"))
-        & (F.col("_number") >= F.col("_first"))
-        & (F.col("_number") < F.col("_end")),
+    placed = written.join(before, (F.col(length) == F.col("_length")) & (F.col("_part") == F.col("_of_part"))).join(
+        F.broadcast(plan), (F.col(length) == F.col("_of_length")) & (number >= F.col("_first")) & (number < F.col("_end"))
     )
     return placed.select(
-        *[F.col(f"`{c}`") for c in pieces.columns if c != "_part"],
-        (F.col("_sequence") + F.col("_number") - F.col("_first")).alias("sequence_id"),
-        "offset",
+        *[F.col(f"`{c}`") for c in pieces.columns], (F.col("_sequence") + number - F.col("_first")).alias("sequence_id"), "offset"
     )
 
 
@@ -223,9 +272,10 @@ def pack_texts(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_pat
     pieces = cut_tokens(docs, ids("text"), end_id, size).select(
         "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids"
     )
-    packed = pack(pieces, size, ["doc_id", "piece", "ids", "start"])
+    packed = pack(pieces, size)
     folder = new_shared_dir(docs.sparkSession, "packed-sequences")
-    packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").write.parquet(folder)
+    in_order = packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    in_order.write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder).select(
         "doc_id", "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )

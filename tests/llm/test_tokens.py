@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 
@@ -125,3 +126,36 @@ def test_search_finds_the_fewest_sequences(lengths, fewest):
     packing = sequence_packing.search_packing(np.bincount(lengths, minlength=11).astype(np.int64), 10)
     assert sum(times for _, times in packing) == fewest
     assert Counter(length for filling, times in packing for length in filling * times) == Counter(lengths)
+
+
+def fewest_sequences(pieces: list[int], size: int) -> int:
+    """By trying every sequence for every piece."""
+    pieces, best = sorted(pieces, reverse=True), len(pieces)
+
+    def place(i: int, filled: list[int]) -> None:
+        nonlocal best
+        if len(filled) >= best:
+            return
+        if i == len(pieces):
+            best = len(filled)
+            return
+        for j in {fill: j for j, fill in enumerate(filled) if fill + pieces[i] <= size}.values():
+            filled[j] += pieces[i]
+            place(i + 1, filled)
+            filled[j] -= pieces[i]
+        place(i + 1, [*filled, pieces[i]])
+
+    place(0, [])
+    return best
+
+
+def test_search_equals_an_exhaustive_one():
+    draw = random.Random(6)
+    sets = [(100, [50, 45, 45, 40, 33, 30, 27, 20, 10])]
+    for _ in range(200):
+        size = draw.choice([10, 20, 50, 100])
+        sets.append((size, [draw.randint(1, size) for _ in range(draw.randint(1, 11))]))
+    for size, pieces in sets:
+        packing = sequence_packing.search_packing(np.bincount(pieces, minlength=size + 1).astype(np.int64), size)
+        assert all(sum(filling) <= size for filling, _ in packing)
+        assert sum(times for _, times in packing) == fewest_sequences(pieces, size)
