@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_analytics.functions.cleaning import parse_coordinate
-from listing_analytics.operators import clustering, estimates, export_lines, history, prices, snapshots, text_counts
+from listing_analytics.operators import (
+    clustering, estimates, export_lines, history, places, prices, snapshots, text_counts,
+)
 from listing_analytics.plans import exports_import, geo_segments, price_model, quarantine, reports, summary_tables
 from listing_analytics.session import dataset_tag, new_run_dir, output_dir
 from listing_analytics.sources import csv, tables, tsv
@@ -566,3 +569,26 @@ def suggest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     price_model.fit(tables.listings(spark, tables_dir)).save(saved)
     records = csv.ingest_listing_csv(tables.csv_files(spark, tables_dir))
     return price_model.suggest(records, PipelineModel.load(saved))
+
+
+# --- places ------------------------------------------------------------------------------
+
+def dense_listing_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's dense area; the table ``listing_areas`` has the size and average price of each."""
+    out = new_run_dir(spark, "listing_areas", dataset_tag(tables_dir))
+    places.dense_listing_areas(tables.listings(spark, tables_dir)).write.parquet(f"{out}/listings")
+    found = spark.read.parquet(f"{out}/listings")
+    areas = found.where("area IS NOT NULL").groupBy("area").agg(F.count("*").alias("listings"), F.avg("price").alias("avg_price"))
+    areas.write.parquet(f"{out}/areas")
+    register_parquet_table(spark, "listing_areas", "area BIGINT, listings BIGINT, avg_price DOUBLE", f"{out}/areas")
+    return found.drop("price")
+
+
+def relisted_homes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Homes that left and came back under a new listing id, with the former id."""
+    return places.relisted_homes(tables.listings(spark, tables_dir))
+
+
+def neighbourhood_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corners of a convex outline around each neighbourhood's listings."""
+    return places.neighbourhood_outlines(tables.listings(spark, tables_dir))
