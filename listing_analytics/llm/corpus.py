@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.session import ensure_checkpoint_dir, shared_dir
+from listing_analytics.session import cut_lineage, shared_dir
 from listing_analytics.sources.tables import read_table
 
 #: Python workers take texts in groups of about this many characters, so that
@@ -43,12 +43,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def new_shared_dir(spark: SparkSession, name: str) -> str:
     """A folder of this run alone, where every executor can read and write."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
