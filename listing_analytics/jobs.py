@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.cleaning import parse_coordinate
 from listing_analytics.operators import (
-    clustering, estimates, export_lines, history, places, prices, snapshots, text_counts,
+    clustering, estimates, export_lines, history, places, prices, similar, snapshots, text_counts, title_sets,
+)
+from listing_analytics.plans import (
+    exports_import, geo_segments, listing_map, price_model, price_sketches, quarantine, reports, summary_tables,
 )
-from listing_analytics.plans import exports_import, geo_segments, price_model, quarantine, reports, summary_tables
 from listing_analytics.session import dataset_tag, new_run_dir, output_dir
 from listing_analytics.sources import csv, tables, tsv
 from listing_analytics.sources.catalog import preview_table as preview
@@ -592,3 +594,39 @@ def relisted_homes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbourhood_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corners of a convex outline around each neighbourhood's listings."""
     return places.neighbourhood_outlines(tables.listings(spark, tables_dir))
+
+
+def listings_in_box(
+    spark: SparkSession, tables_dir: str, south: float = 45.00, north: float = 45.02, west: float = -12.54, east: float = -12.50
+) -> DataFrame:
+    """The current listings on a part of the map, from a table laid out by place."""
+    out = new_run_dir(spark, "listing_map", dataset_tag(tables_dir))
+    listing_map.write_map(tables.listings(spark, tables_dir), out)
+    return listing_map.listings_in_box(spark, out, south, north, west, east)
+
+
+def price_sketches_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile price of every month, neighbourhood, room type and level above them."""
+    out = new_run_dir(spark, "price_sketches", dataset_tag(tables_dir))
+    price_sketches.add_batch(tables.listings(spark, tables_dir), out)
+    return price_sketches.prices_by_level(spark, out)
+
+
+def frequent_title_word_sets(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Words that often stand together in titles, in any order."""
+    return title_sets.frequent_title_word_sets(tables.listing_lines(spark, tables_dir), min_share)
+
+
+def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most comparable listings of each one, by place and price."""
+    return similar.similar_listings(tables.listings(spark, tables_dir))
+
+
+def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of listings still on the site, by year of appearance and age in months."""
+    return history.listing_lifetimes(tables.listings(spark, tables_dir))
+
+
+def booked_nights_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked nights and host income per neighbourhood and month, estimated from new reviews."""
+    return estimates.booked_nights_by_neighbourhood(tables.listings(spark, tables_dir))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import text
 from listing_analytics.functions.arrays import explode_present
-from listing_analytics.functions.cleaning import parse_price
+from listing_analytics.functions.cleaning import is_finite, parse_price
+from listing_analytics.functions.dates import MICROS_PER_DAY, utc_month
 from listing_analytics.operators.ranking import top_k
+from listing_analytics.operators.snapshots import MONTH_SQL, PRICE_SQL
 
 # Relative standard deviation of the distinct-count sketches: 1%, so the
 # 5% bound sits five standard deviations away.
@@ -100,3 +102,48 @@ def title_terms_by_price_band(listings: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("band").orderBy(F.desc("count"), F.asc("unigram"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("band").cast("int"), F.col("rank").cast("int"), "unigram", "count")
+
+
+def booked_nights_by_neighbourhood(listings: DataFrame, review_rate: float = 0.5, stay: int = 3) -> DataFrame:
+    """``neighbourhood, month, listings, nights, income``: bookings estimated from growing review counts.
+
+    Each scrape of a listing counts once, in its latest correction.  A share
+    ``review_rate`` of guests leaves a review, and each stays ``stay`` nights or the
+    minimum, if longer; nights can't outnumber the days since the scrape before.
+    """
+    scrapes = listings.groupBy("listing_id", "scraped_at").agg(
+        F.max(F.struct("ingested_at", "number_of_reviews", "minimum_nights", "price", "neighbourhood")).alias("state")
+    )
+    in_order = Window.partitionBy("listing_id").orderBy("scraped_at")
+    followed = scrapes.select(
+        "*", F.lag("scraped_at").over(in_order).alias("since"), F.lag("state.number_of_reviews").over(in_order).alias("reviews")
+    ).where(F.col("since").isNotNull())
+    new_reviews = F.greatest(F.col("state.number_of_reviews") - F.col("reviews"), F.lit(0))
+    days = (F.unix_micros("scraped_at") - F.unix_micros("since")) / F.lit(float(MICROS_PER_DAY))
+    nights = F.least(new_reviews / F.lit(review_rate) * F.greatest(F.lit(stay), F.col("state.minimum_nights")), days)
+    price = parse_price("state.price")
+    estimated = followed.select(
+        "listing_id", "state.neighbourhood", utc_month("scraped_at").alias("month"), nights.alias("nights"),
+        F.when(is_finite(price), price.cast("double")).otherwise(0.0).alias("price"),
+    )
+    # A listing can be scraped twice in a month, so its months are put together first.
+    by_listing = estimated.groupBy("neighbourhood", "month", "listing_id").agg(
+        F.sum("nights").alias("nights"), F.sum(F.col("nights") * F.col("price")).alias("income")
+    )
+    return by_listing.groupBy("neighbourhood", "month").agg(
+        F.count("*").alias("listings"), F.sum("nights").alias("nights"), F.sum("income").alias("income")
+    )
+
+
+BOOKED_NIGHTS_BY_NEIGHBOURHOOD_SQL = (
+    "WITH s AS (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY listing_id, scraped_at ORDER BY ingested_at DESC, "
+    "number_of_reviews DESC, minimum_nights DESC NULLS LAST, price DESC NULLS LAST, neighbourhood DESC) = 1), "
+    "f AS (SELECT *, lag(scraped_at) OVER w AS since, lag(number_of_reviews) OVER w AS reviews FROM s "
+    "WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)), "
+    "n AS (SELECT listing_id, neighbourhood, " + MONTH_SQL.format(x="scraped_at") + " AS month, "
+    "least(greatest(number_of_reviews - reviews, 0) / 0.5 * greatest(3, coalesce(minimum_nights, 3)), "
+    "(epoch_us(scraped_at) - epoch_us(since)) / 86400000000.0) AS nights, " + PRICE_SQL.format(x="price") + " AS price "
+    "FROM f WHERE since IS NOT NULL) "
+    "SELECT neighbourhood, month, count(DISTINCT listing_id) AS listings, sum(nights) AS nights, "
+    "sum(nights * CASE WHEN isfinite(price) THEN CAST(price AS DOUBLE) ELSE 0 END) AS income FROM n GROUP BY ALL"
+)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 import re
 from collections import Counter
 
@@ -71,10 +73,9 @@ def test_areas_equal_a_plain_clustering(spark, data_root, folder, radius, least)
     assert {r["listing_id"]: (r["core"], r["area"]) for r in found} == plain_areas(points, radius, least)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_relisted_homes_equal_a_comparison_of_all_pairs(spark, data_root, folder):
-    rows = tables.listings(spark, f"{data_root}/{folder}").collect()
-    homes, seen = [], {}
+def plain_relistings(rows) -> dict:
+    """Every listing compared with every other of its room type."""
+    seen, by_type, found = {}, {}, {}
     for row in rows:
         first, last = seen.get(row["listing_id"], (row["scraped_at"], row["scraped_at"]))
         seen[row["listing_id"]] = min(first, row["scraped_at"]), max(last, row["scraped_at"])
@@ -82,25 +83,40 @@ def test_relisted_homes_equal_a_comparison_of_all_pairs(spark, data_root, folder
         name = re.sub(r"[!-/:-@\[-`{-~]", " ", row["name"] or "")
         words = set(re.sub("[^a-zA-Z0-9 ]", "", name).lower().split())
         if words and located(row):
-            homes.append((i, *seen[i], row["room_type"], *located(row), words))
-    expected = {}
-    by_type = {}
-    for home in homes:
-        by_type.setdefault(home[3], []).append(home)
-    for i, first, _, kind, x, y, words in homes:
-        best = max(
-            (
-                (len(words & w) / len(words | w), last, -j)
-                for j, _, last, _, a, b, w in by_type[kind]
+            by_type.setdefault(row["room_type"], []).append((i, *seen[i], *located(row), words))
+    for homes in by_type.values():
+        for i, first, _, x, y, words in homes:
+            former = [
+                (len(words & w) / len(words | w), last, -j) for j, _, last, a, b, w in homes
                 if last < first and (x - a) ** 2 + (y - b) ** 2 <= 300**2 and len(words & w) >= 0.6 * len(words | w)
-            ),
-            default=None,
-        )
-        if best:
-            expected[i] = -best[2], best[0]
+            ]
+            if former:
+                found[i] = -max(former)[2], max(former)[0]
+    return found
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_relisted_homes_of_tables(spark, data_root, folder):
+    expected = plain_relistings(tables.listings(spark, f"{data_root}/{folder}").collect())
     found = jobs.relisted_homes(spark, f"{data_root}/{folder}").collect()
-    assert {r["listing_id"]: (r["former_id"], r["similarity"]) for r in found} == expected
-    assert len(found) == len(expected)
+    assert sorted((r["listing_id"], (r["former_id"], r["similarity"])) for r in found) == sorted(expected.items())
+
+
+def test_relisted_homes_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(8)
+    rows = []
+    for i in range(600):  # made-up homes: few places and words, so that many resemble each other
+        title = " ".join(draw.choices(["Sunny", "flat", "near", "the", "sea", "old", "loft", "quiet!"], k=draw.randint(0, 6)))
+        place = f"{45 + draw.randrange(12) / 1000}", f"{-12 - draw.randrange(12) / 1000}"
+        for _ in range(draw.randint(1, 2)):
+            time = dt.datetime(2024, 1, 1) + dt.timedelta(days=draw.randrange(25))
+            rows.append((i, time, time, title or None, *place, draw.choice(["Private room", "Hotel room"])))
+    columns = "listing_id long, scraped_at timestamp, ingested_at timestamp, name string, latitude string, longitude string, room_type string"
+    homes = spark.createDataFrame(rows, columns)
+    expected = plain_relistings(homes.collect())
+    found = places.relisted_homes(homes).collect()
+    assert sorted((r["listing_id"], (r["former_id"], r["similarity"])) for r in found) == sorted(expected.items())
+    assert len(expected) > 50
 
 
 def test_relisting_of_many_equal_titles(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from listing_analytics import jobs
 from listing_analytics.__main__ import main
-from listing_analytics.operators import history, prices, snapshots, text_counts
+from listing_analytics.operators import estimates, history, prices, snapshots, text_counts
 from listing_analytics.plans import exports_import, snapshot_archive
 from listing_analytics.sources import tables
 
@@ -22,6 +22,8 @@ SQL = [
     (jobs.price_vs_nearby, prices.PRICE_VS_NEARBY_SQL),
     (jobs.title_collocations, text_counts.TITLE_COLLOCATIONS_SQL),
     (jobs.listing_history, history.LISTING_HISTORY_SQL),
+    (jobs.listing_lifetimes, history.LISTING_LIFETIMES_SQL),
+    (jobs.booked_nights_by_neighbourhood, estimates.BOOKED_NIGHTS_BY_NEIGHBOURHOOD_SQL),
 ]
 
 
