@@ -167,22 +167,29 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
 
 
 def numbered_in_parts(pieces: DataFrame, size: int, length: str) -> DataFrame:
-    """``pieces`` with the task that made each (``_part``) and its ``_number`` among that task's pieces of its length."""
-
-    def number(batches):
-        part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
-        for batch in batches:
-            lengths = batch[length].to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            counts = np.bincount(lengths, minlength=size + 1)
-            numbers = np.empty(len(lengths), dtype=np.int64)
-            numbers[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
-            seen += counts
-            columns = [*batch.columns, pa.array(np.full(len(lengths), part)), pa.array(numbers)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_part", "_number"])
-
-    schema = StructType([*pieces.schema, StructField("_part", LongType()), StructField("_number", LongType())])
-    return pieces.mapInArrow(number, schema)
+    """``pieces`` with the task that made each (``_part``) and its ``_number`` among that task's pieces of its length.
+
+    Only the lengths go to Python, not the pieces.
+    """
+    seen, attempt = np.zeros(size + 1, dtype=np.int64), [None]
+
+    @F.arrow_udf(StructType([StructField("_part", LongType()), StructField("_number", LongType())]))
+    def number(column: pa.Array) -> pa.Array:
+        task = TaskContext.get()
+        if attempt[0] != task.taskAttemptId():
+            attempt[0] = task.taskAttemptId()
+            seen[:] = 0
+        lengths = column.to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        counts = np.bincount(lengths, minlength=size + 1)
+        numbers = np.empty(len(lengths), dtype=np.int64)
+        numbers[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+        np.add(seen, counts, out=seen)
+        parts = pa.array(np.full(len(lengths), task.partitionId()))
+        return pa.StructArray.from_arrays([parts, pa.array(numbers)], names=["_part", "_number"])
+
+    others = [F.col(f"`{c}`") for c in pieces.columns]
+    return pieces.select(*others, number.asNondeterministic()(length).alias("_place")).select(*others, "_place.*")
 
 
 def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.corpus import in_groups
+from listing_analytics.llm.corpus import in_groups, text_groups
 
 LETTER = "A-Za-zªµºÀ-ÖØ-öø-ſ"
 NUMBER = "0-9²³¹¼-¾"
@@ -143,6 +143,7 @@ def token_ids(spark: SparkSession, tokenizer_path: str):
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = loaded(WordIds, vocabulary.value)
-        return pa.array(encoder.results([t or "" for t in texts.to_pylist()]), pa.binary())
+        found = [pa.array(encoder.results(group), pa.binary()) for group in text_groups(texts)]
+        return pa.concat_arrays([pa.array([], pa.binary()), *found])
 
     return ids
