@@ -155,4 +155,4 @@ def keep_likely_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     out of ``docs``.
     """
     model = fit_from_labels(documents(spark, tables_dir), corpus_table(spark, tables_dir, "labels"))
-    return score(docs.select(F.struct("*").alias("row"), "text"), model).where("_score >= 0.5").select("row.*")
+    return score(docs.select(F.struct("*").alias("row")), model, "row.text").where("_score >= 0.5").select("row.*")

@@ -158,4 +158,4 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     The rules are learned from all labelled documents of the corpus.
     """
     rules = learn_from_labels(documents(spark, tables_dir), corpus_table(spark, tables_dir, "labels"))
-    return judge(docs.select(F.struct("*").alias("row"), "text"), rules).where("_judged.kept").select("row.*")
+    return judge(docs.select(F.struct("*").alias("row")), rules, "row.text").where("_judged.kept").select("row.*")

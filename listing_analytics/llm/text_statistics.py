@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from listing_analytics.llm.corpus import in_groups
+from listing_analytics.llm.corpus import text_groups
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SYMBOLS = "#*$%&|<>"
@@ -61,7 +61,7 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 def count_columns(texts: pa.Array) -> dict[str, list[int]]:
     """The values of COUNTS for each text, a missing one being empty."""
-    rows = [text_counts(text) for group in in_groups([t or "" for t in texts.to_pylist()]) for text in group]
+    rows = [text_counts(text) for group in text_groups(texts) for text in group]
     return dict(zip(COUNTS, zip(*rows) if rows else [[] for _ in COUNTS]))
 
 
