@@ -14,15 +14,17 @@ the best packing yet.  A best-fit packing comes first.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
-from listing_analytics.llm.corpus import cut_lineage, documents, new_shared_dir
-from listing_analytics.llm.word_pieces import token_ids, vocabulary_path
+from listing_analytics.llm.corpus import cut_lineage, documents, new_shared_dir, text_groups
+from listing_analytics.llm.word_pieces import ShortWordIds, WordIds, loaded, share_file, vocabulary_path
 
 #: (lengths that share a sequence, largest first; number of such sequences)
 Fillings = list[tuple[tuple[int, ...], int]]
@@ -166,48 +168,38 @@ def search_packing(counts: np.ndarray, size: int, steps: int = SEARCH_STEPS) ->
     return best
 
 
-def numbered_in_parts(pieces: DataFrame, size: int, length: str) -> DataFrame:
-    """``pieces`` with the task that made each (``_part``) and its ``_number`` among that task's pieces of its length.
+class PieceNumbers:
+    """Numbers pieces of equal length from 0, in the order in which they come."""
 
-    Only the lengths go to Python, not the pieces.
-    """
-    seen, attempt = np.zeros(size + 1, dtype=np.int64), [None]
-
-    @F.arrow_udf(StructType([StructField("_part", LongType()), StructField("_number", LongType())]))
-    def number(column: pa.Array) -> pa.Array:
-        task = TaskContext.get()
-        if attempt[0] != task.taskAttemptId():
-            attempt[0] = task.taskAttemptId()
-            seen[:] = 0
-        lengths = column.to_numpy()
+    def __init__(self, size: int):
+        self.seen = np.zeros(size + 1, dtype=np.int64)
+
+    def __call__(self, lengths: np.ndarray) -> np.ndarray:
         order = np.argsort(lengths, kind="stable")
-        counts = np.bincount(lengths, minlength=size + 1)
+        counts = np.bincount(lengths, minlength=len(self.seen))
         numbers = np.empty(len(lengths), dtype=np.int64)
-        numbers[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
-        np.add(seen, counts, out=seen)
-        parts = pa.array(np.full(len(lengths), task.partitionId()))
-        return pa.StructArray.from_arrays([parts, pa.array(numbers)], names=["_part", "_number"])
-
-    others = [F.col(f"`{c}`") for c in pieces.columns]
-    return pieces.select(*others, number.asNondeterministic()(length).alias("_place")).select(*others, "_place.*")
+        numbers[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts - self.seen, counts)
+        self.seen += counts
+        return numbers
 
 
-def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, size: int) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has a row for each piece, of 1 to ``size`` tokens in column
-    ``length``.  Sequences hold no more than ``size`` tokens, without gaps.  Other
-    columns pass through.
+    ``length``.  ``_part`` is the task that made it and ``_number`` its
+    ``PieceNumbers`` there.  Sequences hold no more than ``size`` tokens, without
+    gaps.  Other columns pass through.
     """
     spark = pieces.sparkSession
     # The numbers hold for the files that they are written in, whichever task wrote
     # them.  Added to the pieces of the same length in earlier parts, they tell all
     # pieces apart without moving any.
     folder = new_shared_dir(spark, "pieces")
-    numbered_in_parts(pieces, size, length).write.option("compression", "zstd").parquet(folder)
+    pieces.write.option("compression", "zstd").parquet(folder)
     written = spark.read.parquet(folder)
     by_part = cut_lineage(
-        written.groupBy(F.col(length).alias("_length"), F.col("_part").alias("_of_part")).agg(F.count("*").alias("_rows"))
+        written.groupBy(F.col("length").alias("_length"), F.col("_part").alias("_of_part")).agg(F.count("*").alias("_rows"))
     )
     before = by_part.select(
         "_length",
@@ -233,58 +225,90 @@ def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     )
     number = F.col("_number") + F.col("_before")
     # The plan has a few thousand rows at most: each filling uses up a length.
-    placed = written.join(before, (F.col(length) == F.col("_length")) & (F.col("_part") == F.col("_of_part"))).join(
-        F.broadcast(plan), (F.col(length) == F.col("_of_length")) & (number >= F.col("_first")) & (number < F.col("_end"))
+    placed = written.join(before, (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_of_part"))).join(
+        F.broadcast(plan), (F.col("length") == F.col("_of_length")) & (number >= F.col("_first")) & (number < F.col("_end"))
     )
     return placed.select(
-        *[F.col(f"`{c}`") for c in pieces.columns], (F.col("_sequence") + number - F.col("_first")).alias("sequence_id"), "offset"
+        *[c for c in pieces.columns if c not in ("_part", "_number")],
+        (F.col("_sequence") + number - F.col("_first")).alias("sequence_id"),
+        "offset",
     )
 
 
-def cut_tokens(documents: DataFrame, ids: Column, end_id: int, size: int) -> DataFrame:
+def cut_texts(docs: DataFrame, tokenizer_path: str, end_id: int, size: int) -> DataFrame:
     """Pieces of each document's ids and ``end_id``, of at most ``size`` tokens.
 
     Only documents longer than ``size`` are cut; the first piece is then the
     shorter one.  Columns: ``doc_id``, ``piece`` (from 0), ``start`` (tokens of
-    the document before it), ``length`` and ``ids``, which holds little-endian
-    unsigned 32-bit integers.
+    the document before it), ``length``, ``ids`` (little-endian unsigned integers
+    of 16 bits, or of 32 if the vocabulary needs them), ``_part`` and ``_number``
+    (as ``pack`` takes them).
     """
-    end = end_id.to_bytes(4, "little")
-    whole = documents.select("doc_id", F.concat(ids, F.lit(end)).alias("ids"))
-    tokens = F.octet_length("ids") / 4
-    cut = whole.withColumn("tokens", tokens.cast("int")).select(
-        "doc_id", "ids", "tokens", F.explode(F.sequence(F.lit(0), F.ceil(F.col("tokens") / size).cast("int") - 1)).alias("piece")
-    )
-    first = F.pmod(F.col("tokens") - 1, F.lit(size)) + 1
-    start = F.when(F.col("piece") == 0, 0).otherwise(first + (F.col("piece") - 1) * size)
-    length = F.when(F.col("piece") == 0, first).otherwise(size)
-    return cut.select("doc_id", "ids", "piece", start.alias("start"), length.alias("length")).select(
-        "doc_id",
-        "piece",
-        F.col("start").cast("long").alias("start"),
-        "length",
-        F.substring("ids", F.col("start") * 4 + 1, F.col("length") * 4).alias("ids"),
+    vocabulary = share_file(docs.sparkSession, tokenizer_path)
+    largest = max(end_id, *loaded(WordIds, vocabulary.value).tokenizer.get_vocab().values())
+    kind = ShortWordIds if largest < 1 << 16 else WordIds
+    end = end_id.to_bytes(kind.width, "little")
+
+    def cut(batches):
+        encoder, number = loaded(kind, vocabulary.value), PieceNumbers(size)
+        part = TaskContext.get().partitionId()
+        for batch in batches:
+            done = 0
+            for texts in text_groups(batch["text"]):
+                found = encoder.results(texts)
+                tokens = np.array([len(ids) // kind.width + 1 for ids in found])
+                pieces = -(-tokens // size)
+                owner = np.repeat(np.arange(len(texts)), pieces)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                first = ((tokens - 1) % size + 1)[owner]
+                length = np.where(piece == 0, first, size)
+                # The pieces tile the ids of the whole group, so their ends are all it takes to cut it.
+                ends = (np.cumsum([0, *length]) * kind.width).astype(np.int32)
+                ids = pa.py_buffer(b"".join([ids for own in found for ids in (own, end)]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].take(pa.array(owner + done)),
+                        pa.array(piece, pa.int32()),
+                        pa.array(np.where(piece == 0, 0, first + (piece - 1) * size), pa.int64()),
+                        pa.array(length, pa.int64()),
+                        pa.BinaryArray.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), ids]),
+                        pa.array(np.full(len(owner), part), pa.int32()),
+                        pa.array(number(length), pa.int64()),
+                    ],
+                    names=["doc_id", "piece", "start", "length", "ids", "_part", "_number"],
+                )
+                done += len(texts)
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {doc_id}, piece int, start long, length long, ids binary, _part int, _number long"
     )
 
 
+@F.arrow_udf(LongType())
+def checksum(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """The crc32 of ids, held in 16 or 32 bits, as 32-bit integers."""
+    found = []
+    for own, n in zip(ids, length.to_pylist()):
+        own = own.as_buffer()
+        found.append(zlib.crc32(np.frombuffer(own, f"<u{len(own) // n}").astype("<u4")))
+    return pa.array(found, pa.int64())
+
+
 def pack_texts(docs: DataFrame, size: int = 1024, end_id: int = 2, tokenizer_path: str | None = None) -> DataFrame:
     """Write the documents of ``docs`` as packed sequences and return the written pieces.
 
     The pieces of a sequence stand together, in the order of their offsets.  A
     missing text is empty and takes one token, the end id.  Returns ``doc_id``,
-    ``piece``, ``start``, ``length``, ``ids`` (as ``cut_tokens``), ``ids_crc32``,
-    ``sequence_id``, ``offset``.
+    ``piece``, ``start``, ``length``, ``ids`` (as ``cut_texts``), ``ids_crc32`` (of
+    the ids as 32-bit integers), ``sequence_id``, ``offset``.
     """
-    ids = token_ids(docs.sparkSession, tokenizer_path or vocabulary_path("byte_bpe_50k.json"))
-    pieces = cut_tokens(docs, ids("text"), end_id, size).select(
-        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids"
-    )
-    packed = pack(pieces, size)
+    packed = pack(cut_texts(docs, tokenizer_path or vocabulary_path("byte_bpe_50k.json"), end_id, size), size)
     folder = new_shared_dir(docs.sparkSession, "packed-sequences")
     in_order = packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
     in_order.write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder).select(
-        "doc_id", "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids", checksum("ids", "length").alias("ids_crc32"), "sequence_id", "offset"
     )
 
 

@@ -18,12 +18,10 @@ import re
 import struct
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from listing_analytics.llm.corpus import in_groups, text_groups
+from listing_analytics.llm.corpus import in_groups
 
 LETTER = "A-Za-zªµºÀ-ÖØ-öø-ſ"
 NUMBER = "0-9²³¹¼-¾"
@@ -104,9 +102,11 @@ class ByWord:
 class WordIds(ByWord):
     """Ids of texts, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them.
 
-    Each result holds little-endian unsigned 32-bit integers.
+    Each result holds little-endian unsigned integers of ``width`` bytes.
     """
 
+    width = 4
+
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -124,7 +124,8 @@ class WordIds(ByWord):
 
     def ids_of(self, tokenizer, texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
+        code = "I" if self.width == 4 else "H"
+        return [struct.pack(f"<{len(e)}{code}", *e.ids) for e in found]
 
     def join(self, results) -> bytes:
         return b"".join(results)
@@ -133,17 +134,7 @@ class WordIds(ByWord):
         return self.ids_of(self.tokenizer, [text])[0]
 
 
-def token_ids(spark: SparkSession, tokenizer_path: str):
-    """A column function: text to its ids as little-endian unsigned 32-bit integers.
-
-    A missing text has no ids.  Texts are encoded whole, in Arrow batches.
-    """
-    vocabulary = share_file(spark, tokenizer_path)
-
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = loaded(WordIds, vocabulary.value)
-        found = [pa.array(encoder.results(group), pa.binary()) for group in text_groups(texts)]
-        return pa.concat_arrays([pa.array([], pa.binary()), *found])
+class ShortWordIds(WordIds):
+    """Ids in 16 bits, for vocabularies of up to 65,536 entries."""
 
-    return ids
+    width = 2

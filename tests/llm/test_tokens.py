@@ -114,10 +114,12 @@ def test_packing_places_every_token_once(spark, docs, no_docs):
     sizes = [len(tokenizer.encode(r["text"] or "", add_special_tokens=False)) + 1 for r in docs.collect()]
     assert sum(ends.values()) == sum(sizes)
     assert len(packed) == sum(-(-n // 1024) for n in sizes)
-    written = Counter(i for r in packed for i in np.frombuffer(r["ids"], "<u4").tolist())
+    written = Counter(i for r in packed for i in np.frombuffer(r["ids"], "<u2").tolist())
     expected = [i for r in docs.collect() for i in (*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 2)]
     assert written == Counter(expected)
-    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in packed)
+    for r in packed:
+        ids = np.frombuffer(r["ids"], "<u2")
+        assert len(ids) == r["length"] and zlib.crc32(ids.astype("<u4")) == r["ids_crc32"]
     assert sequence_packing.pack_texts(no_docs).count() == 0
 
 
