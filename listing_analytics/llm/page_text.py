@@ -2,48 +2,69 @@
 
 Markup tells most of it: text in menus, footers, forms and the like goes, text
 in an ``article`` or ``main`` element stays.  Where markup is silent, a site
-gives itself away by repetition.  The words of a host's pages are laid end to
-end and their suffixes sorted by the first words; runs that start suffixes of
-several pages are the host's boilerplate, and blocks they cover go too.
+gives itself away by repetition.  There the words of a page are one stream, and
+the suffixes of all streams of a host are brought together by their first
+``RUN`` words.  Those that start suffixes of different pages are the host's
+boilerplate; blocks that such runs cover go too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from listing_analytics.llm.corpus import corpus_table, cut_lineage
+from listing_analytics.llm.corpus import corpus_table, new_shared_dir, text_groups
 
-#: Words that a repeated run has at least; a power of two.
+#: Words that a repeated run has at least.
 RUN = 8
-#: Characters of html that one task compares; larger hosts are split by page.
-HOST_PART = 8_000_000
-#: Hosts above that size that may be sent to every executor, at about a hundred bytes each.
-BROADCAST_HOSTS = 200_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr br".split()
 )
-#: Elements whose end tags are often left out; they never hold a region open.
-LOOSE = set("p li dt dd tr td th thead tbody tfoot option".split())
+#: Elements whose end tags are often left out, and the tags that end them when they start; a ``p`` ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr", "thead", "tbody", "tfoot"})
+ENDED_BY |= dict.fromkeys(["tr", "thead", "tbody", "tfoot"], {"thead", "tbody", "tfoot"})
+ENDED_BY["tr"] = ENDED_BY["tr"] | {"tr"}
 OUTSIDE = set(
-    "head nav footer aside form script style noscript template iframe object svg button select textarea dialog".split()
+    "head title nav footer aside form script style noscript template iframe object svg button select textarea dialog".split()
 )
 MAIN = {"article", "main"}
-#: Words in class, id or role that mark what is not article text.
+#: Names in class, id or role that mark what is not article text.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent notice"
     " notices alert menu navbar nav navigation breadcrumb breadcrumbs sidebar footer comment comments replies related"
     " share sharing social newsletter subscribe popup modal complementary contentinfo search".split()
 )
-NAME = re.compile("[a-z]+")
+#: Words that only say how the named part is laid out, as in ``comments-list``.
+LAYOUT = set("area bar block body bottom box button buttons container inner item items left link links list outer panel"
+             " right section slot top unit widget wrap wrapper".split())
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+
+def names_an_aside(value: str) -> bool:
+    """Whether one of the names in an attribute is that of a part outside the article.
+
+    The last word of a name says what it is: ``user-comments`` are comments, but
+    ``search-engines`` are no search.
+    """
+    for name in value.split():
+        words = NAME_WORD.findall(name)
+        while len(words) > 1 and words[-1].lower() in LAYOUT:
+            words.pop()
+        if words and words[-1].lower() in ASIDE_NAMES:
+            return True
+    return False
 
 
 class Blocks(HTMLParser):
@@ -51,33 +72,56 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, outside the article, inside a main element
+        self.open: list[tuple[str, bool, bool]] = []  # tag; outside the article and inside a main element, before it
+        self.times = Counter()  # of each tag in ``open``
         self.outside = self.main = False
         self.parts: list[str] = []
-        self.found: list[tuple[str, bool, bool]] = []
+        self.found: list[tuple[str, bool]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
-        if text:
-            self.found.append((text, self.outside, self.main))
+        if text and not self.outside:
+            self.found.append((text, self.main))
+
+    def leave(self, depth: int) -> None:
+        """End the open element at ``depth`` and all within it."""
+        _, self.outside, self.main = self.open[depth]
+        self.times.subtract(tag for tag, _, _ in self.open[depth:])
+        del self.open[depth:]
+
+    def end_unclosed(self, tag: str) -> None:
+        """End the elements that a start of ``tag`` ends without an end tag."""
+        depth = len(self.open) - 1
+        while depth >= 0:
+            last = self.open[depth][0]
+            if last == "p" or tag in ENDED_BY.get(last, ()):
+                self.leave(depth)
+            elif last not in INLINE:
+                return
+            depth -= 1
 
     def handle_starttag(self, tag: str, attributes) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self.end_block()
-        if tag in VOID or tag in LOOSE:
+            self.end_unclosed(tag)
+        if tag in VOID:
             return
         outside = tag in OUTSIDE or (tag == "header" and not self.main)
-        for name, value in attributes:
-            if name == "hidden" or (name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(NAME.findall((value or "").lower()))):
-                outside = outside or tag not in (*MAIN, "html", "body")
-        if tag in INLINE and not outside:
-            return
+        if tag not in (*MAIN, "html", "body"):
+            outside = outside or any(
+                name == "hidden" or (name in ("class", "id", "role") and names_an_aside(value or ""))
+                for name, value in attributes
+            )
         if tag in INLINE:
-            self.end_block()
+            if not outside and not self.times[tag]:
+                return  # only those in a marked one of their kind matter, to find its end
+            if outside:
+                self.end_block()
         self.open.append((tag, self.outside, self.main))
+        self.times[tag] += 1
         self.outside = self.outside or outside
         self.main = self.main or tag in MAIN
 
@@ -90,19 +134,17 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self.end_block()
-                _, self.outside, self.main = self.open[depth]
-                del self.open[depth:]
-                return
+        if self.times[tag]:
+            depth = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag)
+            self.end_block()
+            self.leave(depth)
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks: text, whether markup puts it outside the article, and whether in a main element."""
+def page_blocks(html: str) -> list[tuple[str, bool]]:
+    """The blocks that markup does not put outside the article: text, and whether in a main element."""
     parser = Blocks()
     parser.feed(html)
     parser.close()
@@ -110,81 +152,89 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool]]:
     return parser.found
 
 
-def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which words lie in a run of ``run`` words that occurs on more than one page.
-
-    Ranks of suffixes by their first 1, 2, 4... words (prefix doubling) stop at
-    ``run`` words: no more is needed to tell repeated runs.
-    """
-    rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
-    length = 1
-    while length < run:
-        after = np.full(len(rank), -1, dtype=np.int64)
-        after[:-length] = rank[length:]
-        rank = np.unique(rank * (len(rank) + 1) + after + 1, return_inverse=True)[1].astype(np.int64)
-        length *= 2
-    whole = np.zeros(len(words), dtype=bool)  # runs that end on the page where they start
-    whole[: len(words) - run + 1] = page[: len(words) - run + 1] == page[run - 1:]
-    suffixes = np.lexsort((page, rank))
-    first = np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
-    last = np.append(first[1:], len(suffixes)) - 1
-    several = np.zeros(rank.max() + 1, dtype=bool)
-    several[rank[suffixes[first]]] = page[suffixes[first]] != page[suffixes[last]]
-    starts = several[rank] & whole
-    depth = np.cumsum(starts)
-    depth[run:] -= depth[:-run].copy()
-    return depth > 0
-
-
-def main_texts(page_ids: list, pages: list[str]) -> list[str]:
-    """The main text of each page of one host: kept blocks, one a line."""
-    blocks = [page_blocks(html) for html in pages]
-    numbers: dict[str, int] = {}
-    words, owners, sizes = [], [], []
-    of_page = {page: i for i, page in enumerate(dict.fromkeys(page_ids))}
-    for page, found in zip(page_ids, blocks):
-        for text, _, _ in found:
-            own = [numbers.setdefault(w, len(numbers)) for w in text.split()]
-            words += own
-            sizes.append(len(own))
-            owners += [of_page[page]] * len(own)
+def run_keys(words: list[str]) -> np.ndarray:
+    """A hash of the first ``RUN`` words of each suffix that has so many."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    keys = np.zeros(max(0, len(words) - RUN + 1), dtype=np.uint64)
+    for i in range(RUN):
+        keys = (keys ^ hashes[i : i + len(keys)]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys.view(np.int64)
+
+
+def undecided_words(blocks: list[tuple[str, bool]]) -> list[str]:
+    return [word for text, main in blocks if not main for word in text.split()]
+
+
+@F.arrow_udf(StructType([StructField("stream", LongType()), StructField("runs", ArrayType(LongType()))]))
+def page_runs(html: pa.Array) -> pa.Array:
+    """The runs of a page's undecided words, and a hash of all these words."""
+    streams, runs = [], []
+    for group in text_groups(html):
+        for page in group:
+            words = undecided_words(page_blocks(page))
+            streams.append(xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63))
+            runs.append(np.unique(run_keys(words)))
+    return pa.StructArray.from_arrays(
+        [pa.array(streams, pa.int64()), pa.array(runs, pa.list_(pa.int64()))], names=["stream", "runs"]
+    )
+
+
+def main_text(html: str, boilerplate: np.ndarray) -> str:
+    """The blocks of a page less those that runs of ``boilerplate`` cover by more than half, one a line."""
+    blocks = page_blocks(html)
+    if not len(boilerplate):
+        return "\n".join(text for text, _ in blocks)
+    words = undecided_words(blocks)
     covered = np.zeros(len(words), dtype=bool)
-    if len(words) >= RUN:
-        covered = repeated(np.array(words), np.array(owners))
-    ends = np.cumsum(sizes, dtype=np.int64)
-    hits = np.append(0, np.cumsum(covered))
-    common = iter((2 * (hits[ends] - hits[ends - sizes]) > sizes).tolist() if sizes else [])
-    out = []
-    for found in blocks:
-        marked = [(text, main, next(common), outside) for text, outside, main in found]
-        inside = [(text, main or not repeats) for text, main, repeats, outside in marked if not outside]
-        # A page that would lose everything is a copy of another, not boilerplate.
-        out.append("\n".join([text for text, keep in inside if keep] or [text for text, _ in inside]))
-    return out
+    for start in np.flatnonzero(np.isin(run_keys(words), boilerplate)):
+        covered[start : start + RUN] = True
+    kept, place = [], 0
+    for text, main in blocks:
+        if not main:
+            size = len(text.split())
+            place += size
+            if 2 * int(covered[place - size : place].sum()) > size:
+                continue
+        kept.append(text)
+    return "\n".join(kept)
+
+
+@F.arrow_udf(StringType())
+def main_texts(html: pa.Array, boilerplate: pa.Array) -> pa.Array:
+    found, done = [pa.array([], pa.string())], 0
+    for group in text_groups(html):
+        runs = boilerplate.slice(done, len(group)).to_pylist()
+        found.append(pa.array([main_text(page, np.array(r or [], np.int64)) for page, r in zip(group, runs)], pa.string()))
+        done += len(group)
+    return pa.concat_arrays(found)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row; a page without text, or without html, has an empty one.
 
-    Pages without a url count as one host.  Repeated rows do not make a text boilerplate.
+    Pages without a url count as one host.  Copies of a page do not make its text
+    boilerplate; a page with nothing but what other pages of its host repeat has an
+    empty text.
     """
+    spark = pages.sparkSession
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://([^/?#]*)", 1)
-    named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    sizes = named.groupBy("host").agg(F.sum(F.length("html")).alias("size"))
-    large = cut_lineage(sizes.where(F.col("size") > HOST_PART).withColumn("parts", F.ceil(F.col("size") / HOST_PART)))
-    # Few hosts need splitting; if they are many all the same, the pages are shuffled to them.
-    if large.count() <= BROADCAST_HOSTS:
-        large = F.broadcast(large)
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    grouped = named.join(large.select("host", "parts"), "host", "left").withColumn("site", F.xxhash64("host", part))
-
-    def texts(host_part: pa.Table) -> pa.Table:
-        found = main_texts(host_part["page_id"].to_pylist(), host_part["html"].to_pylist())
-        return pa.table(
-            {"page_id": host_part["page_id"], "url": host_part["url"], "text": pa.array(found, pa.string())}
-        )
-
-    return grouped.groupBy("site").applyInArrow(texts, "page_id bigint, url string, text string")
+    key = F.xxhash64("page_id", "url")
+    folder = new_shared_dir(spark, "page-runs")
+    runs = pages.select(key.alias("page"), F.xxhash64(host).alias("host"), page_runs("html").alias("found"))
+    runs.select("page", "host", "found.*").where("size(runs) > 0").write.parquet(f"{folder}/all")
+    suffixes = spark.read.parquet(f"{folder}/all").withColumn("run", F.explode("runs")).drop("runs")
+    # The smallest and the largest stream tell whether there are several; tasks reduce to them before the shuffle.
+    repeated = suffixes.groupBy("host", "run").agg(F.min("stream").alias("a"), F.max("stream").alias("b")).where("a != b")
+    by_page = suffixes.join(repeated.select("host", "run"), ["host", "run"]).groupBy("page").agg(F.collect_set("run").alias("runs"))
+    by_page.write.parquet(f"{folder}/repeated")
+    # Read from files, this side has a known size: Spark sends it to the pages if it is small.
+    boilerplate = spark.read.parquet(f"{folder}/repeated")
+    return (
+        pages.select("page_id", "url", "html", key.alias("page"))
+        .join(boilerplate, "page", "left")
+        .select("page_id", "url", main_texts("html", "runs").alias("text"))
+    )
 
 
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -156,6 +157,51 @@ def test_pages_lose_what_the_site_repeats(spark):
     assert page_text.extract_pages(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article>a<p class='advert'>b<p>c<ul><li class=ad>d<ul><li>e</li></ul>f<li>g</ul></article>", "a\nc\ng"),
+    ("<table><tr><td class='sidebar'>a<td>b</table><p hidden>c</p>d", "b\nd"),
+    ("<main><div id='share-prices'>a</div><div class='related-work'>b</div><p class='search-engines'>c</main>", "a\nb\nc"),
+    ("<title>t</title><div class='x comments-list'>a</div><p>b <span class=ad>c<span>d</span>e</span> f", "b\nf"),
+    ("<p class=ad><b>a<p>b", "b"), ("</p></i>" * 20_000 + "a", "a"), ("<i>" * 20_000 + "a" + "</b>" * 20_000, "a"),
+])
+def test_markup_tells_what_is_outside(html, text):
+    assert page_text.main_text(html, np.zeros(0, np.int64)) == text
+
+
+def test_repeats_equal_a_plain_search(spark):
+    # Made-up pages without telling markup: passages of 5 to 12 words that some pages share.
+    draw = random.Random(4)
+    passages = [" ".join(f"p{i}w{j}" for j in range(5 + i)) for i in range(8)]
+    rows = []
+    for i in range(60):
+        own = [f"own {i} " + " ".join(f"o{i}x{j}" for j in range(9)), *draw.sample(passages, 3)]
+        rows.append((i, f"http://{'ab'[i % 2]}.example/{i}", own))
+    rows += [(60, "http://a.example/60", rows[0][2]), (61, "http://c.example", rows[1][2]), (62, "http://a.example/62", passages[7:])]
+
+    def runs(blocks):
+        words = " ".join(blocks).split()
+        return [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+
+    holders = {}
+    for _, url, blocks in rows:
+        for run in runs(blocks):
+            holders.setdefault((url[:16], run), set()).add(tuple(blocks))
+    expected = {}
+    for i, url, blocks in rows:
+        common = [j for j, run in enumerate(runs(blocks)) if len(holders[url[:16], run]) > 1]
+        covered, place, kept = {j + k for j in common for k in range(8)}, 0, []
+        for block in blocks:
+            size = len(block.split())
+            if 2 * len(covered & set(range(place, place + size))) <= size:
+                kept.append(block)
+            place += size
+        expected[i] = "\n".join(kept)
+    pages = [(i, url, "".join(f"<div>{b}</div>" for b in blocks)) for i, url, blocks in rows]
+    found = page_text.extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == expected
+    assert expected[62] == "" and expected[61].count("\n") == 3
+
+
 def test_one_document_of_each_class_stays(spark):
     # Made-up texts: near copies, and different texts under one id.
     words = [f"w{i}" for i in range(100)]
