@@ -4,7 +4,8 @@ Points are snapshot rows whose latitude and longitude both read as finite
 numbers; distance is Euclidean on raw degrees.  Rows at one place move together,
 so fits run on the places, each weighing as much as it has rows: the means, costs
 and starting points are those of the rows.  All k of a sweep are fitted side by
-side, with one pass over the places per iteration.  A fit has k centroids
+side, with one pass over the places per iteration; neighbouring places that all have
+the same nearest centroid are assigned together.  A fit has k centroids
 whenever there are k places: one left without points moves to the place that is
 furthest from its own.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.cleaning import is_finite, parse_coordinate, parse_price
+from listing_analytics.functions.curves import curve_position
 from listing_analytics.functions.dates import utc_month
 from listing_analytics.operators.snapshots import PROJECT_LISTING_POINTS_SQL
 from listing_analytics.session import ensure_checkpoint_dir
@@ -32,6 +35,9 @@ SEED = 1
 MAX_ITER = 20
 TOLERANCE = 1e-4
 INIT_STEPS = 2
+#: Places next to each other that are assigned together where that is exact.
+RUN = 32
+BATCHES_AT_A_TIME = 16
 DEFAULT_K_RANGE = range(2, 31)
 
 
@@ -73,10 +79,13 @@ def coordinates(points: DataFrame) -> DataFrame:
 def materialize(located: DataFrame) -> DataFrame:
     """Writes the places once to the shared checkpoint folder, for all iterations of all fits.
 
-    They are spread over all cores: an iteration computes much on few bytes.
+    They are spread over all cores, as an iteration computes much on few bytes, and
+    sorted so that near places stand together.
     """
     ensure_checkpoint_dir(located.sparkSession)
-    return located.repartition(located.sparkSession.sparkContext.defaultParallelism).checkpoint(eager=True)
+    position = curve_position([F.col("lat") / 180 + 0.5, F.col("lng") / 360 + 0.5], bits=24)
+    spread = located.repartition(located.sparkSession.sparkContext.defaultParallelism)
+    return spread.sortWithinPartitions(position).checkpoint(eager=True)
 
 
 @dataclass(frozen=True)
@@ -89,6 +98,70 @@ class Assigned:
     furthest: tuple[float, float, float]  # squared distance, lat, lng
 
 
+def squared_distances(places: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """From each place (a row) to each centroid (a column)."""
+    squares, lng = places[:, :1] - model[:, 0], places[:, 1:] - model[:, 1]
+    squares *= squares
+    lng *= lng
+    squares += lng
+    return squares
+
+
+class Runs:
+    """Places in runs of neighbours, with what each run adds up to."""
+
+    def __init__(self, lat: np.ndarray, lng: np.ndarray, rows: np.ndarray):
+        self.places, self.rows = np.stack([lat, lng], axis=1), rows
+        starts = np.arange(0, len(rows), RUN)
+        self.sizes = np.diff(starts, append=len(rows))
+        low, high = np.minimum.reduceat(self.places, starts), np.maximum.reduceat(self.places, starts)
+        self.middle, self.half = (low + high) / 2, (high - low) / 2
+        self.total = np.add.reduceat(rows, starts).astype(float)
+        self.mean = np.add.reduceat(self.places * rows[:, None], starts) / self.total[:, None]
+        off = ((self.places - np.repeat(self.mean, self.sizes, axis=0)) ** 2).sum(axis=1)
+        self.spread = np.add.reduceat(off * rows, starts)
+
+    def nearest(self, model: np.ndarray, furthest: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centroid nearest to each run's middle, and whether its places must be compared one by one.
+
+        They need not if the whole box around the run is nearer to that centroid than
+        to any other, and none of them can be further from it than ``furthest`` or
+        than a place of another run.
+        """
+        squares = squared_distances(self.middle, model)
+        nearest = squares.argmin(axis=1)
+        own = model[nearest]
+        # Along the box, the difference of two squared distances changes by at most this much.
+        apart = 2 * np.abs(model[:, None] - model)
+        change = self.half[:, :1] * apart[nearest, :, 0] + self.half[:, 1:] * apart[nearest, :, 1]
+        clear = squares - squares.min(axis=1, keepdims=True) > change + 1e-12
+        whole = np.count_nonzero(clear, axis=1) == len(model) - 1
+        most = ((np.abs(self.middle - own) + self.half) ** 2).sum(axis=1)
+        least = ((self.mean - own) ** 2).sum(axis=1)
+        furthest = max(furthest, least[whole].max(initial=0.0))
+        return nearest, ~whole | (most * (1 + 1e-9) >= furthest)
+
+    def add(self, model: np.ndarray, sums: np.ndarray, furthest: tuple[float, float, float]) -> tuple[float, float, float]:
+        """Adds rows, rows * lat, rows * lng and cost of each centroid to ``sums``; returns the furthest place so far."""
+        nearest, apart = self.nearest(model, furthest[0])
+        run, total = nearest[~apart], self.total[~apart]
+        cost = self.spread[~apart] + total * ((self.mean[~apart] - model[run]) ** 2).sum(axis=1)
+        for column, values in enumerate((total, *(self.mean[~apart] * total[:, None]).T, cost)):
+            sums[:, column] += np.bincount(run, values, len(model))
+        one_by_one = np.repeat(apart, self.sizes)
+        if not one_by_one.any():
+            return furthest
+        places, rows = self.places[one_by_one], self.rows[one_by_one]
+        lat, lng = places.T
+        squares = squared_distances(places, model)
+        nearest = squares.argmin(axis=1)
+        square = squares[np.arange(len(lat)), nearest]
+        for column, values in enumerate((rows, rows * lat, rows * lng, rows * square)):
+            sums[:, column] += np.bincount(nearest, values, len(model))
+        far = int(square.argmax())
+        return max(furthest, (float(square[far]), float(lat[far]), float(lng[far])))
+
+
 def assign(located: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Assigned]:
     """Assigns every place to its nearest centroid in each of ``models``, in one pass.
 
@@ -99,16 +172,12 @@ def assign(located: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Assig
     def add(batches):
         sums = {k: np.zeros((len(model), 4)) for k, model in models.items()}
         furthest = {k: (-1.0, 0.0, 0.0) for k in models}
-        for batch in batches:
-            lat, lng, rows = (batch[name].to_numpy() for name in ("lat", "lng", "rows"))
-            for k, model in models.items():
-                squares = (lat[:, None] - model[:, 0]) ** 2 + (lng[:, None] - model[:, 1]) ** 2
-                nearest = squares.argmin(axis=1)
-                square = squares[np.arange(len(lat)), nearest]
-                for column, values in enumerate((rows, rows * lat, rows * lng, rows * square)):
-                    sums[k][:, column] += np.bincount(nearest, values, len(model))
-                far = int(square.argmax()) if len(lat) else 0
-                furthest[k] = max(furthest[k], (float(square[far]), float(lat[far]), float(lng[far]))) if len(lat) else furthest[k]
+        for group in batched(batches, BATCHES_AT_A_TIME):
+            places = pa.Table.from_batches(group)
+            if places.num_rows:
+                runs = Runs(*(places[name].to_numpy() for name in ("lat", "lng", "rows")))
+                for k, model in models.items():
+                    furthest[k] = runs.add(model, sums[k], furthest[k])
         found = [(k, i, *map(float, row), None) for k, table in sums.items() for i, row in enumerate(table) if row[0]]
         found += [(k, -1, 0.0, 0.0, 0.0, 0.0, dict(zip(("square", "lat", "lng"), far))) for k, far in furthest.items() if far[0] >= 0]
         kinds = [pa.int32(), pa.int32(), *[pa.float64()] * 4, pa.struct([(name, pa.float64()) for name in ("square", "lat", "lng")])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,27 @@ def test_costs_and_centroids_of_a_sweep(spark, sf0001):
         assert fit.cost == pytest.approx(squares, rel=1e-6)
 
 
+def test_runs_of_near_places_are_assigned_together(spark, scratch_dir):
+    draw = np.random.default_rng(3)
+    places = np.concatenate([draw.normal(middle, 0.05, (20000, 2)) for middle in ((51.5, -0.1), (51.4, 0.3), (51.9, 0.1))])
+    rows = [(float(lat), float(lng), int(n)) for (lat, lng), n in zip(places, draw.integers(1, 9, len(places)))]
+    located = clustering.materialize(spark.createDataFrame(rows, "lat double, lng double, rows long"))
+    model = np.array([(51.5, -0.1), (51.45, 0.3), (51.9, 0.1), (51.3, 0.2)])
+
+    weights = np.array([n for *_, n in rows], dtype=float)
+    squares = ((places[:, None] - model) ** 2).sum(axis=2)
+    nearest = squares.argmin(axis=1)
+    found = clustering.assign(located, {4: model})[4]
+    assert found.rows.tolist() == np.bincount(nearest, weights, 4).tolist()
+    assert found.means[:, 0] == pytest.approx(np.bincount(nearest, weights * places[:, 0], 4) / found.rows)
+    assert found.cost == pytest.approx((weights * squares.min(axis=1)).sum())
+    assert found.furthest == pytest.approx((squares.min(axis=1).max(), *places[squares.min(axis=1).argmax()]))
+
+    stored = located.toPandas()
+    runs = clustering.Runs(*(stored[name].to_numpy() for name in ("lat", "lng", "rows")))
+    assert runs.nearest(model, 0.0)[1].mean() < 0.5  # the others aren't compared place by place
+
+
 def test_published_tables_follow_rows_changed_in_place(spark, scratch_dir):
     # Made-up rows; the second write puts other rows under the same path.
     schema = ", ".join(f"{c} string" for c in tables.LISTING_COLUMNS)
