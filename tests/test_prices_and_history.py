@@ -93,6 +93,16 @@ def test_archive_holds_every_row_once_however_it_is_cut(spark, sf0001, scratch_d
     assert archived.where(F.col("month") != F.trunc(F.to_date("scraped_at"), "month")).isEmpty()
 
 
+def test_later_batches_are_not_compared_with_what_was_ingested_before(spark, sf0001, scratch_dir):
+    rows = tables.listings(spark, sf0001)
+    middle = rows.select(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    snapshot_archive.add_batch(rows.where(F.col("ingested_at") <= middle), f"{scratch_dir}/archive")
+    archive = snapshot_archive.read_archive(spark, f"{scratch_dir}/archive")
+    dated = rows.withColumn("month", F.trunc(F.to_date("scraped_at"), "month"))
+    assert snapshot_archive.rows_to_compare(archive, dated.where(F.col("ingested_at") > middle)).isEmpty()
+    assert snapshot_archive.rows_to_compare(archive, dated).count() == archive.count()
+
+
 def test_import_keeps_every_record(spark, sf0001):
     got = jobs.import_export_files(spark, sf0001)
     bad = jobs.quarantine_bad_lines(spark, sf0001).count()
