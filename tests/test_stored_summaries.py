@@ -113,3 +113,18 @@ def test_similar_listings_of_small_room_types(spark):
     columns = "listing_id long, scraped_at timestamp, ingested_at timestamp, price string, latitude string, longitude string, room_type string"
     points = {r[0]: (r[6], (float(r[4]), float(r[5]), math.log(float(r[3][1:])) / 10)) for r in rows}
     check_matches(similar.similar_listings(spark.createDataFrame(rows, columns)).collect(), points)
+
+
+def test_titles_are_read_once_to_find_word_sets(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    # Made-up export lines.
+    lines = spark.createDataFrame([(i, "f", "sea view flat") for i in range(40)], "line_id long, file_name string, line string")
+    found = title_sets.frequent_title_word_sets(lines.withColumn("line", counted.asNondeterministic()("line")))
+    assert [tuple(r) for r in found.collect()] == [("flat sea view", 40, 1.0)]
+    assert read.value == 40
