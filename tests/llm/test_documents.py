@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,19 @@ def test_search_matches_brute_force(docs, no_docs):
     assert text_search.best_matches(no_docs, F.col("doc_id") % 5 == 0, k=3).count() == 0
 
 
+def test_search_among_equal_texts_holds_little_at_a_time():
+    text = " ".join(f"word{i}" for i in range(400))
+    found = text_search.index_shard(pa.table({"shard": [0] * 600, "doc_id": range(600), "text": [text] * 600}))
+    shard = text_search.Shard(found.to_pylist()[0], 400.0)
+    query, term = np.repeat(np.arange(128), 400), np.tile(shard.terms, 128)
+    tracemalloc.start()
+    of_query, doc, _ = shard.search(query, term, np.ones(len(query)), 128, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert doc.tolist() == [0, 1, 2, 3, 4] * 128 and of_query.tolist() == np.repeat(np.arange(128), 5).tolist()
+    assert most < 20_000_000
+
+
 def test_shards_hold_every_row_once(docs, no_docs, scratch_dir):
     placed = shuffled_shards.write_shuffled(docs, "doc_id", f"{scratch_dir}/a", shards=5, bucket_bytes=20_000)
     rows = placed.collect()
