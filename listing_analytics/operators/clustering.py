@@ -51,11 +51,15 @@ class Fit:
 
 
 def listing_points(listings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``price, lat, lng`` (+ carried columns) of rows with finite coordinates."""
+    """``price, lat, lng`` (+ carried columns) of rows with finite coordinates.
+
+    The point passes through ``inline_outer`` so that the filter sees numbers.  Put
+    directly on the parsed columns, it would parse each text again for every test.
+    """
     lat, lng = parse_coordinate("latitude"), parse_coordinate("longitude")
-    return listings.select(
-        *carry, parse_price("price").alias("price"), lat.alias("lat"), lng.alias("lng")
-    ).where(is_finite("lat") & is_finite("lng"))
+    point = F.struct(parse_price("price").alias("price"), lat.alias("lat"), lng.alias("lng"))
+    parsed = listings.select(*carry, F.array(point).alias("point"))
+    return parsed.select(*carry, F.inline_outer("point")).where(is_finite("lat") & is_finite("lng"))
 
 
 def assemble_features(listings: DataFrame) -> DataFrame:
@@ -201,6 +205,18 @@ def assign(located: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Assig
     }
 
 
+def draw_places(found: np.ndarray, share: float):
+    """A function of places that keeps those whose rows' squared distance to ``found`` is over ``chance * share``."""
+
+    def draw(batches):
+        for batch in batches:
+            lat, lng, rows, chance = (batch[name].to_numpy() for name in ("lat", "lng", "rows", "chance"))
+            squares = squared_distances(np.stack([lat, lng], axis=1), found).min(axis=1)
+            yield batch.select(["lat", "lng"]).filter(pa.array(chance * share < squares * rows))
+
+    return draw
+
+
 def starting_candidates(located: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places drawn as k-means|| does, a few times ``k``, and how many rows are nearest to each.
 
@@ -215,9 +231,10 @@ def starting_candidates(located: DataFrame, k: int) -> tuple[np.ndarray, np.ndar
     found = [(first["lat"], first["lng"])]
     for step in range(1, INIT_STEPS + 1):
         cost = assign(located, {0: np.array(found)})[0].cost
-        square = nearest_centroid(found)[1] ** 2
-        drawn = located.where(chance(step) * cost < square * F.col("rows") * (2 * k)).select("lat", "lng").collect()
-        found += sorted((row["lat"], row["lng"]) for row in drawn)
+        drawn = located.select("lat", "lng", "rows", chance(step).alias("chance")).mapInArrow(
+            draw_places(np.array(found), cost / (2 * k)), "lat double, lng double"
+        )
+        found += sorted((row["lat"], row["lng"]) for row in drawn.collect())
     candidates = np.array(found)
     return candidates, assign(located, {0: candidates})[0].rows
 

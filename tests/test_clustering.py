@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,22 @@ def test_empty_input_is_a_clear_error(spark, scratch_dir):
         geo_segments.run(listings, f"{scratch_dir}/none", k=3)
 
 
+def test_points_are_filtered_on_parsed_numbers(spark, sf0001):
+    points = clustering.listing_points(tables.listings(spark, sf0001), carry=["listing_id"])
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("regexp_replace" in line for line in filters)
+
+
+def test_starting_places_are_drawn_by_distance_and_rows():
+    # Made-up places: on a known one, near one, far away, and far away with many rows.
+    places = pa.RecordBatch.from_pydict(
+        {"lat": [0.0, 0.1, 3.0, 3.0], "lng": [0.0, 0.0, 4.0, 4.0], "rows": [9, 1, 1, 10], "chance": [0.1, 0.5, 0.5, 0.5]}
+    )
+    drawn = list(clustering.draw_places(np.array([(0.0, 0.0), (9.0, 9.0)]), 100.0)([places, places.slice(0, 0)]))
+    assert [batch.to_pydict() for batch in drawn] == [{"lat": [3.0], "lng": [4.0]}, {"lat": [], "lng": []}]
+
+
 def test_price_by_distance_bands(spark):
     # Made-up points around two centres.
     df = spark.createDataFrame(
