@@ -7,9 +7,10 @@ as in ``latest_rows``.  Every part of a row merges with min, max, set union or
 max-of-struct, so merging is associative, order-free and idempotent:
 re-applying a batch or applying batches out of order gives the same table.
 Each applied batch is committed as a table version named by its batch id,
-so a stopped run resumes after the last committed batch.  The table is
-bucketed by listing_id: a merge shuffles only the incoming batch, and the
-stored rows are read already partitioned by key.
+so a stopped run resumes after the last committed batch.  Of several batches,
+only the last one rewrites the table; those before it add their state rows beside
+the stored ones, so catching up on many batches costs little more than
+reading them once.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ STATE_SCHEMA = (
     "w struct<scraped_at:timestamp, ingested_at:timestamp, name:string, host_id:bigint, price:string, "
     "number_of_reviews:int>"
 )
+#: Batches that stand beside the merged rows before they are merged into them.
+MOST_PARTS = 48
 
 
 def summarize_batch(rows: DataFrame) -> DataFrame:
@@ -39,9 +42,9 @@ def summarize_batch(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = state.unionByName(incoming)
-    return both.groupBy("listing_id").agg(
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state row per listing from any number of them."""
+    return states.groupBy("listing_id").agg(
         F.min("first_scraped_at").alias("first_scraped_at"),
         F.max("last_scraped_at").alias("last_scraped_at"),
         F.array_distinct(F.flatten(F.collect_list("scraped_set"))).alias("scraped_set"),
@@ -65,10 +68,13 @@ def merge_batches(spark: SparkSession, target: str, batches: Iterable[tuple[int,
     Batches already committed to ``target`` are skipped, which is how a run
     restarted after a stop picks up where it left off.
     """
-    table = VersionedTable(spark, target, STATE_SCHEMA, bucket_key="listing_id")
-    for batch_id, rows in batches:
-        if table.committed(batch_id):
-            continue
-        incoming = summarize_batch(rows).repartition(table.buckets, "listing_id")
-        table.replace(merge_states(table.read(), incoming), batch_id)
-    return current_listings(table.read())
+    table = VersionedTable(spark, target, STATE_SCHEMA)
+    waiting = [(batch_id, rows) for batch_id, rows in batches if not table.committed(batch_id)]
+    for place, (batch_id, rows) in enumerate(waiting, start=1):
+        incoming = summarize_batch(rows)
+        if place < len(waiting) and table.folders() < MOST_PARTS:
+            table.append(incoming, batch_id)
+        else:
+            table.replace(merge_states(table.read().unionByName(incoming)), batch_id)
+    # A run that stopped between two batches leaves rows that are not merged yet.
+    return current_listings(table.read() if table.folders() == 1 else merge_states(table.read()))

@@ -64,6 +64,32 @@ def test_reopened_table_keeps_every_row(spark, scratch_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_many_batches_rewrite_the_merged_table_once(spark, scratch_dir, monkeypatch):
+    # Made-up batches: listing i is in the batches from i on, with a new price in each.
+    def batch(n):
+        return n, spark.range(n + 1).select(
+            F.col("id").alias("listing_id"), *[F.timestamp_seconds(F.lit(n)).alias(c) for c in ("scraped_at", "ingested_at")],
+            F.lit("n").alias("name"), F.col("id").alias("host_id"), F.lit(f"${n}").alias("price"), F.lit(n).alias("number_of_reviews"),
+        )
+
+    rewritten = []
+    replace = VersionedTable.replace
+    monkeypatch.setattr(VersionedTable, "replace", lambda *call: rewritten.append(call[2]) or replace(*call))
+    merged = snapshot_merge.merge_batches(spark, f"{scratch_dir}/state", map(batch, range(6)))
+    assert rewritten == [5]
+    assert [(r["scrapes"], r["price"]) for r in merged.orderBy("listing_id").collect()] == [(6 - i, "$5") for i in range(6)]
+
+    # A run that stops before its last batch leaves parts side by side; they read as one table.
+    def stopping():
+        yield from map(batch, (6, 7))
+        yield 8, None
+
+    with pytest.raises(AttributeError):
+        snapshot_merge.merge_batches(spark, f"{scratch_dir}/state", stopping())
+    merged = snapshot_merge.merge_batches(spark, f"{scratch_dir}/state", [])
+    assert [(r["scrapes"], r["price"]) for r in merged.orderBy("listing_id").collect()] == [(8 - i, "$7") for i in range(8)]
+
+
 def test_superseded_versions_are_removed(spark, scratch_dir):
     import os
 
