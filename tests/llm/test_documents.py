@@ -95,6 +95,16 @@ def test_search_among_equal_texts_holds_little_at_a_time():
     assert most < 20_000_000
 
 
+def test_search_keeps_common_terms_in_one_small_table():
+    texts = [" ".join(f"word{(i * 7 + j * 10) % 2000}" for j in range(200)) for i in range(1000)]  # made up
+    row = text_search.index_shard(pa.table({"shard": [0] * 1000, "doc_id": range(1000), "text": texts})).to_pylist()[0]
+    tracemalloc.start()
+    shard = text_search.Shard(row, 200.0)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shard.bounds) == 2000 and most < 25_000_000
+
+
 def test_shards_hold_every_row_once(docs, no_docs, scratch_dir):
     placed = shuffled_shards.write_shuffled(docs, "doc_id", f"{scratch_dir}/a", shards=5, bucket_bytes=20_000)
     rows = placed.collect()
