@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from listing_analytics import jobs
+from listing_analytics.functions.cleaning import parse_coordinate
 from listing_analytics.operators import clustering
 from listing_analytics.plans import geo_segments
 from listing_analytics.sources import tables
@@ -234,3 +238,24 @@ def test_published_tables_follow_rows_changed_in_place(spark, scratch_dir):
         published = geo_segments.run(tables.listings(spark, scratch_dir), f"{scratch_dir}/runs/run-{copies}", k=2)
         assert geo_segments.find_published(tables.listings(spark, scratch_dir), f"{scratch_dir}/runs") == published
         assert spark.read.parquet(published.file(geo_segments.RESULT)).count() == 40 * copies
+
+
+def test_plain_coordinates_are_read_without_patterns(spark):
+    texts = {  # made up
+        "1.5": 1.5, "-.5": -0.5, "+5.": 5.0, "1e2": 100.0, " 7 ": 7.0, "\u00a08": 8.0, "-inf": -math.inf, "1,5": None, "1/2": None,
+        "0x1p3": None, "0X1P3": None, "1d": None, "2f": None, ".": None, "-": None, "": None, "1 2": None, "1.2.3": None, "N/A": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_coordinate("t").alias("v")).collect()
+    assert {r["t"]: r["v"] for r in rows} == texts
+
+    numbers = spark.range(3_000_000).select(F.format_string("%.5f", F.col("id") / 1e5).alias("t")).localCheckpoint()
+
+    def seconds(value):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            numbers.select(value.alias("v")).write.format("noop").mode("overwrite").save()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(parse_coordinate("t")) < seconds(F.regexp_replace("t", r"^\s+|\s+\z", ""))
