@@ -35,8 +35,8 @@ SEED = 1
 MAX_ITER = 20
 TOLERANCE = 1e-4
 INIT_STEPS = 2
-#: Places next to each other that are assigned together where that is exact.
-RUN = 32
+#: Places next to each other that are assigned together where that is exact, and such runs in turn.
+RUN = 8
 BATCHES_AT_A_TIME = 16
 DEFAULT_K_RANGE = range(2, 31)
 
@@ -50,18 +50,24 @@ class Fit:
     centroids: list[tuple[float, float]] = field(default_factory=list)
 
 
-def listing_points(listings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``price, lat, lng`` (+ carried columns) of rows with finite coordinates.
+def located_rows(listings: DataFrame, carry: Sequence[str] = (), *values: Column) -> DataFrame:
+    """``values``, ``lat`` and ``lng`` (+ carried columns) of rows with finite coordinates.
 
     The point passes through ``inline_outer`` so that the filter sees numbers.  Put
     directly on the parsed columns, it would parse each text again for every test.
+    Every value is computed, also one that is not used later.
     """
     lat, lng = parse_coordinate("latitude"), parse_coordinate("longitude")
-    point = F.struct(parse_price("price").alias("price"), lat.alias("lat"), lng.alias("lng"))
+    point = F.struct(*values, lat.alias("lat"), lng.alias("lng"))
     parsed = listings.select(*carry, F.array(point).alias("point"))
     return parsed.select(*carry, F.inline_outer("point")).where(is_finite("lat") & is_finite("lng"))
 
 
+def listing_points(listings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``price, lat, lng`` (+ carried columns) of rows with finite coordinates."""
+    return located_rows(listings, carry, parse_price("price").alias("price"))
+
+
 def assemble_features(listings: DataFrame) -> DataFrame:
     """``listing_id, scraped_at, price, features`` with features = [lat, lng]."""
     points = listing_points(listings, carry=["listing_id", "scraped_at"])
@@ -111,51 +117,77 @@ def squared_distances(places: np.ndarray, model: np.ndarray) -> np.ndarray:
     return squares
 
 
+@dataclass(frozen=True)
+class Boxes:
+    """Runs of neighbouring places: the box around each, its rows, their mean and their squared distance to it."""
+
+    low: np.ndarray
+    high: np.ndarray
+    total: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+
+    def joined(self) -> Boxes:
+        """Every ``RUN`` of them as one."""
+        starts = np.arange(0, len(self.total), RUN)
+        total = np.add.reduceat(self.total, starts)
+        mean = np.add.reduceat(self.mean * self.total[:, None], starts) / total[:, None]
+        off = ((self.mean - np.repeat(mean, RUN, axis=0)[: len(self.mean)]) ** 2).sum(axis=1)
+        spread = np.add.reduceat(self.spread + off * self.total, starts)
+        return Boxes(np.minimum.reduceat(self.low, starts), np.maximum.reduceat(self.high, starts), total, mean, spread)
+
+
 class Runs:
-    """Places in runs of neighbours, with what each run adds up to."""
+    """Places in runs of neighbours, those in longer runs and so on; the longest runs come first."""
 
     def __init__(self, lat: np.ndarray, lng: np.ndarray, rows: np.ndarray):
         self.places, self.rows = np.stack([lat, lng], axis=1), rows
-        starts = np.arange(0, len(rows), RUN)
-        self.sizes = np.diff(starts, append=len(rows))
-        low, high = np.minimum.reduceat(self.places, starts), np.maximum.reduceat(self.places, starts)
-        self.middle, self.half = (low + high) / 2, (high - low) / 2
-        self.total = np.add.reduceat(rows, starts).astype(float)
-        self.mean = np.add.reduceat(self.places * rows[:, None], starts) / self.total[:, None]
-        off = ((self.places - np.repeat(self.mean, self.sizes, axis=0)) ** 2).sum(axis=1)
-        self.spread = np.add.reduceat(off * rows, starts)
-
-    def nearest(self, model: np.ndarray, furthest: float) -> tuple[np.ndarray, np.ndarray]:
-        """The centroid nearest to each run's middle, and whether its places must be compared one by one.
+        small = Boxes(self.places, self.places, rows.astype(float), self.places, np.zeros(len(rows))).joined()
+        self.levels = [small]
+        while len(self.levels[0].total) > RUN:
+            self.levels.insert(0, self.levels[0].joined())
+
+    def nearest(
+        self, model: np.ndarray, furthest: float, level: int = -1, some: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The centroid nearest to the middle of each run of a level, and whether its parts must be compared apart.
 
         They need not if the whole box around the run is nearer to that centroid than
         to any other, and none of them can be further from it than ``furthest`` or
         than a place of another run.
         """
-        squares = squared_distances(self.middle, model)
+        runs = self.levels[level]
+        low, high = runs.low[some], runs.high[some]
+        middle, half = (low + high) / 2, (high - low) / 2
+        squares = squared_distances(middle, model)
         nearest = squares.argmin(axis=1)
         own = model[nearest]
         # Along the box, the difference of two squared distances changes by at most this much.
         apart = 2 * np.abs(model[:, None] - model)
-        change = self.half[:, :1] * apart[nearest, :, 0] + self.half[:, 1:] * apart[nearest, :, 1]
+        change = half[:, :1] * apart[nearest, :, 0] + half[:, 1:] * apart[nearest, :, 1]
         clear = squares - squares.min(axis=1, keepdims=True) > change + 1e-12
         whole = np.count_nonzero(clear, axis=1) == len(model) - 1
-        most = ((np.abs(self.middle - own) + self.half) ** 2).sum(axis=1)
-        least = ((self.mean - own) ** 2).sum(axis=1)
+        most = ((np.abs(middle - own) + half) ** 2).sum(axis=1)
+        least = ((runs.mean[some] - own) ** 2).sum(axis=1)
         furthest = max(furthest, least[whole].max(initial=0.0))
         return nearest, ~whole | (most * (1 + 1e-9) >= furthest)
 
     def add(self, model: np.ndarray, sums: np.ndarray, furthest: tuple[float, float, float]) -> tuple[float, float, float]:
         """Adds rows, rows * lat, rows * lng and cost of each centroid to ``sums``; returns the furthest place so far."""
-        nearest, apart = self.nearest(model, furthest[0])
-        run, total = nearest[~apart], self.total[~apart]
-        cost = self.spread[~apart] + total * ((self.mean[~apart] - model[run]) ** 2).sum(axis=1)
-        for column, values in enumerate((total, *(self.mean[~apart] * total[:, None]).T, cost)):
-            sums[:, column] += np.bincount(run, values, len(model))
-        one_by_one = np.repeat(apart, self.sizes)
-        if not one_by_one.any():
+        some = np.arange(len(self.levels[0].total))
+        parts = [*(len(runs.total) for runs in self.levels[1:]), len(self.rows)]
+        for level, runs in enumerate(self.levels):
+            nearest, apart = self.nearest(model, furthest[0], level, some)
+            together, nearest = some[~apart], nearest[~apart]
+            total, mean = runs.total[together], runs.mean[together]
+            cost = runs.spread[together] + total * ((mean - model[nearest]) ** 2).sum(axis=1)
+            for column, values in enumerate((total, *(mean * total[:, None]).T, cost)):
+                sums[:, column] += np.bincount(nearest, values, len(model))
+            some = (some[apart][:, None] * RUN + np.arange(RUN)).ravel()
+            some = some[some < parts[level]]
+        if not len(some):
             return furthest
-        places, rows = self.places[one_by_one], self.rows[one_by_one]
+        places, rows = self.places[some], self.rows[some]
         lat, lng = places.T
         squares = squared_distances(places, model)
         nearest = squares.argmin(axis=1)

@@ -77,7 +77,7 @@ def run(
     mode = write_mode(replace)
     fingerprint = input_fingerprint(listings)
     points = clustering.listing_points(listings)
-    located = clustering.materialize(clustering.coordinates(points))
+    located = clustering.materialize(clustering.coordinates(clustering.located_rows(listings)))
     if located.limit(1).count() == 0:
         raise ValueError("no listing has finite coordinates; nothing to cluster")
     if k is None:

@@ -226,6 +226,32 @@ def test_runs_of_near_places_are_assigned_together(spark, scratch_dir):
     assert runs.nearest(model, 0.0)[1].mean() < 0.5  # the others aren't compared place by place
 
 
+def test_dense_places_take_few_more_distances(monkeypatch):
+    distances = []
+
+    def counted(places, model, squares=clustering.squared_distances):
+        distances[-1] += len(places) * len(model)
+        return squares(places, model)
+
+    monkeypatch.setattr(clustering, "squared_distances", counted)
+    model = np.array([(0.2, 0.3), (0.7, 0.2), (0.5, 0.8)])
+    for side in (256, 1024):  # a square of places, cut into ever smaller squares
+        bits = np.arange(side * side)[:, None] >> np.arange(0, 20, 2)
+        lat, lng = ((((bits >> i) & 1) << np.arange(10)).sum(axis=1) / side for i in (0, 1))
+        distances.append(0)
+        sums = np.zeros((3, 4))
+        clustering.Runs(lat, lng, np.ones(side * side, dtype=np.int64)).add(model, sums, (-1.0, 0.0, 0.0))
+        assert sums[:, 0].sum() == side * side
+    assert distances[1] < 6 * distances[0]  # for 16 times the places
+
+
+def test_places_are_found_without_the_prices(spark, sf0001):
+    rows = clustering.coordinates(clustering.located_rows(tables.listings(spark, sf0001)))
+    assert "price" not in rows._jdf.queryExecution().executedPlan().toString()
+    points = clustering.coordinates(clustering.listing_points(tables.listings(spark, sf0001)))
+    assert sorted(rows.collect()) == sorted(points.collect())
+
+
 def test_published_tables_follow_rows_changed_in_place(spark, scratch_dir):
     # Made-up rows; the second write puts other rows under the same path.
     schema = ", ".join(f"{c} string" for c in tables.LISTING_COLUMNS)
