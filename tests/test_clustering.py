@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_analytics import jobs
-from listing_analytics.functions.cleaning import parse_coordinate
+from listing_analytics.functions.cleaning import parse_coordinate, parse_price
 from listing_analytics.operators import clustering
 from listing_analytics.plans import geo_segments
 from listing_analytics.sources import tables
@@ -245,6 +245,16 @@ def test_dense_places_take_few_more_distances(monkeypatch):
     assert distances[1] < 6 * distances[0]  # for 16 times the places
 
 
+def test_prices_read_alike_with_and_without_patterns(spark):
+    texts = {  # made up
+        "$49.00": 49.0, "$1,250.50": 1250.5, "75": 75.0, "$.5": 0.5, "5.": 5.0, "-$7": 7.0, "9,5 \u20ac": 95.0, "1e2": 12.0, "$1E2": 12.0,
+        "0x1p3": 13.0, "3d": 3.0, "4 f": 4.0, "1 2": 12.0, "1/2": 12.0, "1+2": 12.0, "1.2.3": None, "$": None, ".": None, "": None,
+        "free": None, "NaN": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_price("t").alias("v")).collect()
+    assert {r["t"]: r["v"] for r in rows} == texts
+
+
 def test_places_are_found_without_the_prices(spark, sf0001):
     rows = clustering.coordinates(clustering.located_rows(tables.listings(spark, sf0001)))
     assert "price" not in rows._jdf.queryExecution().executedPlan().toString()
