relisted_homes: shuffle the compared homes once

Symptom: The query wrote 620 MB of shuffle data and read 683 MB for 0.06 GB of input (1,463,315 rows).
Evidence: Two thirds of it fed one join: each home went there once per rare title word as a former one and nine times per word as a new one, with all its title words. Homes were also shuffled again to find the number of their group.
Fix: Each home is put in the few grid cells that it reaches, and both sides of the join read the same shuffled rows. Words that only one group has are left out, as nothing can share them. Groups are numbered in one window over the homes, in place of a distinct and two joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1267 -> 776 s, shuffle 9.18 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16390 -> 11136 s, shuffle 59.29 -> 20.62 GB, spill 0.31 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 88 -> 65 s, peak JVM execution memory of a task 663 -> 403 MB; with hot keys, at 1 GB of input CPU 1237 -> 815 s, shuffle 8.88 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -54,6 +54,12 @@ def _around(offsets: list[tuple[int, int]]) -> Column:
     ])).alias("cell")
 
 
+def _cells(axis: str, distance: int) -> Column:
+    """Cells on an axis from a place to ``distance`` beyond it: places no further apart have one in common."""
+    cell = lambda place: F.floor(place / (2 * distance))
+    return F.explode(F.sequence(cell(F.col(axis)), cell(F.col(axis) + distance)))
+
+
 def _bordering(core: DataFrame, radius: int, offsets: list[tuple[int, int]]) -> DataFrame:
     """``node, other``: pairs of cells with core places near each other.
 
@@ -142,31 +148,37 @@ def relisted_homes(listings: DataFrame, distance: int = MOVED_AT_MOST, least: fl
         "listing_id", "first_seen", "last_seen", "last.room_type", step(lng).alias("x"), step(lat).alias("y"),
         F.array_sort(F.array_distinct(split_tokens("last.name"))).alias("words"), valid_coordinates(lat, lng).alias("located"),
     )
-    alike = ["room_type", "x", "y", "words"]
-    homes = cut_lineage(homes.where(F.col("located") & (F.size("words") > 0)))
-    groups = cut_lineage(homes.select(*alike).distinct().withColumn("group", F.monotonically_increasing_id()))
+    homes = homes.where(F.col("located") & (F.size("words") > 0) & F.col("room_type").isNotNull())
+    homes = homes.withColumn("home", F.monotonically_increasing_id())
+    # A group has the number of its first home, and that home's row stands for the group.
+    alike = Window.partitionBy("room_type", "x", "y", "words")
+    homes = cut_lineage(homes.withColumns({"group": F.min("home").over(alike), "members": F.count("*").over(alike)}))
+    groups = homes.where(F.col("home") == F.col("group")).select("group", "members", "room_type", "x", "y", "words")
 
     words = groups.select("group", F.explode("words").alias("word"))
     by_rarity = F.array_sort(F.collect_list(F.struct("n", "word")))
     rare = words.join(words.groupBy("word").agg(F.count("*").alias("n")), "word").groupBy("group").agg(by_rarity.alias("rare"))
     size = F.size("words")
-    keyed = groups.join(rare, "group").select(
-        *alike, "group", F.floor(F.col("x") / distance).alias("column"), F.floor(F.col("y") / distance).alias("row"),
-        F.explode(F.slice("rare", F.lit(1), (size - F.ceil(size * F.lit(least) - 1e-9) + 1).cast("int"))["word"]).alias("word"),
-    )
-    near = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-    side = lambda name: F.struct("group", "x", "y", "words").alias(name)
-    shared = F.size(F.array_intersect("old.words", "new.words"))
-    similarity = shared / (F.size("old.words") + F.size("new.words") - shared)
-    pairs = (
-        keyed.select("room_type", "word", F.struct("column", "row").alias("cell"), side("old"))
-        .join(keyed.select("room_type", "word", _around(near), side("new")), ["room_type", "word", "cell"])
-        .where(squared_distance("old", "new") <= distance**2)
-        .select(F.col("old.group").alias("old"), F.col("new.group").alias("new"), similarity.alias("similarity"))
+    rarest = F.slice("rare", F.lit(1), (size - F.ceil(size * F.lit(least) - 1e-9) + 1).cast("int"))
+    place = ["group", "room_type", "x", "y", "words"]
+    keyed = groups.join(rare, "group").select(*place, F.explode(rarest).alias("key")).where("key.n > 1")
+    keyed = keyed.select(*place, "key.word", _cells("x", distance).alias("column")).withColumn("row", _cells("y", distance))
+
+    shared = F.size(F.array_intersect("a.words", "b.words"))
+    similarity = shared / (F.size("a.words") + F.size("b.words") - shared)
+    # Both sides are the same rows, so one shuffle serves both, and two groups are compared in one order only.
+    near = (
+        keyed.alias("a").join(keyed.alias("b"), ["room_type", "word", "column", "row"])
+        .where((F.col("a.group") < F.col("b.group")) & (squared_distance("a", "b") <= distance**2))
+        .select(F.col("a.group").alias("one"), F.col("b.group").alias("other"), similarity.alias("similarity"))
         .where(F.col("similarity") >= least)
         .distinct()
     )
-    members = homes.join(groups, alike).select("group", "listing_id", "first_seen", "last_seen")
+    pair = lambda old, new, similarity: F.struct(F.col(old).alias("old"), F.col(new).alias("new"), similarity.alias("similarity"))
+    both_ways = F.array(*[pair(old, new, F.col("similarity")) for old, new in (("one", "other"), ("other", "one"))])
+    within = groups.where("members > 1").select(pair("group", "group", F.lit(1.0)).alias("pair"))
+    pairs = near.select(F.explode(both_ways).alias("pair")).union(within).select("pair.*")
+    members = homes.select("group", "listing_id", "first_seen", "last_seen")
     # On equal times a new listing comes first, as the former one has to be earlier,
     # and of former ones the lowest id comes last, where it is found.
     former = pairs.join(members, F.col("old") == F.col("group")).select(

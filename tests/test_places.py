@@ -127,6 +127,39 @@ def test_relisting_of_many_equal_titles(spark):
     assert {r["listing_id"]: r["former_id"] for r in places.relisted_homes(homes).collect()} == {i: i - 1 for i in range(1, 28)}
 
 
+def made_up_homes(spark, *rows):
+    """Made-up homes: (listing_id, day of January, name, latitude, room_type)."""
+    full = [(i, time := day and dt.datetime(2024, 1, day), time, name, lat, "-12.0", kind) for i, day, name, lat, kind in rows]
+    return spark.createDataFrame(
+        full, "listing_id long, scraped_at timestamp, ingested_at timestamp, name string, latitude string, longitude string, room_type string"
+    )
+
+
+def test_relisting_of_odd_rows(spark):
+    homes = made_up_homes(
+        spark, (1, 1, "Sea flat", "45.0", None), (2, 2, "Sea flat", "45.0", None), (3, 1, None, "45.0", "Shared room"),
+        (4, 2, None, "45.0", "Shared room"), (5, 1, "Sea flat", "N/A", "Shared room"), (6, 2, "!", "45.0", "Shared room"),
+        (7, 3, "sea FLAT", "45.003", "Shared room"), (8, 4, "Flat, sea", "45.0", "Shared room"), (8, 4, "Flat, sea", "45.0", "Shared room"),
+        (9, 5, "Sea flat", "44.99699", "Shared room"), (10, None, "Old loft", "45.0", "Shared room"), (11, 3, "Old loft", "45.0", "Shared room"),
+    )
+    found = {r["listing_id"]: (r["former_id"], r["similarity"]) for r in places.relisted_homes(homes).collect()}
+    assert found == {8: (7, 1.0), 11: (10, 1.0)}
+    assert places.relisted_homes(homes.limit(0)).isEmpty()
+
+
+def test_relisting_shuffles_the_compared_homes_once(spark):
+    homes = made_up_homes(spark, (1, 1, "Sea flat", "45.0", "Shared room"), (2, 2, "Old sea flat", "45.0", "Shared room"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = places.relisted_homes(homes)
+        assert [tuple(r) for r in found.collect()] == [(2, 1, 2 / 3)]
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if "- Exchange hashpartitioning(room_type" in line]
+    assert len(shuffles) == 1 and "word" in shuffles[0]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_outlines_hold_every_point(spark, data_root, folder):
     points = {}
