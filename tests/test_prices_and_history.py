@@ -54,6 +54,27 @@ def test_index_follows_the_same_listings(spark):
     assert got[2] == (1, 0, None, pytest.approx(120.0))
 
 
+def test_index_of_odd_rows(spark):
+    rows = snapshot_rows(
+        spark, (1, 1, "a", "$100", "1"), (1, 2, "a", "$150", "1"), (1, 2, "a", None, "1"), (2, 2, "b", "$0", "1"), (3, 3, "c", "free", "1"),
+    )
+    rows = rows.union(rows)
+    nowhere = rows.withColumn("neighbourhood", F.lit(None).cast("string"))
+    undated = rows.withColumn("scraped_at", F.lit(None).cast("timestamp"))
+    got = prices.price_index_by_month(rows.union(nowhere).union(undated)).orderBy("neighbourhood", "month").collect()
+    january, february = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    assert [tuple(r) for r in got] == [
+        (None, january, 1, 0, None, 100.0), (None, february, 1, 1, None, 100.0), ("Old Town", None, 1, 0, None, 100.0),
+        ("Old Town", january, 1, 0, None, 100.0), ("Old Town", february, 1, 1, 1.5, pytest.approx(150.0)),
+    ]
+    assert prices.price_index_by_month(rows.limit(0)).isEmpty()
+
+
+def test_index_reads_the_listings_once(spark, sf0001):
+    plan = jobs.price_index_by_month(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_peers_are_the_others_around(spark):
     rows = snapshot_rows(
         spark, (1, 1, "a", "$10", "1.001"), (2, 1, "b", "$20", "1.006"), (3, 1, "c", "$40", "1.011"), (4, 1, "d", "$5", "9"),
