archive_snapshots_by_month: skip archived rows of other times unread

Symptom: Adding 1,463,315 rows in monthly batches read 14,433,771 rows.
Evidence: Each batch is compared only with rows ingested in its time, but Spark's default timestamps in Parquet have no lowest and highest value in the files, so every archived row of the touched months was read and then dropped.
Fix: The archive's files are written with timestamps that have these values, and Spark skips files outside a batch's time. Files written before stay readable. The session's setting is put back after each write.
Effect: at 1 GB of input CPU 988 -> 962 s, shuffle 5.94 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 2.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3364 -> 2801 s, shuffle 35.78 -> 35.78 GB, spill 0.00 -> 0.00 GB, read 35.62 -> 14.89 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1083 -> 1025 s, shuffle 5.90 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 2.54 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -16,6 +16,7 @@ from listing_analytics.functions.dates import utc_month
 from listing_analytics.sources.tables import LISTING_COLUMNS, LISTINGS_SCHEMA
 
 ARCHIVE_SCHEMA = f"month date, {LISTINGS_SCHEMA}"
+TIMESTAMP_TYPE_CONF = "spark.sql.parquet.outputTimestampType"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +43,19 @@ def add_batch(batch: DataFrame, path: str) -> None:
     """Adds the rows of a batch that the archive at ``path`` does not hold yet.
 
     Rows are compared over all their columns (NULL equals NULL).
+
+    Spark's default timestamps in Parquet have no lowest and highest value in the files.
+    The archive's have, so a later batch skips what was ingested at other times unread.
     """
     spark = batch.sparkSession
     rows = batch.select(utc_month("scraped_at").alias("month"), *LISTING_COLUMNS)
-    rows.subtract(rows_to_compare(read_archive(spark, path), rows)).write.mode("append").partitionBy("month").parquet(path)
+    missing = rows.subtract(rows_to_compare(read_archive(spark, path), rows))
+    before = spark.conf.get(TIMESTAMP_TYPE_CONF)
+    spark.conf.set(TIMESTAMP_TYPE_CONF, "TIMESTAMP_MICROS")
+    try:
+        missing.write.mode("append").partitionBy("month").parquet(path)
+    finally:
+        spark.conf.set(TIMESTAMP_TYPE_CONF, before)
 
 
 def add_batches(spark: SparkSession, path: str, batches: Iterable[DataFrame]) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv as plain_csv
 import datetime as dt
+import glob
 import io
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +126,23 @@ def test_later_batches_are_not_compared_with_what_was_ingested_before(spark, sf0
     assert snapshot_archive.rows_to_compare(archive, dated).count() == archive.count()
 
 
+def test_archive_files_tell_when_their_rows_were_ingested(spark, scratch_dir):
+    setting = spark.conf.get(snapshot_archive.TIMESTAMP_TYPE_CONF)
+    rows = snapshot_rows(spark, (1, 1, "a", "$1", "1"), (2, 1, None, None, None), (2, 1, None, None, None))
+    rows = rows.union(rows.limit(1).withColumn("ingested_at", F.lit(None).cast("timestamp")))
+    snapshot_archive.add_batches(spark, f"{scratch_dir}/archive", [rows.where("ingested_at IS NOT NULL"), rows])
+    assert snapshot_archive.read_archive(spark, f"{scratch_dir}/archive").count() == 3
+    assert spark.conf.get(snapshot_archive.TIMESTAMP_TYPE_CONF) == setting
+    ends = set()
+    for file in glob.glob(f"{scratch_dir}/archive/month=*/*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        columns = {group.column(i).path_in_schema: group.column(i).statistics for i in range(group.num_columns)}
+        found = columns["ingested_at"]
+        ends.add((found.min, found.max) if found and found.has_min_max else found and found.null_count)
+    day = dt.datetime(2023, 1, 3, tzinfo=dt.timezone.utc)
+    assert (day, day) in ends and ends <= {(day, day), 1}
+
+
 def test_import_keeps_every_record(spark, sf0001):
     got = jobs.import_export_files(spark, sf0001)
     bad = jobs.quarantine_bad_lines(spark, sf0001).count()
